@@ -9,7 +9,7 @@ totals minus fold f's share.  No fold is ever scored by counts it contributed.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, NGram, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -119,17 +119,24 @@ def fold_report(probs: DataFrame, by: str = "scorer") -> DataFrame:
 
 # ----------------------------------------------------------- MLlib per-fold fits
 
-def text_pipeline(num_features: int = 1 << 18, reg: float = 0.02) -> Pipeline:
-    """Word and word-pair counts, hashed, IDF weighted, then logistic regression."""
+def text_pipeline(num_features: int = 1 << 16, reg: float = 0.02, learner: str = "nb") -> Pipeline:
+    """Word and word-pair counts, hashed and IDF weighted, then a classifier.
+
+    ``learner`` 'nb' is multinomial naive Bayes (one pass over the data);
+    'lr' is L2 logistic regression (one pass per solver iteration).
+    """
     bigrams = NGram(n=2, inputCol="tokens", outputCol="bigrams")
     tf1 = HashingTF(inputCol="tokens", outputCol="tf_words", numFeatures=num_features)
     tf2 = HashingTF(inputCol="bigrams", outputCol="tf_pairs", numFeatures=num_features)
     idf1 = IDF(inputCol="tf_words", outputCol="idf_words", minDocFreq=2)
     idf2 = IDF(inputCol="tf_pairs", outputCol="idf_pairs", minDocFreq=2)
     both = VectorAssembler(inputCols=["idf_words", "idf_pairs"], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                            elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[bigrams, tf1, tf2, idf1, idf2, both, lr])
+    if learner == "nb":
+        clf = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
+    else:
+        clf = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
+                                 elasticNetParam=0.0, maxIter=100)
+    return Pipeline(stages=[bigrams, tf1, tf2, idf1, idf2, both, clf])
 
 
 def cross_fit(labelled: DataFrame, unlabelled: DataFrame, make_pipeline, model_name: str,
@@ -189,7 +196,7 @@ def fold_bigram_lm(docs: DataFrame, k: int = 5) -> DataFrame:
     tok_stats = tok_stats.select("token", "_t", F.array(*[F.col(f"_c{f}") for f in range(k)]).alias("_by"))
     vocab_size = (tok_stats.select("_t", "_by", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("fold"))
                   .filter(F.col("_t") - F.element_at("_by", F.col("fold") + 1) > 0)
-                  .groupBy("fold").agg((F.count(F.lit(1)) + 1).alias("V")))
+                  .groupBy("fold").agg((F.count(F.lit(1)) + 1).alias("_vsize")))
     # Training pair counts by fold.
     idx = F.sequence(F.lit(1), F.size("seq") - 1)
     pair_struct = F.transform(idx, lambda i: F.struct(F.col("seq")[i - 1].alias("v"), F.col("seq")[i].alias("w")))
@@ -219,7 +226,7 @@ def fold_bigram_lm(docs: DataFrame, k: int = 5) -> DataFrame:
               .join(F.broadcast(vocab_size), "fold"))
     c_vw = F.coalesce(F.col("_pt") - F.element_at("_pby", F.col("fold") + 1), F.lit(0))
     c_v = F.coalesce(F.col("_ft") - F.element_at("_fby", F.col("fold") + 1), F.lit(0))
-    loss = -F.ln((c_vw + 1).cast("double") / (c_v + F.col("V")).cast("double"))
+    loss = -F.ln((c_vw + 1).cast("double") / (c_v + F.col("_vsize")).cast("double"))
     out = scored.groupBy("fold").agg(F.count(F.lit(1)).alias("n_tokens"), F.avg(loss).alias("cross_entropy"))
     return out.select(F.col("fold").cast("int"), "n_tokens", "cross_entropy",
                       F.exp("cross_entropy").alias("perplexity"))

@@ -2,8 +2,8 @@
 
 Four learners on the three level-one probabilities: L2 logistic regression,
 a small random forest, Gaussian naive Bayes and an approximate radial-kernel
-SVM (random Fourier features, Rahimi and Recht 2007, with a linear SVM; MLlib
-has no kernel SVM).  Fitting is distributed MLlib; only model parameters and
+SVM (random Fourier features, Rahimi and Recht 2007, with a least-squares
+SVM solved by normal equations; MLlib has no kernel SVM).  Fitting is distributed MLlib; only model parameters and
 fixed-size class statistics reach the driver.
 """
 
@@ -13,8 +13,9 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,10 +112,18 @@ class GaussianNBStacker:
 
 @dataclass
 class KernelSVMStacker:
-    """Radial-kernel SVM approximated by random Fourier features and a linear SVM."""
+    """Radial-kernel SVM approximated in random Fourier feature space.
+
+    The features z(x) = sqrt(2/D) cos(Wx + b), W ~ N(0, 2g), approximate the
+    kernel exp(-g|x-x'|^2).  The classifier is the least-squares SVM
+    (0.5|w|^2 + C/2 * sum of squared margins errors on +-1 targets), whose
+    solution is one pass of normal equations over a D x D Gram matrix: a
+    fixed-size summary, unlike iterative hinge-loss solvers.
+    """
     weights: np.ndarray
     offsets: np.ndarray
-    model: object
+    coef: np.ndarray
+    intercept: float
     cols: tuple
 
     @staticmethod
@@ -131,26 +140,32 @@ class KernelSVMStacker:
         w = rng.normal(0.0, math.sqrt(2.0 * g), size=(n_features, len(cols)))
         b = rng.uniform(0.0, 2.0 * math.pi, size=n_features)
         n = train.count()
-        data = cls._lift(train, w, b, cols).withColumn("label", F.col("label").cast("double"))
-        svc = LinearSVC(featuresCol="rff", labelCol="label", regParam=1.0 / (c * n),
-                        standardization=False, fitIntercept=True, maxIter=500, tol=1e-9)
-        return cls(w, b, svc.fit(data), tuple(cols))
+        lifted = train.select((F.col("label").cast("double") * 2 - 1).alias("target"),
+                              array_to_vector(cls._rff(w, b, cols)).alias("rff"))
+        ls = LinearRegression(featuresCol="rff", labelCol="target", solver="normal",
+                              regParam=1.0 / (c * n), elasticNetParam=0.0,
+                              standardization=False, fitIntercept=True)
+        model = ls.fit(lifted)
+        return cls(w, b, model.coefficients.toArray(), float(model.intercept), tuple(cols))
 
     @staticmethod
-    def _lift(df: DataFrame, w, b, cols) -> DataFrame:
+    def _rff(w, b, cols) -> Column:
         scale = math.sqrt(2.0 / len(b))
-        comps = [F.lit(scale) * F.cos(sum(F.col(c) * F.lit(float(wi)) for c, wi in zip(cols, row))
-                                      + F.lit(float(bi))) for row, bi in zip(w, b)]
-        return df.withColumn("rff", array_to_vector(F.array(*comps)))
+        params = F.array(*[F.struct(F.array(*[F.lit(float(v)) for v in row]).alias("w"),
+                                    F.lit(float(bi)).alias("b")) for row, bi in zip(w, b)])
+        x = [F.col(c) for c in cols]
+
+        def one(p):
+            inner = p["b"]
+            for j, xc in enumerate(x):
+                inner = inner + p["w"][j] * xc
+            return F.lit(scale) * F.cos(inner)
+        return F.transform(params, one)
 
     def decision(self, df: DataFrame, out: str = "svm_margin") -> DataFrame:
-        coef = self.model.coefficients.toArray()
-        icpt = float(self.model.intercept)
-        scale = math.sqrt(2.0 / len(self.offsets))
-        margin = F.lit(icpt)
-        for row, bi, ci in zip(self.weights, self.offsets, coef):
-            inner = sum(F.col(c) * F.lit(float(wi)) for c, wi in zip(self.cols, row)) + F.lit(float(bi))
-            margin = margin + F.lit(float(ci) * scale) * F.cos(inner)
+        coef = F.array(*[F.lit(float(v)) for v in self.coef])
+        prods = F.zip_with(self._rff(self.weights, self.offsets, self.cols), coef, lambda a, c: a * c)
+        margin = F.aggregate(prods, F.lit(self.intercept), lambda acc, v: acc + v)
         return df.withColumn(out, margin)
 
 
