@@ -85,3 +85,96 @@ def distinct_val_logits(spark: SparkSession, root: str) -> DataFrame:
     finite = ~F.exists("logits", lambda x: F.isnan(x))
     return rows.filter(finite).join(lab, "doc_id")
 
+
+
+# SQL (DuckDB dialect) stating the same shared steps, used to check the jobs.
+# Documents kept from the file listing.
+DOCUMENTS_SQL_CTE = r"""
+WITH parsed AS (
+  SELECT path, text, modified,
+         regexp_matches(path, '^train/(pos|neg)/([0-9]+)_([0-9]+)\.txt$') AS is_train,
+         regexp_matches(path, '^test/([0-9]+)\.txt$') AS is_test
+  FROM review_files
+), ids AS (
+  SELECT *,
+    CASE WHEN is_train THEN TRY_CAST(regexp_extract(path, '^train/(pos|neg)/([0-9]+)_([0-9]+)\.txt$', 2) AS BIGINT)
+         WHEN is_test THEN TRY_CAST(regexp_extract(path, '^test/([0-9]+)\.txt$', 1) AS BIGINT) END AS file_id,
+    CASE WHEN is_train THEN TRY_CAST(regexp_extract(path, '^train/(pos|neg)/([0-9]+)_([0-9]+)\.txt$', 3) AS INTEGER) END AS score,
+    CASE WHEN is_train THEN CASE WHEN regexp_extract(path, '^train/(pos|neg)/', 1) = 'pos' THEN 1 ELSE 0 END END AS label
+  FROM parsed
+), checked AS (
+  SELECT *, COALESCE((is_train AND file_id IS NOT NULL AND score BETWEEN 1 AND 10)
+                     OR (is_test AND file_id IS NOT NULL), false) AS valid
+  FROM ids
+), cand AS (
+  SELECT path, text, modified, CASE WHEN is_train THEN 'train' ELSE 'test' END AS split,
+         file_id + COALESCE(label, 0) * 12500 AS doc_id, label, score
+  FROM checked WHERE valid AND text IS NOT NULL
+), latest AS (
+  SELECT * FROM cand
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified DESC, text DESC) = 1
+), documents AS (
+  SELECT * FROM latest QUALIFY count(*) OVER (PARTITION BY split, doc_id) = 1
+)
+"""
+
+# Folds of the labelled documents (keyed-hash shuffle, five near-equal cuts).
+FOLDS_SQL_CTE = DOCUMENTS_SQL_CTE + r"""
+, shuffled AS (
+  SELECT doc_id, label,
+         CAST(('0x' || substr(md5('169169961:shuffle:' || CAST(doc_id AS VARCHAR)), 1, 8)) AS BIGINT)
+           / 4294967296.0 AS u
+  FROM documents WHERE split = 'train'
+), positioned AS (
+  SELECT doc_id, label, row_number() OVER (ORDER BY u, doc_id) - 1 AS pos, count(*) OVER () AS n
+  FROM shuffled
+), folds AS (
+  SELECT doc_id, pos, CAST((pos * 5) // n AS INTEGER) AS fold, label FROM positioned
+)
+"""
+
+# Valid level-one scores (distinct rows, checked, one row per key).  NaN is
+# tested through its text form: DuckDB compares some NaN bit patterns as numbers.
+VALID_SCORES_SQL_CTE = FOLDS_SQL_CTE + r"""
+, dist AS (SELECT DISTINCT * FROM level_one_scores)
+, tagged AS (
+  SELECT d.*, (x.doc_id IS NOT NULL) AS known
+  FROM dist d LEFT JOIN (SELECT split AS dsplit, doc_id FROM documents) x
+    ON x.doc_id = d.doc_id
+   AND x.dsplit = CASE d.split WHEN 'val' THEN 'train' WHEN 'test' THEN 'test' END
+), passed AS (
+  SELECT * FROM tagged
+  WHERE NOT (CAST(probability AS VARCHAR) ILIKE '%nan%') AND probability >= 0 AND probability <= 1
+    AND fold BETWEEN 0 AND 4 AND split IN ('val', 'test')
+    AND model IN ('ulmfit', 'gpt', 'bert') AND known
+), valid AS (
+  SELECT model, fold, split, doc_id, probability,
+         CASE WHEN probability > 0.5 THEN 1 ELSE 0 END AS category
+  FROM passed QUALIFY count(*) OVER (PARTITION BY model, fold, split, doc_id) = 1
+), oof AS (
+  SELECT v.model, v.doc_id, v.fold, v.probability, d.label
+  FROM valid v JOIN documents d ON d.split = 'train' AND d.doc_id = v.doc_id
+  WHERE v.split = 'val'
+  QUALIFY count(*) OVER (PARTITION BY v.model, v.doc_id) = 1
+), level2 AS (
+  SELECT doc_id, min(fold) AS fold, min(label) AS label,
+         max(CASE WHEN model = 'ulmfit' THEN probability END) AS ulmfit,
+         max(CASE WHEN model = 'gpt' THEN probability END) AS gpt,
+         max(CASE WHEN model = 'bert' THEN probability END) AS bert
+  FROM oof GROUP BY doc_id
+  HAVING count(DISTINCT model) = 3 AND count(*) = 3 AND min(fold) = max(fold)
+), test_avg AS (
+  SELECT doc_id, model, avg(probability) AS p, count(*) AS nf
+  FROM valid WHERE split = 'test' GROUP BY doc_id, model
+), test_features AS (
+  SELECT doc_id,
+         max(CASE WHEN model = 'ulmfit' THEN p END) AS ulmfit,
+         max(CASE WHEN model = 'gpt' THEN p END) AS gpt,
+         max(CASE WHEN model = 'bert' THEN p END) AS bert,
+         CAST(min(nf) AS INTEGER) AS n_folds
+  FROM test_avg GROUP BY doc_id HAVING count(DISTINCT model) = 3
+), val_labelled AS (
+  SELECT v.*, d.label FROM valid v JOIN documents d ON d.split = 'train' AND d.doc_id = v.doc_id
+  WHERE v.split = 'val'
+)
+"""

@@ -117,3 +117,84 @@ def sentence_table(spark: SparkSession, root: str) -> DataFrame:
 def token_table(spark: SparkSession, root: str) -> DataFrame:
     """Lower-cased word and punctuation tokens of every cleaned document."""
     return common.token_table(spark, root)
+
+
+# SQL (DuckDB dialect) stating what these jobs return, used to check them.
+LOAD_REVIEW_CORPUS_SQL = common.DOCUMENTS_SQL_CTE + """
+SELECT split, doc_id, CAST(label AS INTEGER) AS label, CAST(score AS INTEGER) AS score, text, path, modified
+FROM documents
+"""
+
+DERIVE_DOCUMENT_IDS_SQL = common.DOCUMENTS_SQL_CTE + """
+SELECT DISTINCT path, valid,
+       CASE WHEN valid THEN CASE WHEN is_train THEN 'train' ELSE 'test' END END AS split,
+       CASE WHEN valid THEN file_id END AS file_id,
+       CASE WHEN valid THEN CAST(label AS INTEGER) END AS label,
+       CASE WHEN valid THEN CAST(score AS INTEGER) END AS score,
+       CASE WHEN valid THEN file_id + COALESCE(label, 0) * 12500 END AS doc_id
+FROM checked
+"""
+
+DUPLICATE_DOC_IDS_SQL = common.DOCUMENTS_SQL_CTE + """
+, readable AS (
+  SELECT DISTINCT path, CASE WHEN is_train THEN 'train' ELSE 'test' END AS split,
+         file_id + COALESCE(label, 0) * 12500 AS doc_id
+  FROM checked WHERE valid AND text IS NOT NULL
+)
+SELECT split, doc_id, count(*) AS n_paths, list_sort(list(path)) AS paths
+FROM readable GROUP BY split, doc_id HAVING count(*) > 1
+"""
+
+ASSIGN_FOLDS_SQL = common.FOLDS_SQL_CTE + """
+SELECT doc_id, pos, fold, CAST(label AS INTEGER) AS label FROM folds
+"""
+
+KFOLD_MEMBERSHIP_SQL = common.FOLDS_SQL_CTE + """
+SELECT CAST(f.f AS INTEGER) AS fold, doc_id, CASE WHEN folds.fold = f.f THEN 'val' ELSE 'train' END AS role
+FROM folds CROSS JOIN (SELECT range AS f FROM range(5)) f
+"""
+
+NUMBER_ROWS_SQL = common.DOCUMENTS_SQL_CTE + """
+SELECT split, doc_id, row_number() OVER (PARTITION BY split ORDER BY doc_id) - 1 AS row_no FROM documents
+"""
+
+ASSIGN_BATCHES_SQL = common.FOLDS_SQL_CTE + """
+, ranked AS (
+  SELECT fold, doc_id, row_number() OVER (PARTITION BY fold ORDER BY pos) - 1 AS i,
+         count(*) OVER (PARTITION BY fold) AS nf
+  FROM folds
+)
+SELECT fold, doc_id, CAST(i // 64 AS BIGINT) AS batch_no,
+       CAST(least(64, nf - (i // 64) * 64) AS BIGINT) AS batch_rows
+FROM ranked
+"""
+
+EPOCH_SHARDS_SQL = common.FOLDS_SQL_CTE + """
+, draws AS (
+  SELECT e.e AS epoch, doc_id,
+         CAST(('0x' || substr(md5('42:epoch' || CAST(e.e AS VARCHAR) || ':' || CAST(doc_id AS VARCHAR)), 1, 8)) AS BIGINT)
+           / 4294967296.0 AS u
+  FROM folds CROSS JOIN (SELECT range AS e FROM range(3)) e
+  WHERE fold <> 0
+), ranked AS (
+  SELECT epoch, doc_id, row_number() OVER (PARTITION BY epoch ORDER BY u, doc_id) - 1 AS pos FROM draws
+)
+SELECT CAST(epoch AS INTEGER) AS epoch, doc_id, pos, CAST(pos % 4 AS INTEGER) AS shard FROM ranked
+"""
+
+HEAD_SAMPLE_SQL = common.FOLDS_SQL_CTE + """
+, sizes AS (SELECT fold AS f, count(*) AS nf FROM folds GROUP BY fold)
+, ranked AS (
+  SELECT s.f, s.nf, d.doc_id, d.pos, row_number() OVER (PARTITION BY s.f ORDER BY d.pos) - 1 AS r
+  FROM sizes s JOIN folds d ON d.fold <> s.f
+)
+SELECT CAST(f AS INTEGER) AS fold, doc_id, pos FROM ranked WHERE r < nf
+"""
+
+SOFT_ORDINAL_LABELS_SQL = common.DOCUMENTS_SQL_CTE + """
+, ys AS (SELECT doc_id, CAST(score AS INTEGER) AS score, (score - 1) * 5.0 / 9.0 AS y
+         FROM documents WHERE split = 'train')
+SELECT doc_id, score, CAST(y AS DOUBLE) AS y,
+       [greatest(0.0, 1.0 - abs(y - i)) FOR i IN range(6)]::DOUBLE[] AS weights
+FROM ys
+"""

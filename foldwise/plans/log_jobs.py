@@ -53,3 +53,59 @@ def invalid_vector_lengths(spark: SparkSession, root: str) -> DataFrame:
     bad = vec.filter(F.col("vector").isNull() | (F.size("vector") != VECTOR_DIMS))
     return bad.select("split", "doc_id",
                       F.when(F.col("vector").isNotNull(), F.size("vector")).cast("int").alias("n_dims"))
+
+
+# SQL (DuckDB dialect) stating what these jobs return, used to check them.
+SELECT_CHECKPOINTS_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM run_log WHERE record_no >= 1),
+acc AS (
+  SELECT run_id, record_no AS acc_record_no, n_updates AS acc_n_updates, va_acc AS best_va_acc
+  FROM ev WHERE va_acc IS NOT NULL AND NOT isnan(va_acc)
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY va_acc DESC, time, record_no) = 1
+), cost AS (
+  SELECT run_id, record_no AS loss_record_no, n_updates AS loss_n_updates, va_cost AS best_va_cost
+  FROM ev WHERE va_cost IS NOT NULL AND NOT isnan(va_cost)
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY va_cost ASC, time, record_no) = 1
+), runs AS (SELECT run_id, min(model) AS model, min(fold) AS fold FROM ev GROUP BY run_id)
+SELECT runs.run_id, model, CAST(fold AS INTEGER) AS fold, acc_record_no, acc_n_updates, best_va_acc,
+       loss_record_no, loss_n_updates, best_va_cost
+FROM runs LEFT JOIN acc USING (run_id) LEFT JOIN cost USING (run_id)
+"""
+
+INGEST_METRIC_LOG_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM run_log WHERE record_no >= 1),
+latest AS (SELECT * FROM ev QUALIFY row_number() OVER (PARTITION BY run_id, record_no ORDER BY time DESC) = 1)
+SELECT run_id, model, CAST(fold AS INTEGER) AS fold, CAST(record_no AS INTEGER) AS record_no,
+       make_timestamp(CAST(floor(time * 1000000.0) AS BIGINT)) AS logged_at,
+       CAST(n_epochs AS INTEGER) AS n_epochs, CAST(n_updates AS BIGINT) AS n_updates, tr_cost, va_cost,
+       tr_acc / CASE WHEN model = 'gpt' THEN 100.0 ELSE 1.0 END AS tr_acc,
+       va_acc / CASE WHEN model = 'gpt' THEN 100.0 ELSE 1.0 END AS va_acc
+FROM latest
+"""
+
+BATCH_AVERAGED_METRICS_SQL = """
+SELECT run_id, eval_no, count(*) AS n_batches, CAST(sum(batch_rows) AS BIGINT) AS n_rows,
+       avg(loss) AS batch_mean_loss, avg(CAST(n_correct AS DOUBLE) / batch_rows) AS batch_mean_acc,
+       sum(loss * batch_rows) / sum(batch_rows) AS row_mean_loss,
+       CAST(sum(n_correct) AS DOUBLE) / sum(batch_rows) AS row_mean_acc
+FROM (SELECT DISTINCT * FROM step_log WHERE phase = 'val') GROUP BY run_id, eval_no
+"""
+
+RUNNING_METRICS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM step_log WHERE phase = 'train'),
+sizes AS (
+  SELECT run_id, greatest(1, CAST(floor(CAST(0.2 AS DOUBLE) * count(*) / count(DISTINCT epoch)) AS BIGINT)) AS iv
+  FROM t GROUP BY run_id
+), r AS (
+  SELECT run_id, epoch, step, avg(loss) OVER w AS running_loss,
+         avg(CAST(n_correct AS DOUBLE) / batch_rows) OVER w AS running_acc
+  FROM t WINDOW w AS (PARTITION BY run_id, epoch ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT r.run_id, r.epoch, r.step, r.running_loss, r.running_acc
+FROM r JOIN sizes USING (run_id) WHERE r.step > 1 AND r.step % sizes.iv = 0
+"""
+
+INVALID_VECTOR_LENGTHS_SQL = """
+SELECT split, doc_id, CASE WHEN vector IS NOT NULL THEN CAST(len(vector) AS INTEGER) END AS n_dims
+FROM (SELECT DISTINCT * FROM review_vectors) WHERE vector IS NULL OR len(vector) <> 16
+"""

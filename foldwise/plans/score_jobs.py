@@ -120,3 +120,138 @@ def weighted_blend_submission(spark: SparkSession, root: str) -> DataFrame:
     """Submission rows: weights bert 2, ulmfit 3, gpt 2, matched by model name."""
     weights = scores.check_weight_list(list(scores.BLEND_WEIGHTS.items()), scores.MODELS)
     return scores.submission(scores.blend(common.test_features(spark, root), weights))
+
+
+# SQL (DuckDB dialect) stating what these jobs return, used to check them.
+PUBLISH_LEVEL_ONE_SCORES_SQL = common.VALID_SCORES_SQL_CTE + """
+SELECT model, fold, split, doc_id, probability, category FROM valid
+"""
+
+OUT_OF_FOLD_SCORES_SQL = common.VALID_SCORES_SQL_CTE + """
+SELECT model, doc_id, fold, probability, CAST(label AS INTEGER) AS label FROM oof
+"""
+
+LEVEL_TWO_TABLE_SQL = common.VALID_SCORES_SQL_CTE + """
+SELECT doc_id, fold, CAST(label AS INTEGER) AS label, ulmfit, gpt, bert FROM level2
+"""
+
+AVERAGE_TEST_FOLDS_SQL = common.VALID_SCORES_SQL_CTE + """
+SELECT doc_id, ulmfit, gpt, bert, n_folds FROM test_features
+"""
+
+SCORE_COVERAGE_CHECK_SQL = common.VALID_SCORES_SQL_CTE + """
+, frame AS (
+  SELECT m.model, s.split FROM (VALUES ('ulmfit'), ('gpt'), ('bert')) m(model)
+  CROSS JOIN (VALUES ('val'), ('test')) s(split)
+), raw AS (
+  SELECT r.*, (x.doc_id IS NOT NULL) AS known
+  FROM level_one_scores r LEFT JOIN (SELECT split AS dsplit, doc_id FROM documents) x
+    ON x.doc_id = r.doc_id
+   AND x.dsplit = CASE r.split WHEN 'val' THEN 'train' WHEN 'test' THEN 'test' END
+), raw_stats AS (
+  SELECT model, split, count(*) AS n_rows, sum(CASE WHEN (CAST(probability AS VARCHAR) ILIKE '%nan%') THEN 1 ELSE 0 END) AS n_nan,
+         sum(CASE WHEN known THEN 0 ELSE 1 END) AS n_unknown
+  FROM raw GROUP BY model, split
+), rep AS (
+  SELECT model, split, count(*) AS n_repeated FROM (
+    SELECT model, fold, split, doc_id FROM level_one_scores GROUP BY ALL HAVING count(*) > 1)
+  GROUP BY model, split
+), nvalid AS (SELECT model, split, count(*) AS n_valid FROM valid GROUP BY model, split)
+, expected AS (
+  SELECT f.model, f.split,
+         CASE WHEN f.split = 'val' THEN (SELECT count(*) FROM documents WHERE split = 'train')
+              ELSE 5 * (SELECT count(*) FROM documents WHERE split = 'test') END AS n_expected
+  FROM frame f
+), miss_val AS (
+  SELECT m.model, 'val' AS split, count(*) AS n_missing
+  FROM documents d CROSS JOIN (VALUES ('ulmfit'), ('gpt'), ('bert')) m(model)
+  WHERE d.split = 'train' AND NOT EXISTS (
+    SELECT 1 FROM valid v WHERE v.split = 'val' AND v.model = m.model AND v.doc_id = d.doc_id)
+  GROUP BY m.model
+), miss_test AS (
+  SELECT m.model, 'test' AS split, count(*) AS n_missing
+  FROM documents d CROSS JOIN (VALUES ('ulmfit'), ('gpt'), ('bert')) m(model) CROSS JOIN range(5) f(fold)
+  WHERE d.split = 'test' AND NOT EXISTS (
+    SELECT 1 FROM valid v WHERE v.split = 'test' AND v.model = m.model AND v.doc_id = d.doc_id AND v.fold = f.fold)
+  GROUP BY m.model
+), missing AS (SELECT * FROM miss_val UNION ALL SELECT * FROM miss_test)
+SELECT e.model, e.split, CAST(e.n_expected AS BIGINT) AS n_expected,
+       CAST(COALESCE(r.n_rows, 0) AS BIGINT) AS n_rows, CAST(COALESCE(v.n_valid, 0) AS BIGINT) AS n_valid,
+       CAST(COALESCE(mi.n_missing, 0) AS BIGINT) AS n_missing, CAST(COALESCE(rp.n_repeated, 0) AS BIGINT) AS n_repeated,
+       CAST(COALESCE(r.n_nan, 0) AS BIGINT) AS n_nan, CAST(COALESCE(r.n_unknown, 0) AS BIGINT) AS n_unknown
+FROM expected e
+LEFT JOIN raw_stats r USING (model, split) LEFT JOIN nvalid v USING (model, split)
+LEFT JOIN missing mi USING (model, split) LEFT JOIN rep rp USING (model, split)
+"""
+
+_LOG_LOSS_SQL = ("-(label * greatest(ln(probability), -100) + (1 - label) * "
+                 "greatest(ln(1 - probability), -100))")
+
+FOLD_METRICS_SQL = common.VALID_SCORES_SQL_CTE + f"""
+SELECT model, fold, count(*) AS n, sum(CASE WHEN category = label THEN 1 ELSE 0 END) AS n_correct,
+       avg(CASE WHEN category = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+       avg(CASE WHEN probability = 0 OR probability = 1 THEN
+             CASE WHEN probability = label THEN 0.0 ELSE 100.0 END
+           ELSE {_LOG_LOSS_SQL} END) AS log_loss
+FROM val_labelled GROUP BY model, fold
+"""
+
+LOGITS_TO_PROBABILITY_SQL = """
+SELECT model, fold, split, doc_id, 1.0 / (1.0 + exp(-logits[len(logits)])) AS p_sigmoid,
+       CASE WHEN len(logits) = 2 THEN 1.0 / (1.0 + exp(logits[1] - logits[2])) END AS p_softmax
+FROM (SELECT DISTINCT * FROM level_one_scores)
+"""
+
+PREDICT_CLASS_SQL = """
+SELECT model, fold, split, doc_id,
+       CASE WHEN (CAST(probability AS VARCHAR) ILIKE '%nan%') THEN NULL WHEN probability > 0.5 THEN 1 ELSE 0 END AS class_threshold,
+       CASE WHEN len(logits) < 2 OR isnan(logits[1]) OR isnan(logits[2]) THEN NULL
+            WHEN logits[2] > logits[1] THEN 1 ELSE 0 END AS class_argmax
+FROM (SELECT DISTINCT * FROM level_one_scores)
+"""
+
+_VAL_LOGITS_SQL = common.DOCUMENTS_SQL_CTE + """
+, rows AS (
+  SELECT s.*, d.label FROM (SELECT DISTINCT * FROM level_one_scores) s
+  JOIN documents d ON d.split = 'train' AND d.doc_id = s.doc_id
+  WHERE s.split = 'val' AND NOT list_bool_or([isnan(x) for x in s.logits])
+)
+"""
+
+ACCURACY_FROM_LOGITS_SQL = _VAL_LOGITS_SQL + """
+, pred AS (
+  SELECT model, fold, label,
+         CASE WHEN len(logits) = 1 THEN CASE WHEN logits[1] > 0 THEN 1 ELSE 0 END
+              ELSE CASE WHEN logits[2] > logits[1] THEN 1 ELSE 0 END END AS p
+  FROM rows
+)
+SELECT model, fold, count(*) AS n, sum(CASE WHEN p = label THEN 1 ELSE 0 END) AS n_correct,
+       100.0 * sum(CASE WHEN p = label THEN 1 ELSE 0 END) / count(*) AS accuracy_pct
+FROM pred GROUP BY model, fold
+"""
+
+MEAN_BLEND_SUBMISSION_SQL = common.VALID_SCORES_SQL_CTE + """
+SELECT doc_id AS Id, CASE WHEN (ulmfit + gpt + bert) / 3.0 > 0.5 THEN 1 ELSE 0 END AS Category
+FROM test_features
+"""
+
+WEIGHTED_BLEND_SUBMISSION_SQL = common.VALID_SCORES_SQL_CTE + """
+SELECT doc_id AS Id, CASE WHEN (ulmfit * 3.0 + gpt * 2.0 + bert * 2.0) / 7.0 > 0.5 THEN 1 ELSE 0 END AS Category
+FROM test_features
+"""
+
+MULTILABEL_FBETA_SQL = common.VALID_SCORES_SQL_CTE + """
+, rows AS (
+  SELECT fold,
+         (CASE WHEN ulmfit > 0.2 THEN 1.0 ELSE 0.0 END) AS a, (CASE WHEN gpt > 0.2 THEN 1.0 ELSE 0.0 END) AS b,
+         (CASE WHEN bert > 0.2 THEN 1.0 ELSE 0.0 END) AS c, CAST(label AS DOUBLE) AS y
+  FROM level2
+), scored AS (
+  SELECT fold, (a * y + b * y + c * y) AS tp, (a + b + c) AS np, 3 * y AS nt FROM rows
+), f AS (
+  SELECT fold, tp / (np + 1e-9) AS prec, tp / (nt + 1e-9) AS rec FROM scored
+), fb AS (SELECT fold, 5 * prec * rec / (4 * prec + rec + 1e-9) AS f FROM f)
+SELECT CAST(fold AS INTEGER) AS fold, count(*) AS n, avg(f) AS fbeta FROM fb GROUP BY fold
+UNION ALL
+SELECT CAST(NULL AS INTEGER) AS fold, count(*) AS n, avg(f) AS fbeta FROM fb
+"""

@@ -142,3 +142,20 @@ def ulmfit_lm_blocks(spark: SparkSession, root: str) -> DataFrame:
 def token_arrays(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned documents' token arrays (helper for model jobs)."""
     return common.cleaned(spark, root).select("split", "doc_id", tx.tokens(F.col("text")).alias("tokens"))
+
+
+# SQL (DuckDB dialect) stating what these jobs return, used to check them.
+ADD_SPECIAL_TOKENS_SQL = """
+WITH b AS (SELECT DISTINCT token, token_id FROM token_vocab WHERE vocab = 'bpe')
+SELECT token, CAST(token_id AS INTEGER) AS token_id FROM b
+UNION ALL SELECT '_start_', CAST((SELECT count(*) FROM b) AS INTEGER)
+UNION ALL SELECT '_classify_', CAST((SELECT count(*) FROM b) + 1 AS INTEGER)
+"""
+
+LOAD_TOKENIZER_TABLES_SQL = """
+WITH body AS (
+  SELECT * FROM bpe_merges WHERE line_no > 0 AND line_no < (SELECT max(line_no) FROM bpe_merges)
+), parts AS (SELECT line_no, string_split(line, ' ') AS p FROM body)
+SELECT CAST(line_no - 1 AS INTEGER) AS rank, p[1] AS "left", p[2] AS "right"
+FROM parts WHERE len(p) = 2 AND length(p[1]) > 0 AND length(p[2]) > 0
+"""
