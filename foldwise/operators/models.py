@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, NGram, VectorAssembler
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,24 +119,21 @@ def fold_report(probs: DataFrame, by: str = "scorer") -> DataFrame:
 
 # ----------------------------------------------------------- MLlib per-fold fits
 
-def text_pipeline(num_features: int = 1 << 16, reg: float = 0.02, learner: str = "nb") -> Pipeline:
-    """Word and word-pair counts, hashed and IDF weighted, then a classifier.
+def text_pipeline(vocab_size: int = 1 << 18, min_df: float = 2.0, reg: float = 0.02,
+                  learner: str = "nb") -> Pipeline:
+    """Word counts over a vocabulary fit on the training rows, then a classifier.
 
-    ``learner`` 'nb' is multinomial naive Bayes (one pass over the data);
-    'lr' is L2 logistic regression (one pass per solver iteration).
+    The vocabulary (at most ``vocab_size`` words seen in ``min_df`` documents)
+    is learned from the training folds only.  ``learner`` 'nb' is multinomial
+    naive Bayes (one pass over the data); 'lr' is L2 logistic regression.
     """
-    bigrams = NGram(n=2, inputCol="tokens", outputCol="bigrams")
-    tf1 = HashingTF(inputCol="tokens", outputCol="tf_words", numFeatures=num_features)
-    tf2 = HashingTF(inputCol="bigrams", outputCol="tf_pairs", numFeatures=num_features)
-    idf1 = IDF(inputCol="tf_words", outputCol="idf_words", minDocFreq=2)
-    idf2 = IDF(inputCol="tf_pairs", outputCol="idf_pairs", minDocFreq=2)
-    both = VectorAssembler(inputCols=["idf_words", "idf_pairs"], outputCol="features")
+    counts = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size, minDF=min_df)
     if learner == "nb":
         clf = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
     else:
         clf = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                                  elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[bigrams, tf1, tf2, idf1, idf2, both, clf])
+    return Pipeline(stages=[counts, clf])
 
 
 def cross_fit(labelled: DataFrame, unlabelled: DataFrame, make_pipeline, model_name: str,

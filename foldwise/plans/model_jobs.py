@@ -23,8 +23,8 @@ def nb_cross_fit_report(spark: SparkSession, root: str) -> DataFrame:
     return models.fold_report(models.with_blend(probs))
 
 
-def cross_fit_text_classifier(spark: SparkSession, root: str, model_name: str = "tfidf_nb") -> DataFrame:
-    """Long probability table of a hashed TF-IDF naive Bayes classifier fit per fold."""
+def cross_fit_text_classifier(spark: SparkSession, root: str, model_name: str = "counts_nb") -> DataFrame:
+    """Long probability table of a word-count naive Bayes classifier fit per fold."""
     docs = common.cleaned_with_folds(spark, root).select(
         "split", "doc_id", "fold", "label", tx.tokens(F.col("text")).alias("tokens"))
     lab = docs.filter(F.col("split") == "train")
