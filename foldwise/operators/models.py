@@ -37,18 +37,20 @@ def nb_features(tokens: Column) -> dict[str, Column]:
     }
 
 
-def nb_cross_fit(docs: DataFrame, k: int = 5, scorers=tuple(NB_SCORERS)) -> DataFrame:
+def nb_cross_fit(docs: DataFrame, folds: DataFrame, k: int = 5, scorers=tuple(NB_SCORERS)) -> DataFrame:
     """Out-of-fold class-1 probabilities of multinomial naive Bayes scorers.
 
-    ``docs``: doc_id, fold, label, tokens (array).  Returns scorer, doc_id,
-    fold, label, probability for every labelled document and scorer.
+    ``docs``: doc_id, fold, label, tokens (array); ``folds``: doc_id, fold,
+    label for every labelled document (documents without tokens included).
+    Returns scorer, doc_id, fold, label, probability per document and scorer.
     """
     feats = nb_features(F.col("tokens"))
-    per_scorer = [docs.select("doc_id", "fold", "label", F.lit(s).alias("scorer"),
-                              F.explode(feats[s]).alias("feature")) for s in scorers]
-    rows = per_scorer[0]
-    for r in per_scorer[1:]:
-        rows = rows.unionByName(r)
+
+    def tag(name: str) -> Column:
+        return F.transform(feats[name], lambda x: F.struct(F.lit(name).alias("scorer"), x.alias("feature")))
+
+    rows = (docs.select("doc_id", "fold", "label", F.explode(F.concat(*[tag(s) for s in scorers])).alias("_sf"))
+            .select("doc_id", "fold", "label", "_sf.scorer", "_sf.feature"))
     counts = rows.groupBy("scorer", "doc_id", "fold", "label", "feature").agg(
         F.count(F.lit(1)).alias("cnt"))
     # Per feature: total per class and the per-(class, fold) share.
@@ -68,8 +70,8 @@ def nb_cross_fit(docs: DataFrame, k: int = 5, scorers=tuple(NB_SCORERS)) -> Data
     totals = by_fold.groupBy("scorer", "fold").agg(
         F.sum(tr0).alias("N0"), F.sum(tr1).alias("N1"),
         F.sum(((tr0 + tr1) > 0).cast("long")).alias("V"))
-    priors = docs.groupBy("fold").agg(*[F.sum((F.col("label") == c).cast("long")).alias(f"d{c}")
-                                        for c in (0, 1)])
+    priors = folds.groupBy("fold").agg(*[F.sum((F.col("label") == c).cast("long")).alias(f"d{c}")
+                                         for c in (0, 1)])
     # Score every document feature with its own fold's training counts.
     joined = counts.join(stats, ["scorer", "feature"])
     own0 = F.col("t0") - F.element_at("f0", F.col("fold") + 1)
@@ -81,7 +83,7 @@ def nb_cross_fit(docs: DataFrame, k: int = 5, scorers=tuple(NB_SCORERS)) -> Data
     })
     sums = scored.groupBy("scorer", "doc_id").agg(F.sum("s0").alias("S0"), F.sum("s1").alias("S1"))
     scorer_arr = F.array(*[F.lit(s) for s in scorers])
-    every = docs.select("doc_id", "fold", "label", F.explode(scorer_arr).alias("scorer"))
+    every = folds.select("doc_id", "fold", "label", F.explode(scorer_arr).alias("scorer"))
     return _nb_probability(every.join(sums, ["scorer", "doc_id"], "left"), priors, k)
 
 

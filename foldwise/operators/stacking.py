@@ -203,7 +203,6 @@ def hard_vote_expr(cols=tuple(LEARNERS)) -> Column:
 
 def cross_validate(level2: DataFrame, k: int = 5, cols=tuple(MODELS), seed: int = 42):
     """Fit an ensemble per fold on the other folds; accuracy of each learner on both sides."""
-    level2 = level2.persist()
     ensembles, parts = {}, []
     for f in range(k):
         train = level2.filter(F.col("fold") != f)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from foldwise.functions import text as tx
 from foldwise.operators import models
 from foldwise.plans import common
+from foldwise.session import materialize
 from foldwise.sources.tables import read_table
 
 
@@ -19,7 +20,9 @@ def _labelled_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def nb_cross_fit_report(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold accuracy and log loss of three count scorers and their mean blend."""
-    probs = models.nb_cross_fit(_labelled_tokens(spark, root))
+    docs = materialize(_labelled_tokens(spark, root))
+    folds = docs.select("doc_id", "fold", "label")
+    probs = materialize(models.nb_cross_fit(docs, folds))
     return models.fold_report(models.with_blend(probs))
 
 
@@ -123,7 +126,6 @@ def masked_sequence_loss(spark: SparkSession, root: str, lm_coef: float = 0.5) -
     loss = -F.ln((c + 1).cast("double") / (train_n + F.lit(int(sizes["_v"]))).cast("double"))
     lm = toks.join(per, "t").withColumn("_l", loss).groupBy("doc_id", "fold").agg(
         F.avg("_l").alias("lm_loss"), F.count(F.lit(1)).alias("n_targets"))
-    from foldwise.plans import common
     clf = logit_rows(common.distinct_val_logits(spark, root).filter(F.col("model") == "gpt"))
     clf = clf.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n"), F.first("loss").alias("clf_loss")) \
         .filter("_n = 1").drop("_n")

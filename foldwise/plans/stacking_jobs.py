@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from foldwise.operators import stacking
 from foldwise.plans import common
+from foldwise.session import materialize
 
 
 def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return common.level_two(spark, root).persist(), common.test_features(spark, root).persist()
+    return materialize(common.level_two(spark, root)), materialize(common.test_features(spark, root))
 
 
 def stack_logistic(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +52,7 @@ def hard_vote(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_validate_stacker(spark: SparkSession, root: str) -> DataFrame:
     """Training and validation accuracy of each stacker and the vote, per level-two fold."""
-    report, _ = stacking.cross_validate(common.level_two(spark, root))
+    report, _ = stacking.cross_validate(materialize(common.level_two(spark, root)))
     return report.select(F.col("fold").cast("int"), "learner", "split", "n", "accuracy")
 
 
@@ -64,5 +65,6 @@ def cv_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def stacked_submission(spark: SparkSession, root: str) -> DataFrame:
     """Majority over the five fold ensembles' votes for every complete test document."""
-    _, ensembles = stacking.cross_validate(common.level_two(spark, root))
-    return stacking.stacked_classes(ensembles, common.test_features(spark, root))
+    train, test = _tables(spark, root)
+    _, ensembles = stacking.cross_validate(train)
+    return stacking.stacked_classes(ensembles, test)
