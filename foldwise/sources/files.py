@@ -22,8 +22,8 @@ def read_review_folder(spark: SparkSession, root: str) -> DataFrame:
     source; an empty review therefore has no row.
     """
     base = root.rstrip("/")
-    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-           .option("pathGlobFilter", "*.txt").text(base)
+    raw = (spark.read.option("recursiveFileLookup", True)
+           .option("pathGlobFilter", "*.txt").text(base, wholetext=True)
            .select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("_full"),
                    F.col("_metadata.file_modification_time").alias("modified")))
     rel = F.regexp_extract("_full", r"((?:train|test)/.*)$", 1)
@@ -110,7 +110,7 @@ def read_sentence_corpus(spark: SparkSession, path: str) -> DataFrame:
     Each part file is read whole, so positions inside it are exact; document
     numbers continue across part files in file-name order.
     """
-    raw = (spark.read.option("wholetext", True).text(path)
+    raw = (spark.read.text(path, wholetext=True)
            .select(F.col("_metadata.file_name").alias("file"), F.col("value")))
     docs = raw.select("file", F.posexplode(F.split("value", "\n[ \t]*\n")).alias("d", "block"))
     docs = docs.filter(F.col("block").rlike(r"(?U)\S"))
@@ -129,14 +129,14 @@ def read_sentence_corpus(spark: SparkSession, path: str) -> DataFrame:
 
 def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     """A JSON object of token -> id, read whole: token, token_id."""
-    raw = spark.read.option("wholetext", True).text(path)
+    raw = spark.read.text(path, wholetext=True)
     m = F.from_json("value", "map<string,int>")
     return raw.select(F.explode(m).alias("token", "token_id"))
 
 
 def read_merges(spark: SparkSession, path: str) -> DataFrame:
     """A merges text file read whole into (line_no, line), ready for ranking."""
-    raw = spark.read.option("wholetext", True).text(path)
+    raw = spark.read.text(path, wholetext=True)
     return raw.select(F.posexplode(F.split("value", "\n")).alias("line_no", "line")).withColumn(
         "line_no", F.col("line_no").cast("long"))
 
