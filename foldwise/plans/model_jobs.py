@@ -58,43 +58,49 @@ def fold_bigram_lm(spark: SparkSession, root: str) -> DataFrame:
     return models.fold_bigram_lm(_labelled_tokens(spark, root))
 
 
-def _linear_piece_model(path: str):
-    """Model factory: loads saved per-piece weights; logits = bias + sum of weights."""
+def _linear_piece_model(weights, bias: float):
+    """Model factory: logits = bias + sum of per-piece weights over unmasked slots."""
     def make_predict_fn():
         import numpy as np
-        saved = np.load(path)
-        weights, bias = saved["weights"], float(saved["bias"])
+        w = np.asarray(weights, dtype=np.float64)
 
         def predict(ids, mask):
             ids = np.asarray(ids, dtype=np.int64)
             mask = np.asarray(mask, dtype=np.float64)
-            safe = np.clip(ids, 0, len(weights) - 1)
-            z = bias + (weights[safe] * mask).sum(axis=1)
-            return z.reshape(-1, 1)
+            safe = np.clip(ids, 0, len(w) - 1)
+            return (bias + (w[safe] * mask).sum(axis=1)).reshape(-1, 1)
         return predict
     return make_predict_fn
 
 
+def save_piece_model(spark: SparkSession, weights, bias: float, path: str) -> None:
+    """Store a per-piece log-odds model as a one-row Parquet table."""
+    row = [(float(bias), [float(x) for x in weights])]
+    spark.createDataFrame(row, "bias double, weights array<double>").coalesce(1).write.parquet(path)
+
+
+def load_piece_model(spark: SparkSession, path: str):
+    """Factory for ``score_batches`` from a stored per-piece model (a fixed-size row)."""
+    row = spark.read.parquet(path).first()
+    return _linear_piece_model(row["weights"], row["bias"])
+
+
 def score_saved_model(spark: SparkSession, root: str) -> DataFrame:
     """Batch-score every document's word-piece features with a saved model.
 
     The model here is a per-piece log-odds table fit on fold 0's training
-    documents and saved to a file; any model with the same factory interface
-    can be supplied instead.
+    documents and saved as a table; any factory returning a numpy predict
+    function over (ids, mask) batches can be supplied instead.
     """
-    import os
-    import numpy as np
     from foldwise.plans import token_jobs
-    from foldwise.session import local_path, work_dir
-    feats = token_jobs.bert_classifier_features(spark, root).persist()
+    from foldwise.session import work_dir
+    feats = materialize(token_jobs.bert_classifier_features(spark, root))
     vocab_size = int(token_jobs.wordpiece_vocab(spark, root).agg(F.max("token_id")).first()[0]) + 1
     train = feats.filter((F.col("split") == "train") & (F.col("fold") != 0))
     weights, bias = models.piece_log_odds(train, vocab_size)
-    folder = local_path(work_dir(spark, "saved-model"))
-    os.makedirs(folder, exist_ok=False)
-    path = os.path.join(folder, "piece_log_odds.npz")
-    np.savez(path, weights=weights, bias=np.array(bias))
-    scored = models.score_batches(feats, _linear_piece_model(path), batch_size=64)
+    path = work_dir(spark, "saved-model")
+    save_piece_model(spark, weights, bias, path)
+    scored = models.score_batches(feats, load_piece_model(spark, path), batch_size=64)
     z = F.element_at("logits", 1)
     return scored.select("split", "doc_id", "fold", "logits",
                          (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("probability"))
