@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foldwise.operators.corpus import parse_review_path
 from foldwise.sources.tables import RUN_LOG
 
-MAX_DOCS_PER_CORPUS_FILE = 200_000
+MAX_DOCS_PER_CORPUS_FILE = 20_000
 
 
 # ------------------------------------------------------------ raw review folders
