@@ -74,15 +74,22 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(one)
 
 
-def clean_markup(c: Column) -> Column:
-    """The corpus markup rules, HTML decoding, then one space for space runs."""
+def replace_markup(c: Column) -> Column:
+    """The literal corpus markup rules, in order, then spaces around backslashes."""
     for search, repl in MARKUP_REPLACEMENTS:
         c = _replace(c, search, repl)
-    c = _replace(c, "\\", " \\ ")
-    c = html_unescape(c)
+    return _replace(c, "\\", " \\ ")
+
+
+def collapse_spaces(c: Column) -> Column:
     return F.regexp_replace(c, " {2,}", " ")
 
 
+def clean_markup(c: Column) -> Column:
+    """The corpus markup rules, HTML decoding, then one space for space runs."""
+    return collapse_spaces(html_unescape(replace_markup(c)))
+
+
 def standardize(c: Column) -> Column:
     """Fold dashes, pad punctuation runs and normalize white space."""
     c = F.translate(c, "—–―", "---")

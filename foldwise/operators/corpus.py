@@ -94,6 +94,15 @@ def load_documents(files: DataFrame, offset: int = LABEL_ID_OFFSET) -> tuple[Dat
     return kept, bad.unionByName(dup)
 
 
+def document_keys(files: DataFrame, offset: int = LABEL_ID_OFFSET) -> DataFrame:
+    """split, doc_id, label of the documents ``load_documents`` keeps, from paths only."""
+    paths = (files.filter(F.col("text").isNotNull()).select("path").distinct()
+             .withColumns(parse_review_path(F.col("path"), offset)).filter("valid"))
+    n_paths = F.count(F.lit(1)).over(Window.partitionBy("split", "doc_id"))
+    return (paths.withColumn("_n", n_paths).filter(F.col("_n") == 1)
+            .select("split", "doc_id", "label"))
+
+
 def duplicate_doc_ids(files: DataFrame, offset: int = LABEL_ID_OFFSET) -> DataFrame:
     """(split, doc_id) reached by two or more distinct readable, valid paths."""
     parsed = (files.filter(F.col("text").isNotNull())

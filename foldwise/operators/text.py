@@ -9,8 +9,17 @@ from foldwise.functions import text as tx
 
 
 def clean_corpus(docs: DataFrame, col: str = "text", keys=("split", "doc_id")) -> DataFrame:
-    """Undo the corpus markup of every document (see ``text.clean_markup``)."""
-    return docs.select(*keys, tx.clean_markup(F.col(col)).alias("text"))
+    """Undo the corpus markup of every document (see ``text.clean_markup``).
+
+    Only texts that still contain '&' after the literal rules can hold a
+    character reference, so only those rows cross into Python for decoding.
+    """
+    staged = docs.select(*keys, tx.replace_markup(F.col(col)).alias("_pre"))
+    needs = F.coalesce(F.col("_pre").contains("&"), F.lit(False))
+    decoded = staged.filter(needs).select(*keys, tx.html_unescape(F.col("_pre")).alias("_dec"))
+    plain = staged.filter(~needs).select(*keys, F.col("_pre").alias("_dec"))
+    both = decoded.unionByName(plain)
+    return both.select(*keys, tx.collapse_spaces(F.col("_dec")).alias("text"))
 
 
 def standardize_text(docs: DataFrame, col: str = "text", keys=("split", "doc_id")) -> DataFrame:

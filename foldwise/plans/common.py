@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.operators import ordering, scores, text
+from foldwise.operators import corpus, ordering, scores, text
 from foldwise.operators.corpus import load_documents
 from foldwise.sources.tables import read_table
 
@@ -28,9 +28,18 @@ def labelled(spark: SparkSession, root: str) -> DataFrame:
     return documents(spark, root).filter(F.col("split") == "train")
 
 
+def document_keys(spark: SparkSession, root: str) -> DataFrame:
+    """split, doc_id, label of the kept documents, without moving any text.
+
+    Which version of a path wins never changes its keys, so the key set only
+    needs the distinct readable, valid paths and the id-collision rule.
+    """
+    return corpus.document_keys(review_files(spark, root))
+
+
 def folds(spark: SparkSession, root: str) -> DataFrame:
     """doc_id, pos, fold, label for every labelled document."""
-    lab = labelled(spark, root).select("doc_id", "label")
+    lab = document_keys(spark, root).filter(F.col("split") == "train").select("doc_id", "label")
     return ordering.assign_folds(lab).select("doc_id", "pos", "fold", "label")
 
 
@@ -56,12 +65,12 @@ def level_one(spark: SparkSession, root: str) -> DataFrame:
 
 
 def valid_scores(spark: SparkSession, root: str) -> DataFrame:
-    valid, _ = scores.validate_scores(level_one(spark, root), documents(spark, root))
+    valid, _ = scores.validate_scores(level_one(spark, root), document_keys(spark, root))
     return valid
 
 
 def out_of_fold(spark: SparkSession, root: str) -> DataFrame:
-    return scores.out_of_fold(valid_scores(spark, root), documents(spark, root))
+    return scores.out_of_fold(valid_scores(spark, root), document_keys(spark, root))
 
 
 def level_two(spark: SparkSession, root: str) -> DataFrame:
@@ -74,13 +83,13 @@ def test_features(spark: SparkSession, root: str) -> DataFrame:
 
 def labelled_val_scores(spark: SparkSession, root: str) -> DataFrame:
     """Valid validation scores joined to the labels."""
-    lab = labelled(spark, root).select("doc_id", "label")
+    lab = document_keys(spark, root).filter(F.col("split") == "train").select("doc_id", "label")
     return valid_scores(spark, root).filter(F.col("split") == "val").join(lab, "doc_id")
 
 
 def distinct_val_logits(spark: SparkSession, root: str) -> DataFrame:
     """Distinct exported validation rows of labelled documents with finite logits."""
-    lab = labelled(spark, root).select("doc_id", "label")
+    lab = document_keys(spark, root).filter(F.col("split") == "train").select("doc_id", "label")
     rows = level_one(spark, root).dropDuplicates().filter(F.col("split") == "val")
     finite = ~F.exists("logits", lambda x: F.isnan(x))
     return rows.filter(finite).join(lab, "doc_id")

@@ -55,7 +55,7 @@ def embedding_head(spark: SparkSession, root: str) -> DataFrame:
 
 def fold_bigram_lm(spark: SparkSession, root: str) -> DataFrame:
     """Held-out cross-entropy and perplexity of a per-fold add-one bigram model."""
-    return models.fold_bigram_lm(_labelled_tokens(spark, root))
+    return models.fold_bigram_lm(materialize(_labelled_tokens(spark, root)))
 
 
 def _linear_piece_model(weights, bias: float):

@@ -17,7 +17,7 @@ def publish_level_one_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def score_coverage_check(spark: SparkSession, root: str) -> DataFrame:
     """Per scorer and split: expected, delivered, valid, missing, repeated, NaN and unknown rows."""
-    docs = common.documents(spark, root)
+    docs = common.document_keys(spark, root)
     raw = common.level_one(spark, root)
     valid, _ = scores.validate_scores(raw, docs)
     return scores.coverage(raw, valid, docs)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from foldwise.functions import text as tx
 from foldwise.operators import features, text, vocab
 from foldwise.plans import common
+from foldwise.session import materialize
 from foldwise.sources.tables import read_table
 
 SEQ_LEN = 512
@@ -52,9 +53,11 @@ def add_special_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token ids in fold 0's vocabulary; unknown tokens are -1."""
-    voc = build_vocabulary(spark, root).filter(F.col("fold") == 0)
-    docs = common.documents(spark, root).select("split", "doc_id")
-    return vocab.encode_tokens(common.token_table(spark, root), voc, docs, unk_id=-1)
+    toks = materialize(common.token_table(spark, root))
+    lab = toks.filter(F.col("split") == "train").drop("split")
+    voc = vocab.build_vocabulary(lab, common.folds(spark, root), min_count=LM_MIN_COUNT).filter(F.col("fold") == 0)
+    docs = common.document_keys(spark, root).select("split", "doc_id")
+    return vocab.encode_tokens(toks, voc, docs, unk_id=-1)
 
 
 def load_tokenizer_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -127,11 +130,13 @@ def mask_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def ulmfit_lm_blocks(spark: SparkSession, root: str) -> DataFrame:
     """Per fold: token ids in that fold's vocabulary, cut into 70-id blocks with targets."""
-    f = common.folds(spark, root).select("doc_id", F.col("fold").alias("_own"), "pos")
-    toks = labelled_tokens(spark, root).select("doc_id", F.col("pos").alias("tpos"), "token").join(f, "doc_id")
+    folds = materialize(common.folds(spark, root))
+    lab_toks = materialize(labelled_tokens(spark, root))
+    f = folds.select("doc_id", F.col("fold").alias("_own"), "pos")
+    toks = lab_toks.select("doc_id", F.col("pos").alias("tpos"), "token").join(f, "doc_id")
     per_fold = toks.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(4)))).withColumn(
         "part", F.when(F.col("_own") == F.col("fold"), "valid").otherwise("train"))
-    voc = build_vocabulary(spark, root).select("fold", "token", "token_id")
+    voc = vocab.build_vocabulary(lab_toks, folds, min_count=LM_MIN_COUNT).select("fold", "token", "token_id")
     ided = per_fold.join(voc, ["fold", "token"], "left").withColumn(
         "token_id", F.coalesce("token_id", F.lit(-1)).cast("int"))
     stream = ided.select("fold", "part", "doc_id", F.col("pos").alias("dpos"), F.col("tpos").alias("pos"), "token_id")
