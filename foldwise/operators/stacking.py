@@ -202,26 +202,30 @@ def hard_vote_expr(cols=tuple(LEARNERS)) -> Column:
 
 
 def cross_validate(level2: DataFrame, k: int = 5, cols=tuple(MODELS), seed: int = 42):
-    """Fit an ensemble per fold on the other folds; accuracy of each learner on both sides."""
+    """Fit an ensemble per fold on the other folds; accuracy of each learner on both sides.
+
+    Each fold's ensemble classifies the whole level-two table once; rows of
+    that fold are its validation side, the rest its training side.
+    """
     ensembles, parts = {}, []
+    present = sorted(r[0] for r in level2.select("fold").distinct().collect())
     for f in range(k):
-        train = level2.filter(F.col("fold") != f)
-        val = level2.filter(F.col("fold") == f)
-        if train.limit(1).count() == 0 or val.limit(1).count() == 0:
+        if f not in present or len(present) < 2:
             continue
-        ens = StackEnsemble.fit(train, cols, seed)
+        ens = StackEnsemble.fit(level2.filter(F.col("fold") != f), cols, seed)
         ensembles[f] = ens
-        for side, rows in (("train", train), ("val", val)):
-            scored = ens.classify(rows)
-            for learner in LEARNERS + ["vote"]:
-                parts.append(scored.select(
-                    F.lit(f).alias("fold"), F.lit(learner).alias("learner"), F.lit(side).alias("split"),
-                    (F.col(learner) == F.col("label")).cast("double").alias("_ok")))
+        side = F.when(F.col("fold") == f, F.lit("val")).otherwise(F.lit("train"))
+        parts.append(ens.classify(level2).select(F.lit(f).alias("model_fold"), side.alias("split"), "label",
+                                                 *LEARNERS, "vote"))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    report = rows.groupBy("fold", "learner", "split").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("_ok").alias("accuracy"))
+    outcomes = F.array(*[F.struct(F.lit(name).alias("learner"),
+                                  (F.col(name) == F.col("label")).cast("double").alias("ok"))
+                         for name in LEARNERS + ["vote"]])
+    long = rows.select("model_fold", "split", F.explode(outcomes).alias("_o"))
+    report = long.groupBy(F.col("model_fold").alias("fold"), F.col("_o.learner").alias("learner"), "split").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("_o.ok").alias("accuracy"))
     return report, ensembles
 
 
