@@ -9,6 +9,7 @@ fixed-size class statistics reach the driver.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -181,6 +182,34 @@ class StackEnsemble:
         return cls(LogisticStacker.fit(train, cols), ForestStacker.fit(train, cols, seed=seed),
                    GaussianNBStacker.fit(train, cols), KernelSVMStacker.fit(train, cols, seed=seed))
 
+    def save(self, spark, path: str) -> None:
+        """Store the four fitted learners below ``path`` (MLlib models and JSON parameters)."""
+        self.lr.model.save(f"{path}/lr")
+        self.rf.model.save(f"{path}/rf")
+        params = {
+            "cols": list(self.nb.cols),
+            "nb": {"prior": self.nb.prior, "mean": self.nb.mean, "var": self.nb.var},
+            "svm": {"weights": self.svm.weights.tolist(), "offsets": self.svm.offsets.tolist(),
+                    "coef": self.svm.coef.tolist(), "intercept": self.svm.intercept},
+        }
+        spark.createDataFrame([(json.dumps(params),)], "value string").coalesce(1).write.text(f"{path}/params")
+
+    @classmethod
+    def load(cls, spark, path: str) -> "StackEnsemble":
+        from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+        params = json.loads(spark.read.text(f"{path}/params", wholetext=True).first()[0])
+        cols = tuple(params["cols"])
+
+        def by_label(d):
+            return {int(k): v for k, v in d.items()}
+        nb = params["nb"]
+        svm = params["svm"]
+        return cls(LogisticStacker(LogisticRegressionModel.load(f"{path}/lr"), cols),
+                   ForestStacker(RandomForestClassificationModel.load(f"{path}/rf"), cols),
+                   GaussianNBStacker(by_label(nb["prior"]), by_label(nb["mean"]), by_label(nb["var"]), cols),
+                   KernelSVMStacker(np.array(svm["weights"]), np.array(svm["offsets"]),
+                                    np.array(svm["coef"]), float(svm["intercept"]), cols))
+
     def classify(self, df: DataFrame) -> DataFrame:
         """Adds p_lr, p_rf, p_nb, svm_margin and the classes lr, rf, nb, svm, vote."""
         out = self.lr.probability(df)

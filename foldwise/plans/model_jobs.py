@@ -46,7 +46,9 @@ def embedding_head(spark: SparkSession, root: str) -> DataFrame:
     feats = models.with_vector_features(single)
     folds = common.folds(spark, root).select("doc_id", "fold", "label")
     unl_ids = common.documents(spark, root).filter(F.col("split") == "test").select("doc_id")
-    lab = feats.filter(F.col("split") == "train").join(folds, "doc_id")
+    # A vector with a NaN element cannot train the head; it is still scored.
+    finite = ~F.exists("vector", lambda x: F.isnan(x))
+    lab = feats.filter((F.col("split") == "train") & finite).join(folds, "doc_id")
     unl = feats.filter(F.col("split") == "test").join(unl_ids, "doc_id").select("doc_id", "features")
     out, _ = models.cross_fit(lab.select("doc_id", "fold", "label", "features"), unl,
                               models.vector_head_pipeline, "vector_head")

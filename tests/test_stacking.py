@@ -85,3 +85,13 @@ def test_cross_validation_accuracies(spark, sf001):
     overall = [r for r in summary if r["fold"] is None and r["learner"] is None][0]["mean_accuracy"]
     folds = [r["mean_accuracy"] for r in summary if r["fold"] is not None and r["learner"] is None]
     assert abs(overall - sum(folds) / len(folds)) < 1e-12
+
+
+def test_ensemble_save_and_load(spark, tables, scratch):
+    train, test = tables
+    ens = stacking.StackEnsemble.fit(train)
+    ens.save(spark, f"{scratch}/ens")
+    back = stacking.StackEnsemble.load(spark, f"{scratch}/ens")
+    a = {r["doc_id"]: tuple(r[1:]) for r in ens.classify(test).select("doc_id", *stacking.LEARNERS, "vote").collect()}
+    b = {r["doc_id"]: tuple(r[1:]) for r in back.classify(test).select("doc_id", *stacking.LEARNERS, "vote").collect()}
+    assert a == b
