@@ -74,7 +74,10 @@ def load_documents(files: DataFrame, offset: int = LABEL_ID_OFFSET) -> tuple[Dat
     Rejected first: paths that break the layout (``bad_path``) and rows whose
     text could not be read (``unreadable``).  The rest collapse per path to the
     latest version; if two kept paths of one split map to the same doc_id, all
-    of them are rejected as ``duplicate_id``.
+    of them are rejected as ``duplicate_id``.  Colliding ids are found from
+    paths alone, so the texts are shuffled once (by path) and the collision
+    set, normally tiny, is applied by a join that adaptive execution can
+    broadcast after measuring it.
     """
     parsed = files.withColumns(parse_review_path(F.col("path"), offset))
     reason = (F.when(~F.col("valid"), F.lit("bad_path"))
@@ -84,20 +87,29 @@ def load_documents(files: DataFrame, offset: int = LABEL_ID_OFFSET) -> tuple[Dat
     good = early.filter(F.col("reason").isNull()).select(
         "path", "modified", "text", "split", "doc_id", "label", "score")
     latest = latest_per_path(good)
-    n_paths = F.count(F.lit(1)).over(Window.partitionBy("split", "doc_id"))
-    counted = latest.withColumn("_n_paths", n_paths)
-    kept = counted.filter(F.col("_n_paths") == 1).select(*DOCUMENT_COLUMNS)
-    dup = (counted.filter(F.col("_n_paths") > 1)
+    colliding = colliding_ids(files, offset)
+    kept = latest.join(colliding, ["split", "doc_id"], "left_anti").select(*DOCUMENT_COLUMNS)
+    dup = (latest.join(colliding, ["split", "doc_id"], "left_semi")
            .withColumn("url", F.lit(None).cast("string"))
            .withColumn("reason", F.lit("duplicate_id"))
            .select(*files.columns, "reason"))
     return kept, bad.unionByName(dup)
 
 
+def _readable_paths(files: DataFrame, offset: int) -> DataFrame:
+    return (files.filter(F.col("text").isNotNull()).select("path").distinct()
+            .withColumns(parse_review_path(F.col("path"), offset)).filter("valid"))
+
+
+def colliding_ids(files: DataFrame, offset: int = LABEL_ID_OFFSET) -> DataFrame:
+    """(split, doc_id) keys that two or more readable, valid paths map to."""
+    return (_readable_paths(files, offset).groupBy("split", "doc_id")
+            .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("split", "doc_id"))
+
+
 def document_keys(files: DataFrame, offset: int = LABEL_ID_OFFSET) -> DataFrame:
     """split, doc_id, label of the documents ``load_documents`` keeps, from paths only."""
-    paths = (files.filter(F.col("text").isNotNull()).select("path").distinct()
-             .withColumns(parse_review_path(F.col("path"), offset)).filter("valid"))
+    paths = _readable_paths(files, offset)
     n_paths = F.count(F.lit(1)).over(Window.partitionBy("split", "doc_id"))
     return (paths.withColumn("_n", n_paths).filter(F.col("_n") == 1)
             .select("split", "doc_id", "label"))
@@ -105,10 +117,7 @@ def document_keys(files: DataFrame, offset: int = LABEL_ID_OFFSET) -> DataFrame:
 
 def duplicate_doc_ids(files: DataFrame, offset: int = LABEL_ID_OFFSET) -> DataFrame:
     """(split, doc_id) reached by two or more distinct readable, valid paths."""
-    parsed = (files.filter(F.col("text").isNotNull())
-              .select("path").distinct()
-              .withColumns(parse_review_path(F.col("path"), offset))
-              .filter("valid"))
+    parsed = _readable_paths(files, offset)
     return (parsed.groupBy("split", "doc_id")
             .agg(F.count(F.lit(1)).alias("n_paths"),
                  F.array_sort(F.collect_list("path")).alias("paths"))

@@ -87,9 +87,12 @@ def _other_fold_matches(docs: DataFrame, key: str, kind: str) -> DataFrame:
 def fold_overlap_check(spark: SparkSession, root: str) -> DataFrame:
     """Validation documents whose id or exact text also occurs in the fold's training set."""
     f = common.folds(spark, root).select("doc_id", "fold")
-    docs = common.labelled(spark, root).select("doc_id", "text").join(f, "doc_id")
+    # Texts are compared through their SHA-256, so only 64 characters per
+    # document travel through the shuffles.
+    docs = (common.labelled(spark, root).select("doc_id", F.sha2("text", 256).alias("_text_key"))
+            .join(f, "doc_id"))
     by_id = _other_fold_matches(f.withColumn("_id", F.col("doc_id")), "_id", "id")
-    by_text = _other_fold_matches(docs, "text", "text")
+    by_text = _other_fold_matches(docs, "_text_key", "text")
     return by_id.unionByName(by_text)
 
 

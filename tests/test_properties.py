@@ -100,3 +100,15 @@ def test_nb_report_accuracy(spark, sf001, job):
     overall = {r["scorer"]: r for r in rep.filter(F.col("fold").isNull()).collect()}
     assert set(overall) == {"words", "pairs", "prefixes", "blend"}
     assert overall["words"]["accuracy"] > 0.855
+
+
+def test_fold_overlap_matches_brute_force(spark, sf001):
+    got = sorted(tuple(r) for r in corpus_jobs.fold_overlap_check(spark, sf001).collect())
+    fold = {r["doc_id"]: r["fold"] for r in common.folds(spark, sf001).collect()}
+    text = {r["doc_id"]: r["text"] for r in common.labelled(spark, sf001).select("doc_id", "text").collect()}
+    brute = []
+    for d, fd in fold.items():
+        n = sum(1 for e, fe in fold.items() if fe != fd and text[e] == text[d])
+        if n:
+            brute.append((fd, d, "text", n))
+    assert got == sorted(brute)
