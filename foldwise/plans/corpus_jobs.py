@@ -201,3 +201,22 @@ SELECT doc_id, score, CAST(y AS DOUBLE) AS y,
        [greatest(0.0, 1.0 - abs(y - i)) FOR i IN range(6)]::DOUBLE[] AS weights
 FROM ys
 """
+
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected file rows of a corpus load, counted by reason and by the folder they came from."""
+    _, rejected = corpus.load_documents(common.review_files(spark, root))
+    folder = F.regexp_extract("path", r"^([^/]*(?:/(?:pos|neg|unsup))?)/", 1)
+    return (rejected.groupBy("reason", folder.alias("folder"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("path").alias("n_paths")))
+
+QUARANTINE_REPORT_SQL = common.DOCUMENTS_SQL_CTE + r"""
+, rejected AS (
+  SELECT path, 'bad_path' AS reason FROM checked WHERE NOT valid
+  UNION ALL SELECT path, 'unreadable' FROM checked WHERE valid AND text IS NULL
+  UNION ALL SELECT path, 'duplicate_id' FROM latest QUALIFY count(*) OVER (PARTITION BY split, doc_id) > 1
+)
+SELECT reason, regexp_extract(path, '^([^/]*(?:/(?:pos|neg|unsup))?)/', 1) AS folder,
+       count(*) AS n_rows, count(DISTINCT path) AS n_paths
+FROM rejected GROUP BY ALL
+"""

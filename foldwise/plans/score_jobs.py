@@ -255,3 +255,41 @@ SELECT CAST(fold AS INTEGER) AS fold, count(*) AS n, avg(f) AS fbeta FROM fb GRO
 UNION ALL
 SELECT CAST(NULL AS INTEGER) AS fold, count(*) AS n, avg(f) AS fbeta FROM fb
 """
+
+
+def blend_weight_search(spark: SparkSession, root: str, grid=(1, 2, 3)) -> DataFrame:
+    """Out-of-fold accuracy and log loss of every weighted blend on a small weight grid.
+
+    Each level-two row is expanded once per weight triple (a fixed grid), so
+    all candidates are scored in one aggregation; the mean and the fixed
+    submission weights are points of the grid.
+    """
+    l2 = common.level_two(spark, root)
+    triples = [(u, g, b) for u in grid for g in grid for b in grid]
+    combos = F.array(*[F.struct(F.lit(u).alias("w_ulmfit"), F.lit(g).alias("w_gpt"), F.lit(b).alias("w_bert"))
+                       for u, g, b in triples])
+    rows = l2.select("fold", "label", "ulmfit", "gpt", "bert", F.explode(combos).alias("w")).select(
+        "fold", "label", "w.*", ((F.col("ulmfit") * F.col("w_ulmfit") + F.col("gpt") * F.col("w_gpt")
+                                  + F.col("bert") * F.col("w_bert"))
+                                 / (F.col("w_ulmfit") + F.col("w_gpt") + F.col("w_bert"))).alias("probability"))
+    correct = ((F.col("probability") > 0.5).cast("int") == F.col("label")).cast("double")
+    return (rows.withColumns({"_ok": correct, "_loss": scores.row_log_loss()})
+            .groupBy("w_ulmfit", "w_gpt", "w_bert")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("_ok").alias("accuracy"), F.avg("_loss").alias("log_loss")))
+
+BLEND_WEIGHT_SEARCH_SQL = common.VALID_SCORES_SQL_CTE + f"""
+, grid AS (
+  SELECT u.w AS w_ulmfit, g.w AS w_gpt, b.w AS w_bert
+  FROM (VALUES (1), (2), (3)) u(w), (VALUES (1), (2), (3)) g(w), (VALUES (1), (2), (3)) b(w)
+), rows AS (
+  SELECT label, w_ulmfit, w_gpt, w_bert,
+         (ulmfit * w_ulmfit + gpt * w_gpt + bert * w_bert) / (w_ulmfit + w_gpt + w_bert) AS probability
+  FROM level2 CROSS JOIN grid
+)
+SELECT w_ulmfit, w_gpt, w_bert, count(*) AS n,
+       avg(CASE WHEN (CASE WHEN probability > 0.5 THEN 1 ELSE 0 END) = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+       avg(CASE WHEN probability = 0 OR probability = 1 THEN
+             CASE WHEN probability = label THEN 0.0 ELSE 100.0 END
+           ELSE {_LOG_LOSS_SQL} END) AS log_loss
+FROM rows GROUP BY w_ulmfit, w_gpt, w_bert
+"""
