@@ -293,3 +293,21 @@ SELECT w_ulmfit, w_gpt, w_bert, count(*) AS n,
            ELSE {_LOG_LOSS_SQL} END) AS log_loss
 FROM rows GROUP BY w_ulmfit, w_gpt, w_bert
 """
+
+
+def fold_model_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per scorer and test document: how many fold models vote positive, and the share
+    that agrees with the majority, to flag unstable predictions before submission."""
+    test = common.valid_scores(spark, root).filter(F.col("split") == "test")
+    agg = test.groupBy("model", "doc_id").agg(F.count(F.lit(1)).alias("n_folds"),
+                                             F.sum("category").cast("long").alias("n_positive"))
+    majority = F.greatest(F.col("n_positive"), F.col("n_folds") - F.col("n_positive"))
+    return agg.select("model", "doc_id", "n_folds", "n_positive",
+                      (majority.cast("double") / F.col("n_folds")).alias("agreement"))
+
+
+FOLD_MODEL_AGREEMENT_SQL = common.VALID_SCORES_SQL_CTE + """
+SELECT model, doc_id, count(*) AS n_folds, CAST(sum(category) AS BIGINT) AS n_positive,
+       CAST(greatest(sum(category), count(*) - sum(category)) AS DOUBLE) / count(*) AS agreement
+FROM valid WHERE split = 'test' GROUP BY model, doc_id
+"""
