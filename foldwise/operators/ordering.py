@@ -73,16 +73,24 @@ def seeded_shuffle(df: DataFrame, key: str = "doc_id", seed: int = SHUFFLE_SEED,
 
 
 def assign_folds(labelled: DataFrame, k: int = 5, seed: int = SHUFFLE_SEED,
-                 key: str = "doc_id") -> DataFrame:
-    """Shuffle by a keyed hash and cut positions into ``k`` near-equal folds."""
+                 key: str = "doc_id", fold_size: int | None = None) -> DataFrame:
+    """Shuffle by a keyed hash and cut positions into ``k`` near-equal folds.
+
+    With ``fold_size``, fold f is positions [f*size, (f+1)*size) and rows past
+    ``k * fold_size`` get a null fold: they are never validated, always trained on.
+    """
     shuffled = seeded_shuffle(labelled, key=key, seed=seed, total="_n")
-    fold = F.expr(f"CAST((pos * {k}) DIV _n AS INT)")
+    if fold_size is None:
+        fold = F.expr(f"CAST((pos * {k}) DIV _n AS INT)")
+    else:
+        fold = F.when(F.col("pos") < k * fold_size, F.floor(F.col("pos") / F.lit(fold_size))).cast("int")
     return shuffled.withColumn("fold", fold).drop("_n")
 
 
 def kfold_split(folds: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
-    """Training and validation rows of one fold."""
-    return folds.filter(F.col("fold") != fold), folds.filter(F.col("fold") == fold)
+    """Training and validation rows of one fold; rows without a fold always train."""
+    train = folds.filter(F.col("fold").isNull() | (F.col("fold") != fold))
+    return train, folds.filter(F.col("fold") == fold)
 
 
 def kfold_membership(folds: DataFrame, k: int = 5) -> DataFrame:

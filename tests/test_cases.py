@@ -213,3 +213,42 @@ def test_gaussian_nb_matches_closed_form(spark):
         return s
     expect = 1 / (1 + math.exp(joint(0) - joint(1)))
     assert abs(p - expect) < 1e-9
+
+
+def test_fixed_fold_size(spark):
+    df = spark.createDataFrame([(i,) for i in range(10)], "doc_id long")
+    out = ordering.assign_folds(df, k=2, fold_size=3).collect()
+    by_pos = {r["pos"]: r["fold"] for r in out}
+    assert [by_pos[p] for p in range(10)] == [0, 0, 0, 1, 1, 1, None, None, None, None]
+    train, val = ordering.kfold_split(ordering.assign_folds(df, k=5, fold_size=2), 1)
+    assert sorted(r["pos"] for r in val.collect()) == [2, 3]
+    assert train.count() + val.count() == 10
+
+
+def test_small_checks(spark):
+    from pyspark.sql import types as T
+    df = spark.createDataFrame([(1, " \t "), (2, "ok"), (3, " ")], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus.drop_blank_text(df, "text").collect()] == [2]
+    schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("score", T.DoubleType())])
+    conformed = corpus.conform_columns(df, schema)
+    assert conformed.columns == ["doc_id", "score"] and conformed.filter("score IS NULL").count() == 3
+    train = spark.createDataFrame([(1,), (2,)], "doc_id long")
+    val = spark.createDataFrame([(2,), (3,)], "doc_id long")
+    assert [r[0] for r in corpus.split_overlap(train, val, "doc_id").collect()] == [2]
+    assert corpus.duplicate_keys(spark.createDataFrame([(1,), (1,), (2,)], "k int"), "k").collect()[0]["k"] == 1
+
+
+def test_tokenizer_files(spark, scratch):
+    import json
+    import os
+    os.makedirs(scratch, exist_ok=True)
+    with open(f"{scratch}/vocab.json", "w") as f:
+        json.dump({"a": 0, "b</w>": 1}, f)
+    with open(f"{scratch}/merges.txt", "w") as f:
+        f.write("#version: 0.2\nl o\nlo w</w>\n")
+    from foldwise.sources import files
+    voc = {r["token"]: r["token_id"] for r in files.read_vocabulary(spark, f"{scratch}/vocab.json").collect()}
+    assert voc == {"a": 0, "b</w>": 1}
+    ranked, bad = vocab.ranked_merges(files.read_merges(spark, f"{scratch}/merges.txt"))
+    assert [tuple(r) for r in ranked.orderBy("rank").collect()] == [(0, "l", "o"), (1, "lo", "w</w>")]
+    assert bad.count() == 0
