@@ -14,9 +14,9 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from foldwise.functions.mathfn import clipped_log_loss
+from foldwise.session import materialize
 
 NB_SCORERS = ["words", "pairs", "prefixes"]
 PREFIX_CHARS = 4
@@ -147,8 +147,10 @@ def cross_fit(labelled: DataFrame, unlabelled: DataFrame, make_pipeline, model_n
     probability table (model, fold, split, doc_id, probability) and the
     fitted models by fold.
     """
-    labelled = labelled.withColumn("label", F.col("label").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
-    unlabelled = unlabelled.persist(StorageLevel.MEMORY_AND_DISK)
+    # Every fold reads both tables several times (vocabulary, fit, scoring):
+    # write them once and continue from the reliable copies.
+    labelled = materialize(labelled.withColumn("label", F.col("label").cast("double")))
+    unlabelled = materialize(unlabelled)
     outs, fitted = [], {}
     for f in range(k):
         train = labelled.filter(F.col("fold") != f)
