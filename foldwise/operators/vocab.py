@@ -10,8 +10,11 @@ documents never shuffle.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
+import regex
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,8 +171,36 @@ def _is_punct(ch: str) -> bool:
     return unicodedata.category(ch).startswith("P")
 
 
+# ASCII fast path: control characters other than tab, newline and carriage
+# return are dropped; every printable non-alphanumeric character is punctuation.
+_ASCII_CONTROLS = {c: None for c in list(range(0, 9)) + [11, 12] + list(range(14, 32)) + [127]}
+_ASCII_WORD = re.compile(r"[a-z0-9]+|[^\sa-z0-9]")
+
+
+# General path: combining marks, the null and replacement characters and
+# control or format characters (Unicode category C, except tab, newline and
+# carriage return) are dropped; Zs separators are spaces; each punctuation
+# character (category P, or an ASCII symbol) is a word of its own.
+_DROP = regex.compile(r"[\p{Mn}\x00\ufffd]|[^\P{C}\t\n\r]")
+_SPACE = regex.compile(r"\p{Zs}")
+_PUNCT = r"\p{P}!-/:-@\[-`{-~"
+_WORD = regex.compile(r"[^\s" + _PUNCT + r"]+|[" + _PUNCT + r"]")
+
+
 def basic_words(text: str) -> list[str]:
     """Uncased basic tokenization: lower, strip accents, drop controls, split."""
+    if text.isascii():
+        return _ASCII_WORD.findall(text.lower().translate(_ASCII_CONTROLS))
+    text = _SPACE.sub(" ", _DROP.sub("", unicodedata.normalize("NFD", text.lower())))
+    return _WORD.findall(text)
+
+
+def basic_words_by_char(text: str) -> list[str]:
+    """Character-by-character statement of ``basic_words`` (the specification).
+
+    The two agree on every character assigned in Python's Unicode database;
+    code points assigned only in a newer database may be kept by the fast path.
+    """
     text = unicodedata.normalize("NFD", text.lower())
     out = []
     for ch in text:

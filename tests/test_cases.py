@@ -252,3 +252,18 @@ def test_tokenizer_files(spark, scratch):
     ranked, bad = vocab.ranked_merges(files.read_merges(spark, f"{scratch}/merges.txt"))
     assert [tuple(r) for r in ranked.orderBy("rank").collect()] == [(0, "l", "o"), (1, "lo", "w</w>")]
     assert bad.count() == 0
+
+
+def test_basic_words_fast_paths_match_specification():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Unassigned code points are left out: the two Unicode databases differ in age.
+    @settings(max_examples=300, deadline=None)
+    @given(st.text(st.characters(blacklist_categories=("Cn",)), max_size=80))
+    def check(t):
+        assert vocab.basic_words(t) == vocab.basic_words_by_char(t)
+    check()
+    # Made-up odd text for the test: separators, zero-width and replacement characters.
+    for t in ["Café naïve x​y—z�!", "a\x0bb\x0cc\x1fd\x7fe", "It's 10/10!!"]:
+        assert vocab.basic_words(t) == vocab.basic_words_by_char(t)
