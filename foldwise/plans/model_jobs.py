@@ -140,3 +140,23 @@ def masked_sequence_loss(spark: SparkSession, root: str, lm_coef: float = 0.5) -
     out = lm.join(clf, "doc_id")
     return out.select(F.col("fold").cast("int"), "doc_id", "n_targets", "lm_loss", "clf_loss",
                       (F.col("clf_loss") + F.lit(lm_coef) * F.col("lm_loss")).alias("loss"))
+
+
+def fold_token_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per fold: validation tokens and token types never seen in the fold's training text.
+
+    One aggregation per (token, fold of the document); a token is unseen in
+    fold f's training text exactly when all its occurrences are in fold f.
+    """
+    from pyspark.sql import Window
+    toks = _labelled_tokens(spark, root).select("fold", F.explode("tokens").alias("token"))
+    per = toks.groupBy("token", "fold").agg(F.count(F.lit(1)).alias("c"))
+    total = F.sum("c").over(Window.partitionBy("token"))
+    unseen = per.withColumn("_unseen", total == F.col("c"))
+    out = unseen.groupBy("fold").agg(
+        F.sum("c").alias("n_tokens"),
+        F.sum(F.when(F.col("_unseen"), F.col("c")).otherwise(F.lit(0))).alias("n_unseen"),
+        F.count(F.lit(1)).alias("n_types"),
+        F.sum(F.col("_unseen").cast("long")).alias("n_unseen_types"))
+    return out.select(F.col("fold").cast("int"), "n_tokens", "n_unseen", "n_types", "n_unseen_types",
+                      (F.col("n_unseen") / F.col("n_tokens")).alias("unseen_share"))

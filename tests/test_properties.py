@@ -112,3 +112,21 @@ def test_fold_overlap_matches_brute_force(spark, sf001):
         if n:
             brute.append((fd, d, "text", n))
     assert got == sorted(brute)
+
+
+def test_fold_token_drift_matches_brute_force(spark, sf001):
+    from collections import Counter
+    got = {r["fold"]: (r["n_tokens"], r["n_unseen"], r["n_types"], r["n_unseen_types"])
+           for r in model_jobs.fold_token_drift(spark, sf001).collect()}
+    docs = model_jobs._labelled_tokens(spark, sf001).select("fold", "tokens").collect()
+    per_fold = {f: Counter() for f in range(5)}
+    for r in docs:
+        per_fold[r["fold"]].update(r["tokens"])
+    for f in range(5):
+        train = Counter()
+        for g in range(5):
+            if g != f:
+                train.update(per_fold[g])
+        val = per_fold[f]
+        unseen = {t: c for t, c in val.items() if t not in train}
+        assert got[f] == (sum(val.values()), sum(unseen.values()), len(val), len(unseen))
