@@ -220,3 +220,24 @@ SELECT reason, regexp_extract(path, '^([^/]*(?:/(?:pos|neg|unsup))?)/', 1) AS fo
        count(*) AS n_rows, count(DISTINCT path) AS n_paths
 FROM rejected GROUP BY ALL
 """
+
+
+def fold_label_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per fold: documents, positives, the positive rate and its gap to the corpus rate."""
+    from pyspark.sql import Window
+    folds = common.folds(spark, root)
+    per = folds.groupBy("fold").agg(F.count(F.lit(1)).alias("n_docs"),
+                                    F.sum(F.col("label").cast("long")).alias("n_positive"))
+    everything = Window.partitionBy()
+    corpus_rate = F.sum("n_positive").over(everything) / F.sum("n_docs").over(everything)
+    rate = F.col("n_positive") / F.col("n_docs")
+    return per.select(F.col("fold").cast("int"), "n_docs", "n_positive", rate.alias("positive_rate"),
+                      (rate - corpus_rate).alias("rate_gap"))
+
+
+FOLD_LABEL_BALANCE_SQL = common.FOLDS_SQL_CTE + """
+, per AS (SELECT fold, count(*) AS n_docs, CAST(sum(label) AS BIGINT) AS n_positive FROM folds GROUP BY fold)
+SELECT fold, n_docs, n_positive, n_positive / n_docs AS positive_rate,
+       n_positive / n_docs - (sum(n_positive) OVER () / sum(n_docs) OVER ()) AS rate_gap
+FROM per
+"""
