@@ -45,6 +45,8 @@ MOJIBAKE_REPLACEMENTS = [
 # Characters whose runs the causal-transformer tokenizer pads with spaces.
 PAD_RUN_CHARS = "-~!\";?+,)(\\/*[]}{|_"
 
+PAD_RUN_PATTERN = "((" + "[" + "".join("\\" + ch if ch in "\\[]^-" else ch for ch in PAD_RUN_CHARS) + "]" + r")\2*)"
+
 # A token: a run of letters, marks and numbers, or one other non-space char.
 TOKEN_PATTERN = r"(?U)[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]"
 
@@ -96,7 +98,7 @@ def standardize(c: Column) -> Column:
     c = _replace(c, "…", "...")
     c = _replace(c, "´", "'")
     c = _replace(c, "<br /><br />", "")
-    c = F.regexp_replace(c, r"(([-~!\";?+,)(\\/*\[\]}{|_])\2*)", " $1 ")
+    c = F.regexp_replace(c, PAD_RUN_PATTERN, " $1 ")
     c = F.regexp_replace(c, r"(?U)\s*\n\s*", "\n")
     c = F.regexp_replace(c, r"(?U)[^\S\n]+", " ")
     c = _replace(c, "\n", " \n ")

@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from foldwise.sources import files
 from foldwise.sources.tables import RUN_LOG
