@@ -130,3 +130,25 @@ def test_fold_token_drift_matches_brute_force(spark, sf001):
         val = per_fold[f]
         unseen = {t: c for t, c in val.items() if t not in train}
         assert got[f] == (sum(val.values()), sum(unseen.values()), len(val), len(unseen))
+
+
+def test_lm_blocks_match_brute_force(spark, sf001):
+    blocks = {(r["fold"], r["part"], r["block_no"]): (r["input_ids"], r["target_ids"])
+              for r in token_jobs.ulmfit_lm_blocks(spark, sf001).filter("fold = 2").collect()}
+    vocab = {r["token"]: r["token_id"] for r in token_jobs.build_vocabulary(spark, sf001)
+             .filter("fold = 2").collect()}
+    folds = {r["doc_id"]: (r["pos"], r["fold"]) for r in common.folds(spark, sf001).collect()}
+    toks = token_jobs.labelled_tokens(spark, sf001).collect()
+    per_doc = {}
+    for r in toks:
+        per_doc.setdefault(r["doc_id"], []).append((r["pos"], r["token"]))
+    for part, keep in (("train", lambda f: f != 2), ("valid", lambda f: f == 2)):
+        stream = []
+        for d in sorted((d for d in per_doc if keep(folds[d][1])), key=lambda d: folds[d][0]):
+            stream += [vocab.get(t, -1) for _, t in sorted(per_doc[d])]
+        n_blocks = (len(stream) + 69) // 70
+        assert len([k for k in blocks if k[1] == part]) == n_blocks
+        for b in range(n_blocks):
+            inp, tgt = blocks[(2, part, b)]
+            assert inp == stream[70 * b: 70 * b + 70]
+            assert tgt == stream[70 * b + 1: 70 * b + 71]
