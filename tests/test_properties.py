@@ -152,3 +152,44 @@ def test_lm_blocks_match_brute_force(spark, sf001):
             inp, tgt = blocks[(2, part, b)]
             assert inp == stream[70 * b: 70 * b + 70]
             assert tgt == stream[70 * b + 1: 70 * b + 71]
+
+
+def _h(text):
+    import hashlib
+    return int(hashlib.md5(text.encode("utf-8")).hexdigest()[:8], 16) / 2 ** 32
+
+
+def test_next_sentence_draws_match_brute_force(spark, sf001):
+    sents = pretraining_jobs.bert_sentence_corpus(spark, sf001).filter("fold = 0").collect()
+    by_doc = {}
+    for r in sents:
+        by_doc.setdefault(r["doc_id"], {})[r["sent_idx"]] = r["sentence"]
+    docs = sorted(by_doc)
+    d_total = len(docs)
+    expect = {}
+    for o, d in enumerate(docs):
+        lines = by_doc[d]
+        for i in range(len(lines) - 1):
+            k = f"{d}:{i}"
+            if _h("42:nsp:" + k) < 0.5:
+                expect[(d, i)] = (lines[i], lines[i + 1], 0)
+            else:
+                other = docs[(o + 1 + int(_h("42:nsp_doc:" + k) * (d_total - 1))) % d_total]
+                line = int(_h("42:nsp_line:" + k) * len(by_doc[other]))
+                expect[(d, i)] = (lines[i], by_doc[other][line], 1)
+    got = {(r["doc_id"], r["sent_idx"]): (r["text_a"], r["text_b"], r["is_random_next"])
+           for r in pretraining_jobs.sample_next_sentence(spark, sf001).collect()}
+    assert got == expect
+
+
+def test_encode_tokens_match_brute_force(spark, sf001):
+    vocab = {r["token"]: r["token_id"] for r in token_jobs.build_vocabulary(spark, sf001)
+             .filter("fold = 0").collect()}
+    toks = {}
+    for r in common.token_table(spark, sf001).collect():
+        toks.setdefault((r["split"], r["doc_id"]), []).append((r["pos"], r["token"]))
+    got = {(r["split"], r["doc_id"]): (r["ids"], r["n_unknown"]) for r in token_jobs.encode_tokens(spark, sf001).collect()}
+    for key, (ids, n_unknown) in got.items():
+        want = [vocab.get(t, -1) for _, t in sorted(toks.get(key, []))]
+        assert ids == want and n_unknown == want.count(-1)
+    assert len(got) == common.document_keys(spark, sf001).count()
