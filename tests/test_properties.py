@@ -193,3 +193,34 @@ def test_encode_tokens_match_brute_force(spark, sf001):
         want = [vocab.get(t, -1) for _, t in sorted(toks.get(key, []))]
         assert ids == want and n_unknown == want.count(-1)
     assert len(got) == common.document_keys(spark, sf001).count()
+
+
+def test_mask_draws_match_brute_force(spark, sf001):
+    n_vocab = token_jobs.wordpiece_vocab(spark, sf001).count()
+    pieces = {(r["split"], r["doc_id"]): r["piece_ids"] for r in token_jobs.wordpiece_encode(spark, sf001).collect()}
+    got = token_jobs.mask_tokens(spark, sf001).collect()
+    for r in got[:200]:
+        ids = pieces[(r["split"], r["doc_id"])]
+        want_in, want_tg = [], []
+        for i, x in enumerate(ids):
+            u = _h(f"42:mask:{r['doc_id']}:{i}")
+            rnd = int(_h(f"42:rand:{r['doc_id']}:{i}") * n_vocab)
+            want_in.append(103 if u < 0.12 else rnd if u < 0.135 else x)
+            want_tg.append(x if u < 0.15 else -1)
+        assert r["input_ids"] == want_in and r["target_ids"] == want_tg
+
+
+def test_vocabulary_matches_brute_force(spark, sf001):
+    from collections import Counter
+    folds = {r["doc_id"]: r["fold"] for r in common.folds(spark, sf001).collect()}
+    counts = {f: Counter() for f in range(5)}
+    for r in token_jobs.labelled_tokens(spark, sf001).collect():
+        for f in range(5):
+            if folds[r["doc_id"]] != f:
+                counts[f][r["token"]] += 1
+    got = {}
+    for r in token_jobs.build_vocabulary(spark, sf001).collect():
+        got.setdefault(r["fold"], []).append((r["token_id"], r["token"], r["count"]))
+    for f in range(5):
+        kept = sorted(((c, t) for t, c in counts[f].items() if c >= 10), key=lambda x: (-x[0], x[1]))
+        assert sorted(got[f]) == [(i, t, c) for i, (c, t) in enumerate(kept)]
