@@ -224,3 +224,51 @@ def test_vocabulary_matches_brute_force(spark, sf001):
     for f in range(5):
         kept = sorted(((c, t) for t, c in counts[f].items() if c >= 10), key=lambda x: (-x[0], x[1]))
         assert sorted(got[f]) == [(i, t, c) for i, (c, t) in enumerate(kept)]
+
+
+def test_nb_report_matches_brute_force(spark, sf001):
+    import math
+    from collections import Counter
+    docs = [(r["doc_id"], r["fold"], r["label"], r["tokens"])
+            for r in model_jobs._labelled_tokens(spark, sf001).collect()]
+
+    def feats(tokens, scorer):
+        if scorer == "words":
+            return tokens
+        if scorer == "pairs":
+            return [a + " " + b for a, b in zip(tokens, tokens[1:])]
+        return [t[:4] for t in tokens]
+
+    probs = {}
+    for scorer in ("words", "pairs", "prefixes"):
+        for f in range(5):
+            train = [d for d in docs if d[1] != f]
+            n_c = Counter(d[2] for d in train)
+            cnt = {0: Counter(), 1: Counter()}
+            for d in train:
+                cnt[d[2]].update(feats(d[3], scorer))
+            vocab = set(cnt[0]) | set(cnt[1])
+            tot = {c: sum(cnt[c].values()) for c in (0, 1)}
+            for d in (d for d in docs if d[1] == f):
+                s = {c: math.log(n_c[c] / len(train)) for c in (0, 1)}
+                for x, k in Counter(feats(d[3], scorer)).items():
+                    if x in vocab:
+                        for c in (0, 1):
+                            s[c] += k * math.log((cnt[c][x] + 1) / (tot[c] + len(vocab)))
+                probs[(scorer, d[0])] = 1 / (1 + math.exp(s[0] - s[1]))
+    for d in docs:
+        probs[("blend", d[0])] = sum(probs[(s, d[0])] for s in ("words", "pairs", "prefixes")) / 3
+
+    def loss(y, p):
+        lp = max(math.log(p), -100) if p > 0 else -100
+        lq = max(math.log(1 - p), -100) if p < 1 else -100
+        return -(y * lp + (1 - y) * lq)
+
+    got = {(r["scorer"], r["fold"]): r for r in model_jobs.nb_cross_fit_report(spark, sf001).collect()}
+    for scorer in ("words", "pairs", "prefixes", "blend"):
+        for f in list(range(5)) + [None]:
+            rows = [d for d in docs if f is None or d[1] == f]
+            acc = sum((probs[(scorer, d[0])] > 0.5) == (d[2] == 1) for d in rows) / len(rows)
+            ll = sum(loss(d[2], probs[(scorer, d[0])]) for d in rows) / len(rows)
+            r = got[(scorer, f)]
+            assert r["n"] == len(rows) and abs(r["accuracy"] - acc) < 1e-12 and abs(r["log_loss"] - ll) < 1e-6
