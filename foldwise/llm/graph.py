@@ -1,0 +1,32 @@
+"""Connected components of a graph that is given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foldwise.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node in ``links`` (a, b).
+
+    Alternates two steps until nothing changes: every node passes its smallest neighbour to its
+    larger neighbours, then to its smaller ones and itself. Only minima are gathered for a node,
+    so it may have any number of links.
+    """
+    both = lambda df: df.select("a", "b").unionByName(df.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    state, before = materialize(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()), None
+    while True:
+        around = both(state)
+        least = around.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+        state = around.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = state.groupBy("a").agg(F.min("b").alias("least"))
+        lower = state.join(least, "a").filter("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        state = materialize(lower.unionByName(least.select("a", F.col("least").alias("b"))).distinct())
+        now = state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return state.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        state.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()

@@ -9,7 +9,7 @@ words form the intervals that reveal repeated runs; the earliest copy of a run s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.session import materialize
@@ -76,8 +76,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_i
     A run has ``min_words`` words or more and stands earlier too: in a document with a smaller
     key, or higher up in the same one. So every listed line stays in one earlier place at least.
     Runs may overlap. Blank lines neither make nor break a run. Null and empty texts and rows
-    without a key have none; rows with the same key are read as one document's versions, and
-    only runs that other keys or places have before them are listed.
+    without a key have none. Keys are expected to be distinct; rows that share one get the same runs.
     """
     suffixes = _ranked(_lines(docs, key, text))
     passages = materialize(_passages(suffixes, min_words))

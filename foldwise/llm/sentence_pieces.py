@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +102,7 @@ def encode_texts(docs: DataFrame, model_file: str, key: str = "doc_id", text: st
             for start in range(0, len(texts), SLICE_ROWS):
                 for ids, decoded in table.encode(texts[start:start + SLICE_ROWS]):
                     rows.append((ids.count(" ") + 1, sha(ids), sha(decoded)) if digests else
-                                (ids.count(" ") + 1, [int(i) for i in ids.split(" ")], decoded))
+                                (ids.count(" ") + 1, np.fromstring(ids, np.int32, sep=" "), decoded))
             out = pd.DataFrame(rows, columns=["n_tokens", *[c.split()[0] for c in columns.split(", ")]])
             out.insert(0, key, batch["_key"].array)
             yield out
