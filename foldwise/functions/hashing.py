@@ -29,8 +29,3 @@ def unit_hash(*parts) -> Column:
     text = F.concat(*[_as_col(p) for p in parts])
     head = F.substring(F.md5(text), 1, 8)
     return F.conv(head, 16, 10).cast("double") / F.lit(TWO_POW_32)
-
-
-def unit_hash_sql(text_sql: str) -> str:
-    """The same draw as a Spark SQL expression over a string expression."""
-    return f"CAST(conv(substring(md5({text_sql}), 1, 8), 16, 10) AS DOUBLE) / 4294967296.0"

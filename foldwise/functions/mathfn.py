@@ -48,13 +48,3 @@ def clipped_log_loss(y: Column, p: Column) -> Column:
 def bce_with_logit(z: Column, y: Column) -> Column:
     """Numerically stable binary cross-entropy on one logit."""
     return F.greatest(z, F.lit(0.0)) - z * y + F.log1p(F.exp(-F.abs(z)))
-
-
-def logsumexp(logits: Column) -> Column:
-    m = F.array_max(logits)
-    return m + F.ln(F.aggregate(logits, F.lit(0.0), lambda acc, x: acc + F.exp(x - m)))
-
-
-def round6(c: Column) -> Column:
-    """Round half up at 6 decimals the same way in Spark and DuckDB."""
-    return F.floor(c * F.lit(1e6) + F.lit(0.5)) / F.lit(1e6)

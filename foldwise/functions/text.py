@@ -42,10 +42,8 @@ MOJIBAKE_REPLACEMENTS = [
     ("Ã©", "é"),
 ]
 
-# Characters whose runs the causal-transformer tokenizer pads with spaces.
-PAD_RUN_CHARS = "-~!\";?+,)(\\/*[]}{|_"
-
-PAD_RUN_PATTERN = "((" + "[" + "".join("\\" + ch if ch in "\\[]^-" else ch for ch in PAD_RUN_CHARS) + "]" + r")\2*)"
+# Runs of one character that the causal transformer's tokenizer pads with spaces.
+PAD_RUN_PATTERN = r"""(([\-~!";?+,)(\\/*\[\]}{|_])\2*)"""
 
 # A token: a run of letters, marks and numbers, or one other non-space char.
 TOKEN_PATTERN = r"(?U)[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]"

@@ -172,11 +172,3 @@ def invalid_features(df: DataFrame, length: int, cols: list[str]) -> DataFrame:
     for c in cols:
         cond = cond | F.col(c).isNull() | (F.size(c) != length)
     return df.filter(cond)
-
-
-def union_classes(*frames: DataFrame) -> DataFrame:
-    """Union of per-class document frames by column name."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -8,9 +8,10 @@ totals minus fold f's share.  No fold is ever scored by counts it contributed.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,6 +103,39 @@ def _nb_probability(rows: DataFrame, priors: DataFrame, k: int) -> DataFrame:
                       (F.lit(1.0) / (F.lit(1.0) + F.exp(sc0 - sc1))).alias("probability"))
 
 
+def cross_fit_words(docs: DataFrame, model_name: str, k: int = 5) -> DataFrame:
+    """Word-count naive Bayes per fold: (model, fold, split, doc_id, probability).
+
+    ``docs`` has split ('train' or 'test'), doc_id, fold, label and tokens. Fold f's model counts
+    all words of the other folds; it scores fold f and every test document. Words it has not
+    counted are left out of its sums.
+    """
+    docs = materialize(docs)
+    key = ["split", "doc_id"]
+    counts = materialize(docs.select(*key, "fold", "label", F.explode("tokens").alias("word"))
+                         .groupBy(*key, "fold", "label", "word").agg(F.count(F.lit(1)).alias("n")))
+    train = (F.col("split") == "train") & F.col("fold").isNotNull()
+    cell = lambda c, f: F.sum(F.when((F.col("label") == c) & (F.col("fold") != f), F.col("n")).otherwise(0)).alias(f"n{c}_{f}")
+    words = materialize(counts.filter(train).groupBy("word").agg(*[cell(c, f) for c in (0, 1) for f in range(k)]))
+    known = lambda f: F.col(f"n0_{f}") + F.col(f"n1_{f}") > 0
+    total = words.agg(*[F.coalesce(F.sum(f"n{c}_{f}"), F.lit(0)).alias(f"n{c}_{f}") for c in (0, 1) for f in range(k)],
+                      *[F.count(F.when(known(f), 1)).alias(f"words_{f}") for f in range(k)]).first()
+    size = docs.filter(train).agg(*[F.count(F.when((F.col("label") == c) & (F.col("fold") != f), 1)).alias(f"d{c}_{f}")
+                                    for c in (0, 1) for f in range(k)]).first()
+    share = lambda c, f: (F.col(f"n{c}_{f}") + 1) / F.lit(float(total[f"n{c}_{f}"] + total[f"words_{f}"]))
+    odds = words.select("word", *[F.when(known(f), F.ln(share(1, f) / share(0, f))).otherwise(0.0).alias(f"odds_{f}")
+                                  for f in range(k)])
+    sums = counts.join(odds, "word").groupBy(*key).agg(*[F.sum(F.col("n") * F.col(f"odds_{f}")).alias(f"sum_{f}") for f in range(k)])
+    # The class shares are smoothed too, so that a fold without one class has finite odds.
+    prior = lambda f: math.log((size[f"d1_{f}"] + 1) / (size[f"d0_{f}"] + 1))
+    fits = F.array(*[F.struct(F.lit(f).alias("fold"), (F.coalesce(f"sum_{f}", F.lit(0.0)) + prior(f)).alias("z")) for f in range(k)])
+    scored = docs.select(*key, F.col("fold").alias("own")).join(sums, key, "left").select(*key, "own", F.explode(fits).alias("fit"))
+    scored = scored.filter((F.col("split") == "test") | (F.col("own") == F.col("fit.fold")))
+    return scored.select(F.lit(model_name).alias("model"), "fit.fold",
+                         F.when(F.col("split") == "test", "test").otherwise("val").alias("split"), "doc_id",
+                         (1 / (1 + F.exp(-F.col("fit.z")))).alias("probability"))
+
+
 def with_blend(probs: DataFrame, name: str = "blend") -> DataFrame:
     """Append the mean probability over scorers as another scorer."""
     mean = probs.groupBy("doc_id", "fold", "label").agg(F.avg("probability").alias("probability"))
@@ -121,28 +155,12 @@ def fold_report(probs: DataFrame, by: str = "scorer") -> DataFrame:
 
 # ----------------------------------------------------------- MLlib per-fold fits
 
-def text_pipeline(vocab_size: int = 1 << 18, min_df: float = 2.0, reg: float = 0.02,
-                  learner: str = "nb") -> Pipeline:
-    """Word counts over a vocabulary fit on the training rows, then a classifier.
-
-    The vocabulary (at most ``vocab_size`` words seen in ``min_df`` documents)
-    is learned from the training folds only.  ``learner`` 'nb' is multinomial
-    naive Bayes (one pass over the data); 'lr' is L2 logistic regression.
-    """
-    counts = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size, minDF=min_df)
-    if learner == "nb":
-        clf = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
-    else:
-        clf = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                                 elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[counts, clf])
-
-
 def cross_fit(labelled: DataFrame, unlabelled: DataFrame, make_pipeline, model_name: str,
               k: int = 5) -> tuple[DataFrame, dict]:
     """Fit per fold on the other folds; score that fold and every unlabelled row.
 
-    ``labelled`` has doc_id, fold, label and the feature columns;
+    ``labelled`` has doc_id, fold, label and the feature columns, and may have a boolean
+    ``trains``, false for rows that are scored but not learned from;
     ``unlabelled`` has doc_id and the same feature columns.  Returns the long
     probability table (model, fold, split, doc_id, probability) and the
     fitted models by fold.
@@ -154,6 +172,8 @@ def cross_fit(labelled: DataFrame, unlabelled: DataFrame, make_pipeline, model_n
     outs, fitted = [], {}
     for f in range(k):
         train = labelled.filter(F.col("fold") != f)
+        if "trains" in train.columns:
+            train = train.filter("trains")
         model = make_pipeline().fit(train)
         fitted[f] = model
         val = model.transform(labelled.filter(F.col("fold") == f))

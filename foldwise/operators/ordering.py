@@ -148,11 +148,6 @@ def head_sample(folds: DataFrame, k: int = 5) -> DataFrame:
             .select(F.col("f").cast("int").alias("fold"), "doc_id", "pos"))
 
 
-def head_rows(df: DataFrame, n: int, order_col: str = "pos") -> DataFrame:
-    """The first ``n`` rows in ``order_col`` order (a top-k by design)."""
-    return df.orderBy(order_col).limit(n)
-
-
 def epoch_shards(train: DataFrame, epochs: int = 3, workers: int = 4, seed: int = 42,
                  key: str = "doc_id") -> DataFrame:
     """Reshuffle training rows once per epoch and deal them round-robin to workers."""
@@ -164,10 +159,3 @@ def epoch_shards(train: DataFrame, epochs: int = 3, workers: int = 4, seed: int
                            bucket=bucket)
     return numbered.select(F.col("epoch").cast("int"), key, "pos",
                            (F.col("pos") % workers).cast("int").alias("shard"))
-
-
-def union_folds(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

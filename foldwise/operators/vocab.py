@@ -57,17 +57,13 @@ def build_vocabulary(tokens: DataFrame, folds: DataFrame, k: int = 5,
 
 
 def encode_tokens(tokens: DataFrame, vocab: DataFrame, docs: DataFrame,
-                  unk_id: int = -1, keys=("split", "doc_id"),
-                  broadcast_limit: int = MAX_TABLE_ROWS) -> DataFrame:
+                  unk_id: int = -1, keys=("split", "doc_id")) -> DataFrame:
     """Ordered id lists per document; unknown tokens get ``unk_id``.
 
-    The vocabulary is broadcast only when its row count is under the limit;
-    beyond it the lookup is a shuffle join (with adaptive skew splitting).
+    Adaptive execution chooses how the vocabulary is joined.
     """
     keys = list(keys)
     v = vocab.select("token", "token_id")
-    n_vocab = v.count()
-    v = F.broadcast(v) if n_vocab <= broadcast_limit else v
     ided = tokens.join(v, "token", "left").withColumn(
         "token_id", F.coalesce(F.col("token_id"), F.lit(unk_id)).cast("int"))
     grouped = ided.groupBy(*keys).agg(

@@ -30,10 +30,7 @@ def cross_fit_text_classifier(spark: SparkSession, root: str, model_name: str =
     """Long probability table of a word-count naive Bayes classifier fit per fold."""
     docs = common.cleaned_with_folds(spark, root).select(
         "split", "doc_id", "fold", "label", tx.tokens(F.col("text")).alias("tokens"))
-    lab = docs.filter(F.col("split") == "train")
-    unl = docs.filter(F.col("split") == "test").select("doc_id", "tokens")
-    out, _ = models.cross_fit(lab, unl, models.text_pipeline, model_name)
-    return out
+    return models.cross_fit_words(docs, model_name)
 
 
 def embedding_head(spark: SparkSession, root: str) -> DataFrame:
@@ -43,14 +40,15 @@ def embedding_head(spark: SparkSession, root: str) -> DataFrame:
     # A (split, doc_id) with two different vectors is ambiguous: leave it out.
     single = ok.groupBy("split", "doc_id").agg(F.count(F.lit(1)).alias("_n"), F.first("vector").alias("vector")) \
         .filter("_n = 1").drop("_n")
-    feats = models.with_vector_features(single)
+    # A vector with a NaN element doesn't train the head. It is scored with 0 in that place.
+    finite = ~F.exists("vector", lambda x: F.isnan(x))
+    filled = single.withColumn("trains", finite).withColumn("vector", F.transform("vector", lambda x: F.nanvl(x, F.lit(0.0).cast("float"))))
+    feats = models.with_vector_features(filled)
     folds = common.folds(spark, root).select("doc_id", "fold", "label")
     unl_ids = common.documents(spark, root).filter(F.col("split") == "test").select("doc_id")
-    # A vector with a NaN element cannot train the head; it is still scored.
-    finite = ~F.exists("vector", lambda x: F.isnan(x))
-    lab = feats.filter((F.col("split") == "train") & finite).join(folds, "doc_id")
+    lab = feats.filter(F.col("split") == "train").join(folds, "doc_id")
     unl = feats.filter(F.col("split") == "test").join(unl_ids, "doc_id").select("doc_id", "features")
-    out, _ = models.cross_fit(lab.select("doc_id", "fold", "label", "features"), unl,
+    out, _ = models.cross_fit(lab.select("doc_id", "fold", "label", "features", "trains"), unl,
                               models.vector_head_pipeline, "vector_head")
     return out
 
@@ -87,22 +85,24 @@ def load_piece_model(spark: SparkSession, path: str):
     return _linear_piece_model(row["weights"], row["bias"])
 
 
-def score_saved_model(spark: SparkSession, root: str) -> DataFrame:
+def score_saved_model(spark: SparkSession, root: str, make_predict=None) -> DataFrame:
     """Batch-score every document's word-piece features with a saved model.
 
-    The model here is a per-piece log-odds table fit on fold 0's training
-    documents and saved as a table; any factory returning a numpy predict
-    function over (ids, mask) batches can be supplied instead.
+    ``make_predict`` is the user's model: a factory that loads it once per worker and returns a
+    numpy function from batches of ids and masks to logits. Without one, a per-piece log-odds
+    table is fit on fold 0's training documents, saved, and used as the model.
     """
     from foldwise.plans import token_jobs
     from foldwise.session import work_dir
     feats = materialize(token_jobs.bert_classifier_features(spark, root))
-    vocab_size = int(token_jobs.wordpiece_vocab(spark, root).agg(F.max("token_id")).first()[0]) + 1
-    train = feats.filter((F.col("split") == "train") & (F.col("fold") != 0))
-    weights, bias = models.piece_log_odds(train, vocab_size)
-    path = work_dir(spark, "saved-model")
-    save_piece_model(spark, weights, bias, path)
-    scored = models.score_batches(feats, load_piece_model(spark, path), batch_size=64)
+    if make_predict is None:
+        vocab_size = int(token_jobs.wordpiece_vocab(spark, root).agg(F.max("token_id")).first()[0]) + 1
+        train = feats.filter((F.col("split") == "train") & (F.col("fold") != 0))
+        weights, bias = models.piece_log_odds(train, vocab_size)
+        path = work_dir(spark, "saved-model")
+        save_piece_model(spark, weights, bias, path)
+        make_predict = load_piece_model(spark, path)
+    scored = models.score_batches(feats, make_predict, batch_size=64)
     z = F.element_at("logits", 1)
     return scored.select("split", "doc_id", "fold", "logits",
                          (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("probability"))
@@ -113,7 +113,8 @@ def masked_sequence_loss(spark: SparkSession, root: str, lm_coef: float = 0.5) -
     its exported logits plus ``lm_coef`` times the masked mean next-token loss.
 
     The next-token loss uses an add-one unigram model of byte-pair ids fit on
-    the other folds' documents (totals minus the document's own fold).
+    the other folds' documents (totals minus the document's own fold). Without exported
+    logits, a document's classification loss and total loss are null.
     """
     from foldwise.operators.features import next_token_targets
     from foldwise.operators.metrics import logit_rows
@@ -137,7 +138,7 @@ def masked_sequence_loss(spark: SparkSession, root: str, lm_coef: float = 0.5) -
     clf = logit_rows(common.distinct_val_logits(spark, root).filter(F.col("model") == "gpt"))
     clf = clf.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n"), F.first("loss").alias("clf_loss")) \
         .filter("_n = 1").drop("_n")
-    out = lm.join(clf, "doc_id")
+    out = lm.join(clf, "doc_id", "left")
     return out.select(F.col("fold").cast("int"), "doc_id", "n_targets", "lm_loss", "clf_loss",
                       (F.col("clf_loss") + F.lit(lm_coef) * F.col("lm_loss")).alias("loss"))
 

@@ -86,7 +86,7 @@ def wordpiece_encode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _with_folds(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
-    docs = common.documents(spark, root).select("split", "doc_id", "label")
+    docs = common.document_keys(spark, root).select("split", "doc_id", "label")
     f = common.folds(spark, root).select("doc_id", "fold").withColumn("split", F.lit("train"))
     return df.join(docs, ["split", "doc_id"]).join(f, ["split", "doc_id"], "left")
 

@@ -3,6 +3,8 @@ submissions, sentence corpora, tokenizer files and metric logs."""
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def read_review_folder(spark: SparkSession, root: str) -> DataFrame:
            .option("pathGlobFilter", "*.txt").text(base, wholetext=True)
            .select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("_full"),
                    F.col("_metadata.file_modification_time").alias("modified")))
-    rel = F.regexp_extract("_full", r"((?:train|test)/.*)$", 1)
+    rel = F.substring_index("_full", (urlparse(base).path or base) + "/", -1)
     text = F.replace(F.replace(F.col("text"), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     return raw.select(rel.alias("path"), text.alias("text"), F.lit(None).cast("string").alias("url"), "modified")
 
