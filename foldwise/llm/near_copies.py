@@ -94,21 +94,12 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _slices(texts: list[str], chars: int = 1_000_000) -> Iterator[tuple[int, int]]:
-    start = total = 0
-    for i, t in enumerate(texts):
-        total += len(t)
-        if total >= chars or i == len(texts) - 1:
-            yield start, i + 1
-            start, total = i + 1, 0
-
-
 def _signed(docs: DataFrame, size: int) -> DataFrame:
     """doc, n_shingles, n_chars, set_key, bands and packed signature of every row (doc, text)."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [t or "" for t in batch.text]
-            for a, b in _slices(texts):
+            for a, b in slices(texts):
                 sets = shingle_sets(texts[a:b], size)
                 filled = [i for i, s in enumerate(sets) if len(s)]
                 keys, bands, packed = [None] * (b - a), [None] * (b - a), [None] * (b - a)
@@ -179,7 +170,7 @@ def _confirmed(rows: DataFrame, size: int, percent: int) -> DataFrame:
     def confirm(task: pd.DataFrame) -> pd.DataFrame:
         task = task.drop_duplicates("doc").sort_values("doc")
         texts, sets = task.text.tolist(), []
-        for a, b in _slices(texts):
+        for a, b in slices(texts):
             sets += shingle_sets(texts[a:b], size)
         docs = task.doc.to_numpy()
         root = docs[_linked(sets, percent)]

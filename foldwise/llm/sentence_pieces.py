@@ -21,13 +21,15 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.batches import slices
+
 MARKER = "▁"
 # One or more spaces, each of which the model reads as a marker, and the word they introduce.
 CHUNK = re.compile(" +[^ ]*")
 # Distinct chunks a worker keeps between batches; past this the table starts afresh.
-TABLE_SIZE = 500_000
-# Texts segmented together.
-SLICE_ROWS = 1000
+TABLE_SIZE = 200_000
+# Characters of the texts that are segmented and returned together.
+SLICE_CHARS = 1_000_000
 
 
 class ChunkTable:
@@ -97,15 +99,14 @@ def encode_texts(docs: DataFrame, model_file: str, key: str = "doc_id", text: st
         table = _table(model_file)
         sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
         for batch in batches:
-            rows = []
             texts = [t or "" for t in batch["_text"]]
-            for start in range(0, len(texts), SLICE_ROWS):
-                for ids, decoded in table.encode(texts[start:start + SLICE_ROWS]):
-                    rows.append((ids.count(" ") + 1, sha(ids), sha(decoded)) if digests else
-                                (ids.count(" ") + 1, np.fromstring(ids, np.int32, sep=" "), decoded))
-            out = pd.DataFrame(rows, columns=["n_tokens", *[c.split()[0] for c in columns.split(", ")]])
-            out.insert(0, key, batch["_key"].array)
-            yield out
+            for start, end in slices(texts, SLICE_CHARS):
+                rows = [(ids.count(" ") + 1, sha(ids), sha(decoded)) if digests else
+                        (ids.count(" ") + 1, np.fromstring(ids, np.int32, sep=" "), decoded)
+                        for ids, decoded in table.encode(texts[start:end])]
+                out = pd.DataFrame(rows, columns=["n_tokens", *[c.split()[0] for c in columns.split(", ")]])
+                out.insert(0, key, batch["_key"].array[start:end])
+                yield out
 
     narrow = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     return narrow.mapInPandas(encode, f"`{key}` {kind}, n_tokens long, {columns}")
