@@ -8,7 +8,7 @@ in which shingle sets are compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,8 @@ BAND = 4
 LEAST_AGREEING = 72
 # Characters of text that are compared in one task; larger neighbourhoods are cut into blocks.
 BLOCK_CHARS = 4_000_000
+# Documents of one band bucket whose signatures are compared in one task; larger buckets are cut into blocks.
+BLOCK_DOCS = 4_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -122,15 +124,43 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInPandas(sign, "doc long, n_shingles long, n_chars long, set_key string, bands array<long>, signature binary")
 
 
-def _neighbours(signed: DataFrame) -> DataFrame:
-    """Links (a, b) between documents that share a band and whose signatures agree well.
+def _roots(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each of ``count`` items the first one that a chain of links leads to.
 
-    In each band bucket every document is linked to the first and the last one, never to all.
+    ``near(i, others)`` tells which of the others are linked to item i.
     """
+    root, left = np.full(count, -1), np.arange(count)
+    while len(left):
+        root[left[0]] = left[0]
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            i = reached.pop()
+            linked = near(i, left)
+            root[left[linked]] = root[i]
+            reached += left[linked].tolist()
+            left = left[~linked]
+    return root
+
+
+def _alike(rows: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the documents of each task (task, doc, signature) whose signatures agree well."""
+    def compare(task: pd.DataFrame) -> pd.DataFrame:
+        task = task.drop_duplicates("doc").sort_values("doc")
+        values = np.frombuffer(b"".join(task.signature), np.uint8).reshape(len(task), -1)
+        docs = task.doc.to_numpy()
+        root = docs[_roots(len(docs), lambda i, others: (values[others] == values[i]).sum(axis=1) >= LEAST_AGREEING)]
+        return pd.DataFrame({"a": docs, "b": root})[docs != root]
+
+    return rows.groupBy("task").applyInPandas(compare, "a long, b long")
+
+
+def _neighbours(signed: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:
+    """Links (a, b) that connect all documents that share a band and whose signatures agree well."""
     banded = signed.select("doc", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high")
-    met = banded.join(buckets, "band")
-    pairs = met.select(F.col("doc").alias("a"), F.explode(F.array("low", "high")).alias("b")).filter("a <> b")
+    buckets = banded.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count(F.lit(1)).alias("n"))
+    met = materialize(banded.join(buckets.filter("low < high"), "band"))
+    # Up to three documents all meet if each one meets the first and the last.
+    pairs = met.filter("n <= 3").select(F.col("doc").alias("a"), F.explode(F.array("low", "high")).alias("b")).filter("a <> b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     of = lambda side: signed.select(F.col("doc").alias(side), F.col("signature").alias(f"of_{side}"))
     signed_pairs = pairs.join(of("a"), "a").join(of("b"), "b")
@@ -140,7 +170,11 @@ def _neighbours(signed: DataFrame) -> DataFrame:
             one, two = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(len(batch), -1) for c in ("of_a", "of_b"))
             yield batch.loc[(one == two).sum(axis=1) >= LEAST_AGREEING, ["a", "b"]]
 
-    return signed_pairs.mapInPandas(similar, "a long, b long")
+    blocks = F.ceil(F.col("n") / block_docs).cast("int")
+    larger = met.filter("n > 3").select("doc", F.col("band").alias("component"), blocks.alias("blocks"))
+    larger = larger.withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
+    larger = materialize(larger.join(signed.select("doc", "signature"), "doc"))
+    return signed_pairs.mapInPandas(similar, "a long, b long").unionByName(_in_blocks(larger, "signature", _alike))
 
 
 def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -149,21 +183,15 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     codes = np.split(codes, np.cumsum(sizes)[:-1])
     marked = np.zeros(max(int(c.max()) for c in codes) + 1, bool)
-    root, left = np.full(len(sets), -1), np.arange(len(sets))
-    while len(left):
-        root[left[0]] = left[0]
-        reached, left = [left[0]], left[1:]
-        while reached and len(left):
-            i = reached.pop()
-            marked[codes[i]] = True
-            starts = np.cumsum([0, *sizes[left[:-1]]])
-            common = np.add.reduceat(marked[np.concatenate([codes[j] for j in left])].astype(np.int64), starts)
-            marked[codes[i]] = False
-            near = 100 * common >= percent * (sizes[i] + sizes[left] - common)
-            root[left[near]] = root[i]
-            reached += left[near].tolist()
-            left = left[~near]
-    return root
+
+    def near(i: int, others: np.ndarray) -> np.ndarray:
+        marked[codes[i]] = True
+        starts = np.cumsum([0, *sizes[others[:-1]]])
+        common = np.add.reduceat(marked[np.concatenate([codes[j] for j in others])].astype(np.int64), starts)
+        marked[codes[i]] = False
+        return 100 * common >= percent * (sizes[i] + sizes[others] - common)
+
+    return _roots(len(sets), near)
 
 
 def _confirmed(rows: DataFrame, size: int, percent: int) -> DataFrame:
@@ -180,6 +208,36 @@ def _confirmed(rows: DataFrame, size: int, percent: int) -> DataFrame:
     return rows.groupBy("task").applyInPandas(confirm, "a long, b long")
 
 
+def _in_blocks(members: DataFrame, value: str, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) that connect the members of each component as comparing all of them would.
+
+    ``members`` has component, blocks (their number), block, doc and ``value``; ``compare`` links the
+    documents of each task (task, doc, value).
+    """
+    # A component of several blocks compares every block with the first, which holds a random part.
+    others = F.when((F.col("block") == 0) & (F.col("blocks") > 1), F.sequence(F.lit(1), F.col("blocks") - 1)).otherwise(F.array("block"))
+    task = lambda *parts: F.concat_ws("-", "component", *parts).alias("task")
+    links = materialize(compare(members.withColumn("with", F.explode(others)).select(task("with"), "doc", value)))
+    large = members.filter("blocks > 2")
+    if not large.isEmpty():
+        links = links.unionByName(_stragglers(large, links, value, compare, task))
+    return links
+
+
+def _stragglers(large: DataFrame, links: DataFrame, value: str, compare: Callable[[DataFrame], DataFrame], task) -> DataFrame:
+    """Compare what the first blocks didn't connect to the main group with every block."""
+    groups = connected_components(links).withColumnsRenamed({"node": "doc", "component": "group"})
+    grouped = large.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+    main = grouped.groupBy("component", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("component").agg(
+        F.max_by("group", F.struct("n", "group")).alias("main"))
+    grouped = materialize(grouped.join(main, "component"))
+    apart = grouped.filter("group <> main")
+    parts = apart.groupBy("component").agg(F.collect_set("block").alias("parts"))  # at most all blocks
+    one = apart.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(task("block", "with"), "doc", value)
+    two = grouped.join(parts, "component").withColumn("part", F.explode("parts")).select(task("part", "block"), "doc", value)
+    return materialize(compare(one.unionByName(two)))
+
+
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text",
                 block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Per row: ``key``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -200,13 +258,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "d
     blocks = placed.groupBy("component").agg(F.ceil(F.sum("n_chars") / block_chars).cast("int").alias("blocks"))
     placed = placed.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
     texts = materialize(docs.join(placed.drop("n_chars"), "doc"))
-    # A neighbourhood of several blocks compares every block with the first, which holds a random part.
-    others = F.when((F.col("block") == 0) & (F.col("blocks") > 1), F.sequence(F.lit(1), F.col("blocks") - 1)).otherwise(F.array("block"))
-    task = lambda *parts: F.concat_ws("-", "component", *parts).alias("task")
-    links = materialize(_confirmed(texts.withColumn("with", F.explode(others)).select(task("with"), "doc", "text"), size, percent))
-    large = texts.filter("blocks > 2")
-    if not large.isEmpty():
-        links = links.unionByName(_stragglers(large, links, size, percent, task))
+    links = _in_blocks(texts, "text", lambda rows: _confirmed(rows, size, percent))
     groups = connected_components(links).select(F.col("node").alias("first"), "component")
     of_set = sets.join(groups, "first", "left").select("set_key", F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "doc")
@@ -214,20 +266,6 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "d
         F.col("doc").alias(key), "n_shingles", component.alias("component_id"), (component == F.col("doc")).alias("kept"))
 
 
-def _stragglers(large: DataFrame, links: DataFrame, size: int, percent: int, task) -> DataFrame:
-    """Compare what the first blocks didn't connect to the main group with every block."""
-    groups = connected_components(links).withColumnsRenamed({"node": "doc", "component": "group"})
-    grouped = large.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
-    main = grouped.groupBy("component", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("component").agg(
-        F.max_by("group", F.struct("n", "group")).alias("main"))
-    grouped = materialize(grouped.join(main, "component"))
-    apart = grouped.filter("group <> main")
-    parts = apart.groupBy("component").agg(F.collect_set("block").alias("parts"))  # at most all blocks
-    one = apart.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(task("block", "with"), "doc", "text")
-    two = grouped.join(parts, "component").withColumn("part", F.explode("parts")).select(task("part", "block"), "doc", "text")
-    return materialize(_confirmed(one.unionByName(two), size, percent))
-
-
 def near_copy_report(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents are near copies of each other, by their pairs of neighbouring words."""
     return near_copies(spark.read.parquet(f"{tables}/documents.parquet"), size=2)

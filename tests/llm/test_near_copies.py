@@ -6,7 +6,8 @@ import string
 
 import pytest
 
-from foldwise.llm.near_copies import near_copies
+from foldwise.llm.graph import connected_components
+from foldwise.llm.near_copies import _neighbours, near_copies
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -48,3 +49,13 @@ def test_edited_copies(spark, block_chars):
             words[rng.randrange(300)] = str(rng.randrange(9999))
         return " ".join(words)
     check(spark, {i: edited() for i in range(200)}, block_chars=block_chars)
+
+
+@pytest.mark.parametrize("block_docs", [4_000, 3])
+def test_all_members_of_a_bucket_meet(spark, block_docs):
+    """Near copies find each other though neither the first nor the last document is like them."""
+    kinds = [0, 1, 2, 3, 1, 4, 2, 5, 1, 6, 7, 2, 8]
+    rows = [(doc, [7], bytearray([kind] * 128)) for doc, kind in enumerate(kinds)]
+    signed = spark.createDataFrame(rows, "doc long, bands array<long>, signature binary")
+    found = {(r.node, r.component) for r in connected_components(_neighbours(signed, block_docs)).collect()}
+    assert found == {(1, 1), (4, 1), (8, 1), (2, 2), (6, 2), (11, 2)}
