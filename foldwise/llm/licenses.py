@@ -11,6 +11,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -78,15 +79,19 @@ class Scanner:
         self.coverage = coverage
         self.templates = [(name, WORD.findall(t.lower())) for name, texts in templates.items() for t in texts]
         often = Counter(w for _, words in self.templates for w in set(words))
-        # A notice with the required coverage has at least one of the template's rarest words.
+        # One word more than may be missing: a notice with the required coverage has at least one of them.
         # They tell which regions of a text to align.
-        self.rare: dict[str, list[int]] = {}
+        self.rare: dict[str, list[tuple[int, int]]] = {}
         for number, (_, words) in enumerate(self.templates):
-            spare = int(len(words) * (1 - coverage)) + 1
+            spare = len(words) - self.least(words) + 1
             for word in sorted(set(words), key=lambda w: (often[w], -len(w), w))[:spare]:
-                self.rare.setdefault(word, []).append(number)
+                self.rare.setdefault(word, []).extend((number, i) for i, w in enumerate(words) if w == word)
         self.wanted = re.compile(r"(?<![0-9a-z])(?:" + "|".join(map(re.escape, self.rare)) + r")(?![0-9a-z])")
 
+    def least(self, template: list[str]) -> int:
+        """Words of the template that a notice has at least; products like 0.55 * 100 are a little too large."""
+        return ceil(self.coverage * len(template) - 1e-9)
+
     def notices(self, text: str) -> list[tuple[str, float, int, int]]:
         """license, coverage, start and end (characters) of the notices, best first where they overlap."""
         lower = text.lower() if len(text.lower()) == len(text) else re.sub("[A-Z]+", lambda m: m[0].lower(), text)
@@ -95,13 +100,13 @@ class Scanner:
         spans = [m.span() for m in WORD.finditer(lower)]
         words, found = [lower[a:b] for a, b in spans], []
         for at, word in enumerate(words):
-            for number in self.rare.get(word, ()):
+            for number, place in self.rare.get(word, ()):
                 name, template = self.templates[number]
-                spare = int(len(template) * (1 - self.coverage)) + 1
-                begins = at - template.index(word)
+                spare = len(template) - self.least(template) + 1
+                begins = at - place
                 from_word = max(0, begins - spare)
                 pairs = align(template, words[from_word:max(0, begins + len(template) + spare)])
-                if len(pairs) >= self.coverage * len(template):
+                if len(pairs) >= self.least(template):
                     places = [from_word + j for _, j in pairs]
                     found.append((len(pairs) / len(template), len(pairs), name, spans[places[0]][0], spans[places[-1]][1]))
         kept: list[tuple[str, float, int, int]] = []

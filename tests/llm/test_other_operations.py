@@ -88,6 +88,12 @@ def test_license_notices(spark):
     assert texts[0][notice.start:notice.end] == apache
 
 
+def test_reworded_license_notice():
+    """Any one of five words may differ at a coverage of 0.8."""
+    scanner = licenses.Scanner(licenses.TEMPLATES, 0.8)
+    assert [n[:2] for n in scanner.notices("Licensed under the MIT License")] == [("MIT", 0.8)]
+
+
 def test_alignment_recurses_into_gaps():
     pairs = licenses.align("a x b x c".split(), "a y x b x z c".split())
     assert pairs == [(0, 0), (1, 2), (2, 3), (3, 4), (4, 6)]
