@@ -17,18 +17,44 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# license -> texts that declare it.
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, "
+        "are permitted provided that the following conditions are met")
+_BSD_CONDITIONS = (_BSD + ": Redistributions of source code must retain the above copyright notice, this list of conditions and "
+                   "the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+                   "list of conditions and the following disclaimer in the documentation and/or other materials provided with the ")
+# license -> texts that declare it: short notices, standard file headers, and the titles or first
+# sentences of full texts. Phrases in braces tell a license from its relatives.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "MIT": ["Released under the MIT License.",
+    "Apache-2.0": ["Licensed under the {Apache} License, Version {2.0}.",
+                   "{Apache License Version 2.0}, January 2004 http://www.apache.org/licenses/"],
+    "MIT": ["Released under the {MIT} License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
             "and associated documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, "
-                     "are permitted provided that the following conditions are met"],
+    "ISC": ["Released under the {ISC} License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",
+                "Licensed under the {Mozilla} Public License, Version {2.0}.",
+                "{Mozilla Public License Version 2.0} 1. Definitions"],
+    "BSD-3-Clause": [_BSD, _BSD_CONDITIONS + "distribution. {Neither the name} of the copyright holder nor the names of its contributors "
+                     "may be used to endorse or promote products derived from this software without specific prior written permission."],
+    "BSD-2-Clause": [_BSD_CONDITIONS + "{distribution. This software is provided} by"],
+    "Unlicense": ["This is free and {unencumbered} software released into the public domain."],
+    "CC0-1.0": ["{CC0 1.0} Universal"],
 }
+for _name, _kind, _version, _date in [
+        ("GPL-2.0", "GNU General", "2", "June 1991"), ("GPL-3.0", "GNU General", "3", "29 June 2007"),
+        ("LGPL-2.1", "GNU Lesser General", "2.1", "February 1999"), ("LGPL-3.0", "GNU Lesser General", "3", "29 June 2007"),
+        ("AGPL-3.0", "GNU Affero General", "3", "19 November 2007")]:
+    TEMPLATES[_name] = [
+        f"This work is licensed under the {{{_kind}}} Public License, {{version {_version}}}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {{{_kind}}} Public License "
+        f"as published by the Free Software Foundation, either {{version {_version}}} of the License, or (at your option) any later version.",
+        f"{{{_kind} Public License Version {_version}}}, {_date}"]
+for _code, _words in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                      ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    TEMPLATES[f"CC-{_code}-4.0"] = [f"Licensed under {{CC {_code} 4.0}}.", f"Creative Commons {{{_words} 4.0}} International License"]
 COVERAGE = 0.8
 WORD = re.compile(r"[0-9a-z]+(?:[.-][0-9a-z]+)*")
 
@@ -72,19 +98,32 @@ def align(template: list[str], text: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def _parsed(template: str) -> tuple[list[str], list[range]]:
+    """The words of a template and the places of its phrases in braces."""
+    words, phrases = [], []
+    for i, part in enumerate(re.split("[{}]", template.lower())):
+        found = WORD.findall(part)
+        if i % 2 and found:
+            phrases.append(range(len(words), len(words) + len(found)))
+        words += found
+    return words, phrases
+
+
 class Scanner:
     """Looks for the templates' notices in texts."""
 
     def __init__(self, templates: dict[str, list[str]], coverage: float):
         self.coverage = coverage
-        self.templates = [(name, WORD.findall(t.lower())) for name, texts in templates.items() for t in texts]
-        often = Counter(w for _, words in self.templates for w in set(words))
-        # One word more than may be missing: a notice with the required coverage has at least one of them.
+        self.templates = [(name, *_parsed(t)) for name, texts in templates.items() for t in texts]
+        often = Counter(w for _, words, _ in self.templates for w in set(words))
+        # A notice has all phrases, so one of their words is enough. Without phrases it takes one word more
+        # than may be missing: a notice with the required coverage has at least one of them.
         # They tell which regions of a text to align.
         self.rare: dict[str, list[tuple[int, int]]] = {}
-        for number, (_, words) in enumerate(self.templates):
+        for number, (_, words, phrases) in enumerate(self.templates):
             spare = len(words) - self.least(words) + 1
-            for word in sorted(set(words), key=lambda w: (often[w], -len(w), w))[:spare]:
+            rarest = sorted(set(words), key=lambda w: (often[w], -len(w), w))[:spare]
+            for word in [words[phrases[0][0]]] if phrases else rarest:
                 self.rare.setdefault(word, []).extend((number, i) for i, w in enumerate(words) if w == word)
         self.wanted = re.compile(r"(?<![0-9a-z])(?:" + "|".join(map(re.escape, self.rare)) + r")(?![0-9a-z])")
 
@@ -92,8 +131,13 @@ class Scanner:
         """Words of the template that a notice has at least; products like 0.55 * 100 are a little too large."""
         return ceil(self.coverage * len(template) - 1e-9)
 
+    @staticmethod
+    def has(phrases: list[range], partners: dict[int, int]) -> bool:
+        """Whether the words of every phrase have partners that stand side by side."""
+        return all(p[0] in partners and all(partners.get(i) == partners[p[0]] + i - p[0] for i in p) for p in phrases)
+
     def notices(self, text: str) -> list[tuple[str, float, int, int]]:
-        """license, coverage, start and end (characters) of the notices, best first where they overlap."""
+        """license, coverage, start and end (characters) of the notices; of overlapping ones the one with most words."""
         lower = text.lower() if len(text.lower()) == len(text) else re.sub("[A-Z]+", lambda m: m[0].lower(), text)
         if not self.wanted.search(lower):
             return []
@@ -101,16 +145,16 @@ class Scanner:
         words, found = [lower[a:b] for a, b in spans], []
         for at, word in enumerate(words):
             for number, place in self.rare.get(word, ()):
-                name, template = self.templates[number]
+                name, template, phrases = self.templates[number]
                 spare = len(template) - self.least(template) + 1
                 begins = at - place
                 from_word = max(0, begins - spare)
                 pairs = align(template, words[from_word:max(0, begins + len(template) + spare)])
-                if len(pairs) >= self.least(template):
+                if len(pairs) >= self.least(template) and self.has(phrases, dict(pairs)):
                     places = [from_word + j for _, j in pairs]
                     found.append((len(pairs) / len(template), len(pairs), name, spans[places[0]][0], spans[places[-1]][1]))
         kept: list[tuple[str, float, int, int]] = []
-        for share, _, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[3], f[2])):
+        for share, _, name, start, end in sorted(found, key=lambda f: (-f[1], -f[0], f[3], f[2])):
             if all(end <= k[2] or start >= k[3] for k in kept):
                 kept.append((name, share, start, end))
         return sorted(kept, key=lambda k: k[2])
@@ -121,7 +165,8 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     """Per row: ``key`` and ``notices``, an array of (license, coverage, start, end).
 
     Positions count characters; the end is exclusive. Null and empty texts have an empty array,
-    repeated rows are scanned alike, and other columns are ignored.
+    repeated rows are scanned alike, and other columns are ignored. Phrases that a notice must have
+    word for word stand in braces in the templates.
     """
     templates = templates or TEMPLATES
     kind = docs.schema[key].dataType.simpleString()

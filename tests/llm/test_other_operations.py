@@ -94,6 +94,23 @@ def test_reworded_license_notice():
     assert [n[:2] for n in scanner.notices("Licensed under the MIT License")] == [("MIT", 0.8)]
 
 
+@pytest.mark.parametrize("name, text", [
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+     "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+     "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software Foundation, Inc."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0."),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice and this permission notice appear in all copies."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    (None, "Released under the Foo License."),
+])
+def test_common_licenses(name, text):
+    found = licenses.Scanner(licenses.TEMPLATES, 0.8).notices(f"Foo.\n{text}\nBar.")
+    assert [n[0] for n in found] == [name] * (name is not None)
+
+
 def test_alignment_recurses_into_gaps():
     pairs = licenses.align("a x b x c".split(), "a y x b x z c".split())
     assert pairs == [(0, 0), (1, 2), (2, 3), (3, 4), (4, 6)]
