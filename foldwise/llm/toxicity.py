@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.near_copies import near_copies
 from foldwise.session import materialize
 
 INSULTS = "idiot moron scum trash loser clown stupid pathetic worthless disgusting".split()
@@ -106,12 +107,12 @@ class Grammar:
 
 
 def learn_stems(labelled: DataFrame) -> dict[str, float]:
-    """Word beginnings that mark toxic texts in ``labelled`` (text, toxic), with weights up to 1.
+    """Word beginnings that mark toxic texts in ``labelled`` (doc, text, toxic), with weights up to 1.
 
-    Copies would make chance words look telling, so texts with the same passage count once.
+    Copies would make chance words look telling, so a group of near copies counts once for each label.
     """
-    passage = F.coalesce(F.nullif(F.substring("text", 150, 40), F.lit("")), F.col("text"))
-    texts = labelled.withColumn("passage", passage).dropDuplicates(["passage"])
+    groups = near_copies(labelled, size=2, key="doc").select("doc", "component_id")
+    texts = labelled.join(groups, "doc").groupBy("component_id", "toxic").agg(F.min("text").alias("text"))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+"))
     stems = [F.transform(F.filter(words, lambda w: F.char_length(w) >= n), lambda w: F.substring(w, F.lit(1), n))
              for n in map(F.lit, STEM_LENGTHS)]
@@ -155,7 +156,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS,
     """
     chosen = labels.filter(F.col("toxic").isNotNull() & F.col(key).isNotNull()).select(key, "toxic")
     chosen = chosen.orderBy(F.xxhash64(key), key).limit(rows)  # keys only: a few hundred kilobytes
-    texts = materialize(docs.select(key, F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), key).drop(key))
+    texts = materialize(docs.select(key, F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), key)
+                        .select(F.monotonically_increasing_id().alias("doc"), "text", "toxic"))
     stems = learn_stems(texts)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

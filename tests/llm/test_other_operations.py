@@ -29,6 +29,15 @@ def test_clauses_count_not_words():
     assert weight("she said you idiot") < weight("you idiot")
 
 
+def test_pages_with_one_header_are_no_copies(spark):
+    """The insult and the pages are made up for the test."""
+    header = "welcome to the forum " * 12
+    pages = [(i, header + " ".join(f"w{i}x{j}" for j in range(60)) + " zorbling", 1) for i in range(8)]
+    copies = [(i, "quaxing " + " ".join(f"v{j}" for j in range(60)), 1) for i in range(8, 16)]
+    stems = toxicity.learn_stems(spark.createDataFrame(pages + copies, "doc long, text string, toxic int"))
+    assert "zorblin" in stems and "quaxing" not in stems
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, "idiot")], "doc_id long, text string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
