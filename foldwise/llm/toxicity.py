@@ -31,9 +31,8 @@ CLAUSE = re.compile(r"[^.!?;:\n]+")
 WORD = re.compile(r"\w+")
 # Labelled texts that the stems and the curve are learned from, at most.
 LABELLED_ROWS = 20_000
-# Lengths of learned stems, stems at most, and independent toxic texts a stem needs.
+# Lengths of learned stems, and independent toxic texts a stem needs.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
-STEMS = 200
 STEM_TEXTS = 6
 
 
@@ -119,8 +118,8 @@ def learn_stems(labelled: DataFrame) -> dict[str, float]:
     counts = texts.select("toxic", F.explode(F.array_distinct(F.concat(*stems))).alias("stem"))
     counts = counts.groupBy("stem").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
     share = (F.col("bad") / (F.col("n") + 1)).alias("share")
-    told = counts.filter(F.col("bad") >= STEM_TEXTS).select("stem", "bad", share).filter("share >= 0.8")
-    return {r["stem"]: r["share"] for r in told.orderBy(F.desc("bad"), "stem").limit(STEMS).collect()}
+    told = counts.filter(F.col("bad") >= STEM_TEXTS).select("stem", share).filter("share >= 0.8")
+    return {r["stem"]: r["share"] for r in told.collect()}
 
 
 def fit_curve(features: np.ndarray, toxic: np.ndarray, ridge: float = 1e-2, steps: int = 30) -> np.ndarray:

@@ -38,6 +38,13 @@ def test_pages_with_one_header_are_no_copies(spark):
     assert "zorblin" in stems and "quaxing" not in stems
 
 
+def test_every_telling_stem_is_learned(spark):
+    """Sixty insults, made up for the test, have five stems each."""
+    insults = [a + b + c + "zzzz" for a in "bdfg" for b in "aeiou" for c in "klm"]
+    texts = [(i, " ".join(insults[i * k % 61 - 1] for k in range(1, 61)), 1) for i in range(1, 9)]
+    assert len(toxicity.learn_stems(spark.createDataFrame(texts, "doc long, text string, toxic int"))) == 300
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, "idiot")], "doc_id long, text string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
