@@ -8,9 +8,13 @@ allow-list drops strings that look random but are no secrets.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.arrays import let
+
 # kind -> (pattern, group whose length counts, least length of that group). A run of letters or
 # digits is matched whole or not at all, so its least length can stand in the pattern. A short
 # assigned value still uses up its text, so its length is judged afterwards.
@@ -20,14 +24,15 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 # Strings that may hold a random secret: one run of base64 or URL-safe characters.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{24,}"
+CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Characters in a window, and the entropy in bits a window needs: a random string of 20
 # hexadecimal digits has about 3.4 bits, one of 20 base64 characters about 4.1.
 WINDOW = 20
 LEAST_BITS = {"hex": 3.0, "base64": 3.8}
 # Whole strings that are no secrets: words joined by hyphens or underscores, paths, numbers with
-# separators, UUIDs and runs without a digit or without a letter.
-ALLOWED = [r"[A-Za-z]+(?:[-_/=+][A-Za-z]+)*[-_/=+]*", r"[0-9+/_=-]+", r"(?:/?[a-z0-9_-]{1,15}/)+[a-z0-9_=-]{0,15}",
+# separators, UUIDs and runs without a digit or without a letter. Groups repeat possessively, as
+# Java's other loops over groups take stack space for every round.
+ALLOWED = [r"[A-Za-z]++(?:[-_/=+][A-Za-z]++)*+[-_/=+]*+", r"[0-9+/_=-]++", r"(?:/?[a-z0-9_-]{1,15}+/)++[a-z0-9_=-]{0,15}",
            r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"]
 SPAN = "array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -60,32 +65,30 @@ def _pattern_spans(text: Column, kind: str) -> Column:
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits a character, of any ``window`` characters in a row.
+    """The highest Shannon entropy, in bits a character, of any ``window`` ASCII characters in a row.
 
-    Counts are kept while the window slides: a step takes one character out and one in, and only
-    their terms of the sum change. A shorter string is one window; an empty one has 0.
+    While the window slides, only the terms of the character that goes and of the one that comes
+    change, by how often the others in the window have it. A shorter string is one window; an empty
+    one has 0.
     """
     size = F.least(F.char_length(value), F.lit(window))
-    term = lambda n: F.when(n > 0, n * F.log2(n)).otherwise(F.lit(0.0))
-    count = lambda counts, c: F.element_at(counts, F.ascii(c) + 1)
-
-    def moved(state: Column, char: Column, by: int) -> Column:
-        """The state after one occurrence of a character comes (1) or goes (-1)."""
-        n, code = count(state["counts"], char), F.ascii(char)
-        counts = F.transform(state["counts"], lambda x, i: F.when(i == code, x + by).otherwise(x))
-        return F.struct(counts.alias("counts"), (state["sum"] - term(n) + term(n + by)).alias("sum"),
-                        state["least"].alias("least"))
-
-    def step(state: Column, i: Column) -> Column:
-        after = moved(state, F.substring(value, i, F.lit(1)), 1)
-        after = F.when(i > size, moved(after, F.substring(value, i - size, F.lit(1)), -1)).otherwise(after)
-        least = F.when(i >= size, F.least(state["least"], after["sum"])).otherwise(state["least"])
-        return F.struct(after["counts"].alias("counts"), after["sum"].alias("sum"), least.alias("least"))
-
-    start = F.struct(F.array_repeat(F.lit(0.0), 128).alias("counts"), F.lit(0.0).alias("sum"),
-                     F.lit(float("inf")).alias("least"))
-    steps = F.sequence(F.lit(1), F.char_length(value))
-    bits = F.aggregate(steps, start, step, lambda s: F.log2(size) - s["least"] / size)
+    term = lambda n: n * math.log2(n) if n else 0.0
+    # What one more occurrence of a character adds, by the number of the others.
+    steps = F.array(*[F.lit(term(n + 1) - term(n)) for n in range(window)])
+    # The first window slides in over as many characters that stand for nothing and occur once.
+    empty = "".join(chr(0x100 + i) for i in range(window))
+
+    def slide(state: Column, char: Column) -> Column:
+        others = F.substring(state["window"], 2, window)
+        added = lambda rest, c: F.element_at(steps, F.char_length(rest) - F.char_length(F.replace(rest, c, F.lit(""))) + 1)
+        total = lambda rest: state["sum"] - added(rest, F.left(state["window"], F.lit(1))) + added(rest, char)
+        moved = let(others, lambda rest: F.struct(F.concat(rest, char).alias("window"), total(rest).alias("sum")))
+        full = lambda s: ~F.contains(s["window"], F.lit(empty[-1]))
+        return let(moved, lambda s: F.struct(s["window"].alias("window"), s["sum"].alias("sum"), F.when(
+            full(s), F.least(state["least"], s["sum"])).otherwise(state["least"]).alias("least")))
+
+    start = F.struct(F.right(F.lit(empty), size).alias("window"), F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
+    bits = F.aggregate(F.split(value, ""), start, slide, lambda s: F.log2(size) - s["least"] / size)
     return F.when(size > 0, bits).otherwise(F.lit(0.0))
 
 

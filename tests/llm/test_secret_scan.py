@@ -6,6 +6,7 @@ All credentials here are made up for the tests.
 import math
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -35,6 +36,18 @@ def test_random_strings_and_allowed_ones(spark):
     assert [[(s.kind, s.start, s.end) for s in r.secrets] for r in rows] == [[("random", 4, 44)], [], [], []]
 
 
+def test_very_long_strings(spark):
+    """One random string, one of hyphenated words and one path, each longer than any page."""
+    rng = random.Random(9)
+    long = "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(100_000))
+    texts = [long, "ab-" * 30_000, "a1/" * 30_000, "x " + long[:20], "x " + long[:19]]
+    rows = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id")
+    rows.collect()
+    start = time.monotonic()
+    assert [[(s.kind, s.start, s.end) for s in r.secrets] for r in rows.collect()] == [[("random", 0, 100_000)], [], [], [("random", 2, 22)], []]
+    assert time.monotonic() - start < 10
+
+
 def test_window_entropy(spark):
     def highest(value, size=20):
         size = min(size, len(value))
