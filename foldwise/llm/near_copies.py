@@ -97,7 +97,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _signed(docs: DataFrame, size: int) -> DataFrame:
+def signed_texts(docs: DataFrame, size: int) -> DataFrame:
     """doc, n_shingles, n_chars, set_key, bands and packed signature of every row (doc, text)."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -142,14 +142,18 @@ def _roots(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndar
     return root
 
 
+def alike_roots(rows: pd.DataFrame) -> np.ndarray:
+    """For each of the rows (doc, signature) the first doc that a chain of well agreeing signatures leads to."""
+    values, docs = np.frombuffer(b"".join(rows.signature), np.uint8).reshape(len(rows), -1), rows.doc.to_numpy()
+    return docs[_roots(len(docs), lambda i, others: (values[others] == values[i]).sum(axis=1) >= LEAST_AGREEING)]
+
+
 def _alike(rows: DataFrame) -> DataFrame:
     """Links (a, b) that connect the documents of each task (task, doc, signature) whose signatures agree well."""
     def compare(task: pd.DataFrame) -> pd.DataFrame:
         task = task.drop_duplicates("doc").sort_values("doc")
-        values = np.frombuffer(b"".join(task.signature), np.uint8).reshape(len(task), -1)
-        docs = task.doc.to_numpy()
-        root = docs[_roots(len(docs), lambda i, others: (values[others] == values[i]).sum(axis=1) >= LEAST_AGREEING)]
-        return pd.DataFrame({"a": docs, "b": root})[docs != root]
+        root = alike_roots(task)
+        return pd.DataFrame({"a": task.doc, "b": root})[task.doc != root]
 
     return rows.groupBy("task").applyInPandas(compare, "a long, b long")
 
@@ -248,7 +252,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "d
     whole numbers; rows with equal texts are linked, rows without a key are left out.
     """
     docs = docs.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    signed = materialize(_signed(docs, size))
+    signed = materialize(signed_texts(docs, size))
     # Of equal shingle sets one document goes on.
     sets = materialize(signed.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc").alias("first")))
     single = materialize(signed.join(sets.select(F.col("first").alias("doc")), "doc", "left_semi")

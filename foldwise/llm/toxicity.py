@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.near_copies import near_copies
+from foldwise.llm import near_copies
 from foldwise.session import materialize
 
 INSULTS = "idiot moron scum trash loser clown stupid pathetic worthless disgusting".split()
@@ -105,13 +105,40 @@ class Grammar:
         return float(np.log1p(total)), float(np.log1p(max(weights))), total / (len(words) + 20) * 100
 
 
+def copy_groups(labelled: DataFrame) -> dict[int, int]:
+    """The group of every text in ``labelled`` (doc, text) that has a near copy there, by signatures alone.
+
+    Texts meet in the bands of their signatures, as all near copies do. There are at most as many rows as a
+    model learns from, of a few hundred bytes each, so the driver links them.
+    """
+    signed = near_copies.signed_texts(labelled.select("doc", "text"), 2).filter("n_shingles > 0").select(
+        "doc", "set_key", "bands", "signature").toPandas().sort_values("doc")
+    group = {}
+
+    def first(doc: int) -> int:
+        while (above := group.get(doc, doc)) != doc:
+            group[doc] = doc = group.get(above, above)
+        return doc
+
+    for _, same in signed.groupby("set_key").doc:
+        group.update(dict.fromkeys(same.array[1:], same.array[0]))
+    signed = signed.drop_duplicates("set_key")
+    banded = signed.explode("bands")
+    banded = banded[banded.duplicated("bands", keep=False)]
+    for _, met in banded.drop_duplicates(["doc", "bands"]).groupby("bands"):
+        for doc, root in zip(met.doc, near_copies.alike_roots(met)):
+            one, other = sorted((first(doc), first(root)))
+            group[other] = one
+    return {int(doc): int(first(doc)) for doc in group}
+
+
 def learn_stems(labelled: DataFrame) -> dict[str, float]:
     """Word beginnings that mark toxic texts in ``labelled`` (doc, text, toxic), with weights up to 1.
 
     Copies would make chance words look telling, so a group of near copies counts once for each label.
     """
-    groups = near_copies(labelled, size=2, key="doc").select("doc", "component_id")
-    texts = labelled.join(groups, "doc").groupBy("component_id", "toxic").agg(F.min("text").alias("text"))
+    groups = labelled.sparkSession.createDataFrame(list(copy_groups(labelled).items()), "doc long, copied long")
+    texts = labelled.join(groups, "doc", "left").groupBy(F.coalesce("copied", "doc"), "toxic").agg(F.min("text").alias("text"))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+"))
     stems = [F.transform(F.filter(words, lambda w: F.char_length(w) >= n), lambda w: F.substring(w, F.lit(1), n))
              for n in map(F.lit, STEM_LENGTHS)]
