@@ -19,6 +19,8 @@ from foldwise.session import materialize, work_dir
 ROW_BYTES = 16
 # Blocks that an average new shard consists of: sizes differ by less than one of them, about.
 BLOCKS = 500
+# Shards or blocks that are broadcast, at most; they take up to a hundred bytes each.
+BROADCAST_ROWS = 500_000
 # Bytes of text in a file of a shard, about.
 FILE_BYTES = 128 << 20
 
@@ -92,6 +94,12 @@ def place_blocks(blocks: list[tuple[int, int]], capacities: list[int]) -> list[i
     return placed
 
 
+def _small(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of ``rows``, joined without moving the other side unless there are too many."""
+    table = spark.createDataFrame(rows, schema)
+    return F.broadcast(table) if len(rows) <= BROADCAST_ROWS else table
+
+
 def reshard(docs: DataFrame, old: Column, folder: str, shards: int, capacities: list[int] | None = None,
             key: str = "doc_id", text: str = "text", file_bytes: int = FILE_BYTES) -> DataFrame:
     """``docs`` with ``shard`` (from 0) and ``slot`` (place in the shard, without gaps from 0).
@@ -110,11 +118,11 @@ def reshard(docs: DataFrame, old: Column, folder: str, shards: int, capacities:
     block_bytes = max(1.0, sum(sizes.values()) / (shards * BLOCKS))
     names = sorted(sizes, key=lambda name: (name is not None, name))
     kind = rows.schema["old"].dataType.simpleString()
-    cuts = spark.createDataFrame([(name, i, math.ceil(sizes[name] / block_bytes)) for i, name in enumerate(names)],
-                                 f"old {kind}, number int, blocks int")
+    cuts = _small(spark, [(name, i, math.ceil(sizes[name] / block_bytes)) for i, name in enumerate(names)],
+                  f"_old {kind}, number int, blocks int")
 
     def in_blocks(table: DataFrame) -> DataFrame:
-        known = table.join(cuts.withColumnRenamed("old", "_old"), F.col("old").eqNullSafe(F.col("_old")))
+        known = table.join(cuts, F.col("old").eqNullSafe(F.col("_old")))
         return known.withColumn("block", F.pmod("hash", "blocks").cast("int")).drop("old", "_old", "hash", "blocks")
 
     # About shards * BLOCKS rows and one for each old shard.
@@ -131,7 +139,7 @@ def reshard(docs: DataFrame, old: Column, folder: str, shards: int, capacities:
         filled[new] += b.size
         slots[new] += b.n
     stays = not all(row[-1] for row in plan)
-    plan = spark.createDataFrame(plan, "number int, block int, shard int, file int, first long, changed boolean")
+    plan = _small(spark, plan, "number int, block int, shard int, file int, first long, changed boolean")
     order = Window.partitionBy("shard", "file").orderBy("number", "block", f"row.{key}")
     dealt = in_blocks(rows).join(plan, ["number", "block"])
     slot = (F.col("first") + F.row_number().over(order) - 1).alias("slot")
