@@ -24,7 +24,7 @@ from foldwise.session import materialize
 WORD = r"[A-Za-zÀ-ÿ]+"
 # Letters a word needs, its occurrences, and how many times more frequent its usual form is.
 LEAST_LETTERS, LEAST_COUNT, TIMES = 6, 5, 5
-# Words whose counts shape the upper levels of the trees, at most; all words are dealt by them.
+# Words whose counts shape the upper levels of the trees, about; all words are dealt by them.
 SAMPLE = 100_000
 # Words that a task searches, about, and words below one node of its own tree.
 TASK_WORDS, NODE_WORDS = 20_000, 128
@@ -138,7 +138,8 @@ def _trees(words: DataFrame, task_words: int) -> dict:
     """For each length the upper levels of its tree, whose ends are numbers of tasks."""
     sizes = {r.length: r["count"] for r in words.groupBy(F.char_length("word").alias("length")).count().collect()}
     sample: dict[int, list[str]] = {}
-    for row in words.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLE).collect():
+    share = min(1.0, SAMPLE / max(1, sum(sizes.values())))
+    for row in words.select("word").filter(F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < share * (1 << 30)).collect():
         sample.setdefault(len(row.word), []).append(row.word)
     ends = iter(range(1 << 62))
 
