@@ -34,13 +34,17 @@ def main() -> None:
     write.add_argument("job", choices=sorted(publish.JOBS))
     write.add_argument("tables")
     write.add_argument("out")
+    write.add_argument("--earlier", help="output folder of an earlier run, whose encodings gpt_features reuses")
     ap.add_argument("--master", default="local[*]")
     args = ap.parse_args()
+    if args.cmd == "write" and args.earlier and args.job != "gpt_features":
+        ap.error("only gpt_features can reuse an earlier run")
     spark = build_session(args.master)
     if args.cmd == "show":
         find_job(args.job)(spark, args.tables).show(args.rows, truncate=80)
     else:
-        print(publish.JOBS[args.job](spark, args.tables, args.out))
+        reused = {"earlier": args.earlier} if args.earlier else {}
+        print(publish.JOBS[args.job](spark, args.tables, args.out, **reused))
 
 
 if __name__ == "__main__":

@@ -16,7 +16,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.mathfn import clipped_log_loss
+from foldwise.functions import text as tx
+from foldwise.functions.mathfn import clipped_log_loss, sigmoid
+from foldwise.operators.text import clean_corpus
 from foldwise.session import materialize
 
 NB_SCORERS = ["words", "pairs", "prefixes"]
@@ -136,6 +138,47 @@ def cross_fit_words(docs: DataFrame, model_name: str, k: int = 5) -> DataFrame:
                          (1 / (1 + F.exp(-F.col("fit.z")))).alias("probability"))
 
 
+def word_odds(docs: DataFrame) -> DataFrame:
+    """How strongly each word marks a class: token, n_docs, n_positive, n_negative, log_odds.
+
+    ``docs`` has doc_id, label and tokens. Counts include repeats within a document; the odds are those of
+    class 1 against class 0 with one added to every count.
+    """
+    per_doc = docs.select("doc_id", "label", F.explode("tokens").alias("token")).groupBy("doc_id", "label", "token").agg(
+        F.count(F.lit(1)).alias("n"))
+    of = lambda c: F.sum(F.when(F.col("label") == c, F.col("n")).otherwise(0))
+    words = materialize(per_doc.groupBy("token").agg(
+        F.count(F.lit(1)).alias("n_docs"), of(1).alias("n_positive"), of(0).alias("n_negative")))
+    total = words.agg(F.sum("n_positive"), F.sum("n_negative"), F.count(F.lit(1))).first()
+    share = lambda name, n: F.ln((F.col(name) + 1) / F.lit(float((n or 0) + total[2] or 1)))
+    return words.withColumn("log_odds", share("n_positive", total[0]) - share("n_negative", total[1]))
+
+
+def save_word_scorer(docs: DataFrame, path: str) -> None:
+    """Fit multinomial naive Bayes on ``docs`` (doc_id, label, tokens) and store it in the new folder ``path``."""
+    word_odds(docs).select("token", "log_odds").write.parquet(f"{path}/words")
+    n = docs.agg(F.sum((F.col("label") == 1).cast("double")).alias("positive"), F.count(F.lit(1)).cast("double").alias("all"))
+    n.select((F.ln("positive") - F.ln(F.col("all") - F.col("positive"))).alias("log_odds")).write.parquet(f"{path}/prior")
+
+
+def score_texts(rows: DataFrame, scorer: str) -> DataFrame:
+    """Add the ``probability`` of class 1 to every row by its text, with a scorer that was saved before.
+
+    Each distinct text is scored once. Words that the scorer doesn't know count for nothing; without a
+    known word, the share of class 1 that the scorer was trained on remains.
+    """
+    spark, key = rows.sparkSession, "text_sha256"
+    words, prior = (spark.read.parquet(f"{scorer}/{part}") for part in ("words", "prior"))
+    start = prior.first()[0] or 0.0  # one class alone has no odds
+    rows = materialize(rows.withColumn(key, F.sha2("text", 256)))
+    texts = rows.select(key, "text").dropDuplicates([key])
+    tokens = clean_corpus(texts, keys=[key]).select(key, F.explode(tx.tokens(F.col("text"))).alias("token"))
+    sums = tokens.groupBy(key, "token").agg(F.count(F.lit(1)).alias("n")).join(words, "token").groupBy(key).agg(
+        F.sum(F.col("n") * F.col("log_odds")).alias("z"))
+    return rows.join(sums, key, "left").withColumn(
+        "probability", sigmoid(F.coalesce("z", F.lit(0.0)) + F.lit(start))).drop(key, "z")
+
+
 def with_blend(probs: DataFrame, name: str = "blend") -> DataFrame:
     """Append the mean probability over scorers as another scorer."""
     mean = probs.groupBy("doc_id", "fold", "label").agg(F.avg("probability").alias("probability"))

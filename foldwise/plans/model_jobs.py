@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions import text as tx
 from foldwise.operators import models
+from foldwise.operators.text import clean_corpus
 from foldwise.plans import common
 from foldwise.session import materialize
 from foldwise.sources.tables import read_table
@@ -26,6 +27,22 @@ def nb_cross_fit_report(spark: SparkSession, root: str) -> DataFrame:
     return models.fold_report(models.with_blend(probs))
 
 
+def _training_tokens(spark: SparkSession, root: str) -> DataFrame:
+    docs = common.labelled(spark, root).select("doc_id", "label", "text")
+    clean = clean_corpus(docs, keys=["doc_id", "label"])
+    return clean.select("doc_id", "label", tx.tokens(F.col("text")).alias("tokens"))
+
+
+def sentiment_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Every word of the labelled reviews with its counts by class and its log-odds of a positive one."""
+    return models.word_odds(_training_tokens(spark, root))
+
+
+def save_review_scorer(spark: SparkSession, root: str, path: str) -> None:
+    """Train the word scorer on all labelled reviews and store it in the new folder ``path``."""
+    models.save_word_scorer(materialize(_training_tokens(spark, root)), path)
+
+
 def cross_fit_text_classifier(spark: SparkSession, root: str, model_name: str = "counts_nb") -> DataFrame:
     """Long probability table of a word-count naive Bayes classifier fit per fold."""
     docs = common.cleaned_with_folds(spark, root).select(
@@ -161,3 +178,15 @@ def fold_token_drift(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.col("_unseen").cast("long")).alias("n_unseen_types"))
     return out.select(F.col("fold").cast("int"), "n_tokens", "n_unseen", "n_types", "n_unseen_types",
                       (F.col("n_unseen") / F.col("n_tokens")).alias("unseen_share"))
+
+
+# SQL (DuckDB dialect) over a table ``tokens`` (doc_id, label, token) of all tokens of the labelled reviews.
+SENTIMENT_TERMS_SQL = """
+WITH words AS (
+  SELECT token, count(DISTINCT doc_id) AS n_docs, count(*) FILTER (label = 1) AS n_positive,
+         count(*) FILTER (label = 0) AS n_negative FROM tokens GROUP BY token
+), total AS (SELECT sum(n_positive) AS p, sum(n_negative) AS n, count(*) AS v FROM words)
+SELECT token, n_docs, n_positive, n_negative,
+       ln((n_positive + 1) / (p + v)) - ln((n_negative + 1) / (n + v)) AS log_odds
+FROM words, total
+"""

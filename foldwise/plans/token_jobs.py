@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions import text as tx
-from foldwise.operators import features, text, vocab
+from foldwise.operators import encodings, features, text, vocab
 from foldwise.plans import common
 from foldwise.session import materialize
 from foldwise.sources.tables import read_table
@@ -102,14 +102,29 @@ def bert_classifier_features(spark: SparkSession, root: str) -> DataFrame:
 
 def gpt_encoded(spark: SparkSession, root: str) -> DataFrame:
     """Byte-pair ids of every document's standardized, lower-cased tokens."""
-    toks = text.token_arrays(gpt_text(spark, root))
-    return vocab.bpe_encode_documents(toks, merges(spark, root), bpe_vocab(spark, root), unk_id=0)
+    return encodings.encode_texts(common.documents(spark, root), merges(spark, root), bpe_vocab(spark, root))
 
 
-def gpt_classifier_features(spark: SparkSession, root: str) -> DataFrame:
-    """Fixed-length byte-pair inputs with start and classify tokens, fold and label."""
+def write_encodings(spark: SparkSession, root: str, path: str, earlier: str | None = None,
+                    docs: DataFrame | None = None) -> DataFrame:
+    """Store the byte-pair encodings of ``docs`` (by default the corpus below ``root``) in the new folder ``path``.
+
+    Those that the store ``earlier`` has are taken over; only new and changed documents are encoded.
+    """
+    stored = spark.read.parquet(earlier) if earlier else None
+    docs = common.documents(spark, root) if docs is None else docs
+    encodings.refresh_encodings(docs, merges(spark, root), bpe_vocab(spark, root), stored).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def gpt_classifier_features(spark: SparkSession, root: str, encoded: DataFrame | None = None) -> DataFrame:
+    """Fixed-length byte-pair inputs with start and classify tokens, fold and label.
+
+    ``encoded`` are stored encodings of the corpus; without them it is encoded here.
+    """
     n_vocab = bpe_vocab(spark, root).count()
-    framed = features.causal_features(gpt_encoded(spark, root), n_vocab, "ids", SEQ_LEN)
+    encoded = gpt_encoded(spark, root) if encoded is None else encoded.select("split", "doc_id", "ids")
+    framed = features.causal_features(encoded, n_vocab, "ids", SEQ_LEN)
     rows = _with_folds(spark, root, framed)
     return rows.select("split", "doc_id", F.col("fold").cast("int"), "input_ids", "input_mask", "position_ids",
                        F.coalesce(F.col("label"), F.lit(-1)).cast("int").alias("label"))

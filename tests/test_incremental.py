@@ -1,11 +1,20 @@
 """Repeated merges, several streams into one store, and folders with misleading names."""
 
 import datetime as dt
+import math
 import os
+from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
+from foldwise.functions.text import tokens
+from foldwise.operators.corpus import load_documents
+from foldwise.operators.encodings import refresh_encodings
+from foldwise.plans import common, model_jobs, token_jobs
 from foldwise.sources.files import read_labeled_corpus, read_unlabeled_corpus
-from foldwise.sources.tables import REVIEW_FILES
-from foldwise.streaming.ingest import DocumentStore, start_corpus_stream
+from foldwise.sources.tables import REVIEW_FILES, read_table
+from foldwise.streaming import ingest
 
 DAY = dt.datetime(2025, 1, 6)
 
@@ -15,20 +24,68 @@ def files(spark, *rows):
 
 
 def test_quarantine_has_each_rejected_row_once(spark, scratch):
-    store = DocumentStore(spark, f"{scratch}/store")
+    store = f"{scratch}/store"
     bad = [("train/pos/1.txt", "no score"), ("train/pos/2_8.txt", None)]
-    assert store.merge(files(spark, *bad, ("train/pos/3_9.txt", "good")), 0)
-    assert store.merge(files(spark, *bad, ("test/4.txt", "new")), 1)
-    assert sorted(r.path for r in store.quarantine().collect()) == ["train/pos/1.txt", "train/pos/2_8.txt"]
-    assert store.documents().count() == 2
+    ingest.add_files(files(spark, *bad, ("train/pos/3_9.txt", "good")), store)
+    ingest.add_files(files(spark, *bad, ("test/4.txt", "new")), store)
+    assert sorted(r.path for r in ingest.stored_rejects(spark, store).collect()) == ["train/pos/1.txt", "train/pos/2_8.txt"]
+    assert ingest.stored_documents(spark, store).count() == 2
 
 
 def test_second_stream_into_one_store(spark, scratch):
-    store = DocumentStore(spark, f"{scratch}/store")
+    store = f"{scratch}/store"
     for name in ("one", "two"):
         files(spark, (f"test/{len(name + name[0])}{ord(name[0])}.txt", name)).coalesce(1).write.parquet(f"{scratch}/{name}/part=1")
-        start_corpus_stream(spark, f"{scratch}/{name}/*", store.root, f"{scratch}/checkpoint-{name}").awaitTermination()
-    assert sorted(r.text for r in store.documents().collect()) == ["one", "two"]
+        ingest.start_corpus_stream(spark, f"{scratch}/{name}/*", store, f"{scratch}/checkpoint-{name}").awaitTermination()
+    assert sorted(r.text for r in ingest.stored_documents(spark, store).collect()) == ["one", "two"]
+
+
+def test_a_batch_written_twice_changes_nothing(spark, scratch, sf001):
+    listing, store = read_table(spark, sf001, "review_files"), f"{scratch}/store"
+    for _ in range(2):
+        ingest.add_files(listing, store)
+    want, _ = load_documents(listing)
+    assert ingest.stored_documents(spark, store).exceptAll(want).count() == want.exceptAll(ingest.stored_documents(spark, store)).count() == 0
+
+
+def probabilities(train: list, texts: dict) -> dict:
+    """Multinomial naive Bayes by its definition."""
+    counts = [Counter(t for label, tokens in train if label == c for t in tokens) for c in (0, 1)]
+    known, n = set(counts[0]) | set(counts[1]), [sum(label == c for label, _ in train) for c in (0, 1)]
+    total = [c.total() + len(known) for c in counts]
+    score = lambda c, tokens: math.log(n[c] / len(train)) + sum(math.log((counts[c][t] + 1) / total[c]) for t in tokens if t in known)
+    return {doc: 1 / (1 + math.exp(min(700, score(0, t) - score(1, t)))) for doc, t in texts.items()}
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_reviews_are_scored_as_they_land(spark, scratch, sf001, order):
+    """The result of a batch run, whatever the order of arrival, after a restart and with repeated files."""
+    model_jobs.save_review_scorer(spark, sf001, f"{scratch}/scorer")
+    listing = read_table(spark, sf001, "review_files").withColumn("part", F.pmod(F.xxhash64("path", "modified"), F.lit(4)))
+    for half in (0, 1)[::order]:
+        listing.filter(F.col("part") % 2 == half).write.partitionBy("part").parquet(f"{scratch}/landing/half={half}")
+        query = ingest.start_scoring_stream(spark, f"{scratch}/landing/*/*", f"{scratch}/scorer", f"{scratch}/store", f"{scratch}/checkpoint", 2)
+        query.awaitTermination()
+    rows = spark.read.parquet(f"{scratch}/store")
+    rows.limit(50).write.mode("append").parquet(f"{scratch}/store")
+    found = {r.doc_id: (r.probability, r.category) for r in ingest.stored_scores(spark, f"{scratch}/store").collect()}
+    docs = common.cleaned_with_folds(spark, sf001).select("split", "doc_id", "label", tokens(F.col("text")).alias("tokens")).collect()
+    want = probabilities([(r.label, r.tokens) for r in docs if r.split == "train"], {r.doc_id: r.tokens for r in docs if r.split == "test"})
+    assert found.keys() == want.keys()
+    assert all(abs(found[d][0] - p) < 1e-9 and found[d][1] == (p > 0.5) for d, p in want.items())
+
+
+def test_only_new_and_changed_texts_are_encoded(spark, sf001):
+    """The texts are made up for the test."""
+    merges, vocab = token_jobs.merges(spark, sf001), token_jobs.bpe_vocab(spark, sf001)
+    docs = lambda *rows: spark.createDataFrame(rows, "split string, doc_id long, text string")
+    first = refresh_encodings(docs(("train", 1, "a good film"), ("train", 2, "a bad film"), ("test", 1, "a bad film"), ("test", 5, None)), merges, vocab).checkpoint()
+    later = docs(("train", 1, "a good film"), ("train", 2, "a bad  film"), ("test", 3, "a good film"), ("test", 5, ""))
+    second = refresh_encodings(later, merges, vocab, first).checkpoint()
+    assert {(r.split, r.doc_id): r.reused for r in second.collect()} == {("train", 1): True, ("train", 2): False, ("test", 3): False, ("test", 5): True}
+    ids = lambda table: {(r.split, r.doc_id): r.ids for r in table.collect()}
+    assert ids(second) == ids(refresh_encodings(later, merges, vocab)) and ids(second)["test", 5] == []
+    assert refresh_encodings(later, merges, vocab, second).filter("NOT reused").count() == 0
 
 
 def test_review_folder_below_latest(spark, scratch):
