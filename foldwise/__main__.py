@@ -9,10 +9,10 @@ from __future__ import annotations
 import argparse
 
 from foldwise.plans import (corpus_jobs, log_jobs, model_jobs, pretraining_jobs, publish,
-                            score_jobs, stacking_jobs, token_jobs)
+                            review_jobs, score_jobs, stacking_jobs, token_jobs)
 from foldwise.session import build_session
 
-MODULES = [corpus_jobs, token_jobs, pretraining_jobs, score_jobs, stacking_jobs, model_jobs, log_jobs]
+MODULES = [corpus_jobs, token_jobs, pretraining_jobs, score_jobs, stacking_jobs, model_jobs, log_jobs, review_jobs]
 
 
 def find_job(name: str):

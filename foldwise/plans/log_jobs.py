@@ -18,6 +18,11 @@ def select_checkpoints(spark: SparkSession, root: str) -> DataFrame:
     return metrics.best_checkpoints(read_table(spark, root, "run_log"))
 
 
+def compare_training_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Training runs ranked within their model and fold, with settings and best results."""
+    return metrics.compare_runs(read_table(spark, root, "run_log"))
+
+
 def ingest_metric_log(spark: SparkSession, root: str) -> DataFrame:
     """Training-log records through the JSON-lines metrics store into typed evaluation rows."""
     store = work_dir(spark, "metric-log")
@@ -72,6 +77,23 @@ SELECT runs.run_id, model, CAST(fold AS INTEGER) AS fold, acc_record_no, acc_n_u
 FROM runs LEFT JOIN acc USING (run_id) LEFT JOIN cost USING (run_id)
 """
 
+COMPARE_TRAINING_RUNS_SQL = f"""
+WITH best AS ({SELECT_CHECKPOINTS_SQL}),
+updates AS (SELECT run_id, max(n_updates) AS n_updates FROM run_log WHERE record_no >= 1 GROUP BY run_id),
+settings AS (
+  SELECT run_id, CASE WHEN json_valid(settings) THEN settings END AS s FROM run_log WHERE record_no = 0
+  QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY time DESC, settings DESC NULLS LAST) = 1
+), numbers AS (
+  SELECT run_id, {", ".join(f"CASE WHEN json_type(s, '$.{name}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN "
+                            f"CAST(s ->> '$.{name}' AS {kind}) END AS {name}" for name, kind in metrics.RUN_SETTINGS.items())}
+  FROM settings
+), scaled AS (SELECT * REPLACE (best_va_acc / CASE WHEN model = 'gpt' THEN 100.0 ELSE 1.0 END AS best_va_acc) FROM best)
+SELECT run_id, model, fold, CAST(row_number() OVER (PARTITION BY model, fold ORDER BY best_va_acc DESC NULLS LAST,
+         best_va_cost ASC NULLS LAST, run_id) AS INTEGER) AS place,
+       n_batch, lr, n_ctx, seed, n_updates, acc_n_updates, best_va_acc, best_va_cost
+FROM scaled JOIN updates USING (run_id) LEFT JOIN numbers USING (run_id)
+"""
+
 INGEST_METRIC_LOG_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM run_log WHERE record_no >= 1),
 latest AS (SELECT * FROM ev QUALIFY row_number() OVER (PARTITION BY run_id, record_no ORDER BY time DESC) = 1)

@@ -63,8 +63,12 @@ def cv_summary(spark: SparkSession, root: str) -> DataFrame:
         F.col("fold").cast("int"), "learner", "mean_accuracy")
 
 
-def stacked_submission(spark: SparkSession, root: str) -> DataFrame:
-    """Majority over the five fold ensembles' votes for every complete test document."""
-    train, test = _tables(spark, root)
-    _, ensembles = stacking.cross_validate(train)
-    return stacking.stacked_classes(ensembles, test)
+def stacked_submission(spark: SparkSession, root: str, ensembles: dict | None = None) -> DataFrame:
+    """Majority over the five fold ensembles' votes for every complete test document.
+
+    ``ensembles`` are fitted ones by fold, as cross-validation returns and stores them; without them
+    they are fit here.
+    """
+    if ensembles is None:
+        _, ensembles = stacking.cross_validate(materialize(common.level_two(spark, root)))
+    return stacking.stacked_classes(ensembles, common.test_features(spark, root))

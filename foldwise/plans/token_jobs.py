@@ -130,6 +130,26 @@ def gpt_classifier_features(spark: SparkSession, root: str, encoded: DataFrame |
                        F.coalesce(F.col("label"), F.lit(-1)).cast("int").alias("label"))
 
 
+def sequence_length_report(spark: SparkSession, root: str, lengths=(128, 256, 512)) -> DataFrame:
+    """Per tokenizer and maximum length: documents cut, pieces kept, and its scorer's accuracy on both kinds.
+
+    Two places of a sequence go to special tokens. Each text is encoded once per tokenizer.
+    """
+    pieces = {"wordpiece": wordpiece_encode(spark, root).select("split", "doc_id", F.size("piece_ids").alias("n")),
+              "bpe": gpt_encoded(spark, root).select("split", "doc_id", F.size("ids").alias("n"))}
+    sizes = [df.withColumn("tokenizer", F.lit(name)) for name, df in pieces.items()]
+    tokenizer = F.when(F.col("model") == "bert", "wordpiece").when(F.col("model") == "gpt", "bpe").alias("tokenizer")
+    right = ((F.col("probability") > 0.5).cast("int") == F.col("label")).cast("double").alias("right")
+    told = common.out_of_fold(spark, root).select(F.lit("train").alias("split"), "doc_id", tokenizer, right)
+    rows = sizes[0].unionByName(sizes[1]).join(told.filter("tokenizer IS NOT NULL"), ["split", "doc_id", "tokenizer"], "left")
+    each = rows.withColumn("max_len", F.explode(F.array(*map(F.lit, lengths)))).withColumn("room", F.col("max_len") - 2)
+    cut = F.col("n") > F.col("room")
+    return each.groupBy("tokenizer", "max_len").agg(
+        F.count(F.lit(1)).alias("n_docs"), F.count(F.when(cut, 1)).alias("n_cut"),
+        F.try_divide(F.sum(F.least("n", "room")), F.sum("n")).alias("kept_share"),
+        F.avg(F.when(cut, F.col("right"))).alias("accuracy_cut"), F.avg(F.when(~cut, F.col("right"))).alias("accuracy_whole"))
+
+
 def next_token_targets(spark: SparkSession, root: str) -> DataFrame:
     """Next-token targets and mask of the causal transformer's inputs."""
     return features.next_token_targets(gpt_classifier_features(spark, root), SEQ_LEN).select(

@@ -267,3 +267,12 @@ def test_basic_words_fast_paths_match_specification():
     # Made-up odd text for the test: separators, zero-width and replacement characters.
     for t in ["Café naïve x​y—z�!", "a\x0bb\x0cc\x1fd\x7fe", "It's 10/10!!"]:
         assert vocab.basic_words(t) == vocab.basic_words_by_char(t)
+
+
+def test_run_settings_that_are_no_numbers(spark):
+    """The records are made up for the test."""
+    rows = [(1, 1.0, '{"n_batch": 8, "lr": 1e-3, "n_ctx": 512, "seed": 9000000000}'), (1, 1.0, '{"n_batch": 4}'), (1, 0.5, '{"n_batch": 99}'),
+            (2, 1.0, '{"n_batch": "8", "lr": null, "n_ctx": [1], "seed": true}'), (3, 1.0, "no json"), (4, 1.0, None), (5, 1.0, "[1]")]
+    log = spark.createDataFrame([(r, "gpt", 0, 0, t, s) for r, t, s in rows], "run_id long, model string, fold int, record_no int, time double, settings string")
+    found = {r.run_id: tuple(r)[4:] for r in metrics.run_settings(log).collect()}
+    assert found == {1: (8, 0.001, 512, 9_000_000_000)} | {i: (None,) * 4 for i in range(2, 6)}

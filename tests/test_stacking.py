@@ -66,6 +66,29 @@ def test_kernel_svm_close_to_exact(spark, tables):
     assert (exact != approx).mean() <= 0.03
 
 
+def test_logistic_stackers_reach_the_optimum(tables):
+    """The gradient of the penalized loss vanishes for the stacker of all rows and for those of every fold."""
+    train, _ = tables
+    rows = train.toPandas()
+    for fold, found in (stacking.LogisticStacker.fit_folds(train, [None, 0, 3])).items():
+        own = rows[rows.fold != fold] if fold is not None else rows
+        x, y = np.column_stack([own[stacking.MODELS].to_numpy(), np.ones(len(own))]), own.label.to_numpy()
+        w = np.zeros(4)
+        for _ in range(100):
+            p = 1 / (1 + np.exp(-x @ w))
+            penalty = np.array([1.0, 1.0, 1.0, 0.0])
+            w -= np.linalg.solve((x.T * (p * (1 - p))) @ x + np.diag(penalty), x.T @ (p - y) + penalty * w)
+        assert np.abs(np.append(found.weights, found.intercept) - w).max() < 1e-6
+
+
+def test_fold_stackers_equal_single_fits(tables):
+    train, test = tables
+    for learner, score in ((stacking.GaussianNBStacker, "probability"), (stacking.KernelSVMStacker, "decision")):
+        both = [learner.fit_folds(train, [1])[1], learner.fit(train.filter("fold <> 1"))]
+        a, b = (getattr(m, score)(test, "s").orderBy("doc_id").toPandas().s for m in both)
+        assert ((a > (score == "probability") / 2) == (b > (score == "probability") / 2)).mean() > 0.98
+
+
 def test_stacker_laws(spark, sf001, tables):
     train, test = tables
     lr = stacking.LogisticStacker.fit(train).probability(test, "p").select("doc_id", (F.col("p") > 0.5).cast("int").alias("lr"))
