@@ -1,52 +1,50 @@
 """Global positions, reproducible shuffles, folds, batches and shards.
 
 A global row number over an unpartitioned window runs in one task.  Here the
-order key is first cut into range buckets (by a uniform hash, or by quantile
-boundaries), the small table of bucket counts gives each bucket its starting
+order key is first cut into ranges (of a uniform hash, or of the whole sort
+key), the small table of bucket counts gives each bucket its starting
 offset, and rows are numbered within their bucket in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.hashing import unit_hash
+from foldwise.session import materialize
 
 # Seed of the corpus shuffle that fixes every document's fold.
 SHUFFLE_SEED = 169169961
 DEFAULT_BUCKETS = 1024
 
 
-def _quantile_bucket(df: DataFrame, col: str, n_buckets: int) -> tuple[DataFrame, str]:
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.approxQuantile(col, probs, 1.0 / (4 * n_buckets)) if probs else []
-    splits = sorted({float(b) for b in bounds if b is not None})
-    splits = [float("-inf")] + splits + [float("inf")]
-    tmp = df.withColumn("_qkey", F.col(col).cast("double"))
-    out = Bucketizer(splits=splits, inputCol="_qkey", outputCol="_bucket",
-                     handleInvalid="keep").transform(tmp).drop("_qkey")
-    return out, "_bucket"
+def _number_by_range(df: DataFrame, order_by: list, within: list[str], out: str, total: str | None) -> DataFrame:
+    """Number rows by their place in ranges of the whole sort key, so that ties spread over many tasks."""
+    ranged = df.repartitionByRange(*within, *order_by).sortWithinPartitions(*within, *order_by)
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # counts the rows of a partition
+    placed = materialize(ranged.withColumns({"_part": F.spark_partition_id(), "_at": place}))
+    runs = placed.groupBy(*within, "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_bn"))
+    before = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0)))
+    if total:
+        runs = runs.withColumn(total, F.sum("_bn").over(Window.partitionBy(*within)))
+    joined = placed.join(F.broadcast(runs.drop("_bn")), [*within, "_part"])
+    return joined.withColumn(out, F.col("_off") + F.col("_at") - F.col("_first")).drop("_part", "_at", "_first", "_off")
 
 
 def number_rows(df: DataFrame, order_by: list, within: list[str] | None = None,
-                out: str = "row_no", bucket: Column | None = None,
-                n_buckets: int = DEFAULT_BUCKETS, total: str | None = None) -> DataFrame:
+                out: str = "row_no", bucket: Column | None = None, total: str | None = None) -> DataFrame:
     """Add a 0-based row number in ``order_by`` order within each ``within`` group.
 
-    ``bucket`` must be non-decreasing in the ordering; by default it comes from
-    approximate quantiles of the first order column.  Only the bucket-count
-    table (groups x buckets rows, a fixed bound) is broadcast.
+    Rows are numbered in parallel within ranges of the sort key, which Spark samples, or within the
+    buckets of ``bucket``, a column that never decreases in the ordering. Only the table of range
+    sizes (at most groups x ranges rows, a fixed bound) is broadcast. Ranges need ``df`` twice.
     """
     within = list(within or [])
     if bucket is None:
-        first = order_by[0] if isinstance(order_by[0], str) else None
-        if first is None:
-            raise ValueError("give a bucket column when ordering by an expression")
-        keyed, bcol = _quantile_bucket(df, first, n_buckets)
-    else:
-        keyed, bcol = df.withColumn("_bucket", bucket), "_bucket"
+        return _number_by_range(df, order_by, within, out, total)
+    keyed, bcol = df.withColumn("_bucket", bucket), "_bucket"
     counts = keyed.groupBy(*within, bcol).agg(F.count(F.lit(1)).alias("_bn"))
     before = Window.partitionBy(*within).orderBy(bcol).rowsBetween(
         Window.unboundedPreceding, -1)

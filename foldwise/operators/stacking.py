@@ -232,25 +232,14 @@ class KernelSVMStacker:
             fitted[fold] = cls(w, b, coef[:-1], float(coef[-1]), tuple(cols))
         return fitted
 
-    @staticmethod
-    def _rff(w, b, cols) -> Column:
-        scale = math.sqrt(2.0 / len(b))
-        params = F.array(*[F.struct(F.array(*[F.lit(float(v)) for v in row]).alias("w"),
-                                    F.lit(float(bi)).alias("b")) for row, bi in zip(w, b)])
-        x = [F.col(c) for c in cols]
-
-        def one(p):
-            inner = p["b"]
-            for j, xc in enumerate(x):
-                inner = inner + p["w"][j] * xc
-            return F.lit(scale) * F.cos(inner)
-        return F.transform(params, one)
-
     def decision(self, df: DataFrame, out: str = "svm_margin") -> DataFrame:
-        coef = F.array(*[F.lit(float(v)) for v in self.coef])
-        prods = F.zip_with(self._rff(self.weights, self.offsets, self.cols), coef, lambda a, c: a * c)
-        margin = F.aggregate(prods, F.lit(self.intercept), lambda acc, v: acc + v)
-        return df.withColumn(out, margin)
+        scale, w, b, coef, intercept = math.sqrt(2.0 / len(self.offsets)), self.weights, self.offsets, self.coef, self.intercept
+
+        @F.pandas_udf("double")
+        def margin(x: pd.DataFrame) -> pd.Series:
+            return pd.Series(scale * np.cos(x.to_numpy() @ w.T + b) @ coef + intercept)
+
+        return df.withColumn(out, margin(F.struct(*self.cols)))
 
 
 @dataclass

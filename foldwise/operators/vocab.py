@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwise.operators.ordering import number_rows
+from foldwise.session import materialize
 
 # Special word-piece tokens and their ids in the uncased vocabulary.
 WORDPIECE_SPECIALS = {"[PAD]": 0, "[UNK]": 100, "[CLS]": 101, "[SEP]": 102, "[MASK]": 103}
@@ -51,7 +52,7 @@ def build_vocabulary(tokens: DataFrame, folds: DataFrame, k: int = 5,
     kept = (exploded.withColumn("count", count.cast("long"))
             .filter(F.col("count") >= min_count)
             .withColumn("_neg", -F.col("count")))
-    numbered = number_rows(kept, ["_neg", "token"], within=["fold"], out="token_id")
+    numbered = number_rows(materialize(kept), ["_neg", "token"], within=["fold"], out="token_id")
     return numbered.select(F.col("fold").cast("int"), "token",
                            F.col("token_id").cast("int"), "count")
 

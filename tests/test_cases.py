@@ -276,3 +276,18 @@ def test_run_settings_that_are_no_numbers(spark):
     log = spark.createDataFrame([(r, "gpt", 0, 0, t, s) for r, t, s in rows], "run_id long, model string, fold int, record_no int, time double, settings string")
     found = {r.run_id: tuple(r)[4:] for r in metrics.run_settings(log).collect()}
     assert found == {1: (8, 0.001, 512, 9_000_000_000)} | {i: (None,) * 4 for i in range(2, 6)}
+
+
+def test_numbering_spreads_ties(spark):
+    """A third of all rows ties in the first column; no range gets more than a part of them."""
+    rows = spark.range(30_000).selectExpr("id % 2 AS g", "IF(id % 3 = 0, 0, id) AS n", "id", "int(0) AS row")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows share a task
+    try:
+        numbered = ordering.number_rows(rows.repartition(5), ["n", "id"], within=["g"], total="all")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    found = numbered.orderBy("g", "row_no").collect()
+    assert [(r.g, r.n, r.id) for r in found] == sorted((i % 2, 0 if i % 3 == 0 else i, i) for i in range(30_000))
+    assert [r.row_no for r in found] == [*range(15_000)] * 2 and {r["all"] for r in found} == {15_000}
+    parts = numbered.filter("n = 0").groupBy(F.spark_partition_id()).count()
+    assert parts.agg(F.max("count")).first()[0] < 5_000

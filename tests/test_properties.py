@@ -26,7 +26,7 @@ def test_folds_do_not_depend_on_partitioning(spark, sf001):
 
 def test_number_rows_generic(spark):
     df = spark.createDataFrame([(s, i * 7 % 101) for s in ("a", "b") for i in range(101)], "g string, k long")
-    out = ordering.number_rows(df, ["k"], within=["g"], n_buckets=8)
+    out = ordering.number_rows(df, ["k"], within=["g"])
     for g in ("a", "b"):
         rows = sorted((r["k"], r["row_no"]) for r in out.filter(F.col("g") == g).collect())
         assert [r[1] for r in rows] == list(range(101))
