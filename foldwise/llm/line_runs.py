@@ -108,17 +108,21 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, key: str
                           text: str = "text") -> DataFrame:
     """``docs`` without later copies of repeated runs, plus ``lines_deleted`` (long).
 
-    Other columns and all rows stay; a text whose lines all go is empty, and a null one stays null.
+    Other columns and all rows stay; a text whose lines all go is empty, and a null one stays null. A
+    column that is already named lines_deleted is replaced.
     """
     places = F.flatten(F.collect_set(F.sequence("from_no", "to_no")))
     runs = repeated_runs(docs, min_words, key, text).groupBy(F.col(key).alias("_doc")).agg(
         F.array_distinct(places).alias("_deleted"))
-    joined = docs.join(runs, F.col(key) == F.col("_doc"), "left")
-    kept = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains("_deleted", i))
-    return joined.withColumns({
-        text: F.when(F.col("_deleted").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")),
-        "lines_deleted": F.coalesce(F.size("_deleted"), F.lit(0)).cast("long"),
-    }).select(*docs.columns, "lines_deleted")
+    columns = [c for c in docs.columns if c != "lines_deleted"]
+    # In a struct, the columns can't clash with those of the runs.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"))
+    of = lambda name: F.col("_row")[name]
+    joined = rows.join(runs, of(key) == F.col("_doc"), "left")
+    kept = F.filter(F.split(of(text), "\n"), lambda line, i: ~F.array_contains("_deleted", i))
+    left = F.when(F.col("_deleted").isNull(), of(text)).otherwise(F.array_join(kept, "\n"))
+    return joined.select(*[(left if c == text else of(c)).alias(c) for c in columns],
+                         F.coalesce(F.size("_deleted"), F.lit(0)).cast("long").alias("lines_deleted"))
 
 
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:

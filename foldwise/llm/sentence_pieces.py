@@ -28,6 +28,8 @@ MARKER = "▁"
 CHUNK = re.compile(" +[^ ]*")
 # Distinct chunks a worker keeps between batches; past this the table starts afresh.
 TABLE_SIZE = 200_000
+# Characters of the longest chunk it keeps. Texts without spaces are chunks of their own and rarely come again.
+KEPT_CHARS = 64
 # Characters of the texts that are segmented and returned together.
 SLICE_CHARS = 1_000_000
 
@@ -66,13 +68,18 @@ class ChunkTable:
         if len(self.entries) > TABLE_SIZE:
             self.entries.clear()
             self.altered.clear()
-        self.segment(list(set(chain.from_iterable(chunked)).difference(self.entries)))
+        new = list(set(chain.from_iterable(chunked)).difference(self.entries))
+        self.segment(new)
         end, look_up = str(self.model.eos_id()), self.entries.__getitem__
         for text, chunks in zip(texts, chunked):
             ids = " ".join([*map(look_up, chunks), end])
             if not self.altered.keys().isdisjoint(chunks):
                 text = " ".join([self.altered.get(c, c[1:]) for c in chunks])
             yield ids, text
+        for chunk in new:
+            if len(chunk) > KEPT_CHARS:
+                del self.entries[chunk]
+                self.altered.pop(chunk, None)
 
 
 @lru_cache(maxsize=1)

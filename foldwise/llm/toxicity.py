@@ -198,13 +198,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS,
     return ToxicityModel(stems, fit_curve(found[["total", "most", "share"]].to_numpy(), found.toxic.to_numpy()))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add ``score`` (0 to 1, higher for toxic texts) to every row; a null text counts as empty."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "score") -> DataFrame:
+    """Add column ``out`` (0 to 1, higher for toxic texts) to every row; a null text counts as empty."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(texts))
 
-    return docs.withColumn("score", score(F.col(text)))
+    return docs.withColumn(out, score(F.col(text)))
 
 
 def held_out(key: str = "doc_id"):

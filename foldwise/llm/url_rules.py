@@ -27,6 +27,9 @@ SUPPORT = 0.01
 CONFIDENCE = 0.95
 PARTS = 3
 
+# URLs that a combination needs, however few are labelled.
+LEAST_URLS = 10
+
 
 def host(url: Column) -> Column:
     """The host with A-Z lower-cased; empty for null and for URLs without ``://``."""
@@ -57,12 +60,13 @@ def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float
     """Combinations of parts that mean "block": ``combination``, ``confidence``.
 
     ``labelled`` has ``parts`` and ``verdict``. The number of combinations is bounded by the
-    support, not by the number of URLs. No labelled URL, no rule.
+    support, not by the number of URLs. A combination that fewer than ``LEAST_URLS`` URLs have is no rule.
     """
     marked = labelled.select(F.when(F.col("verdict") == "block", F.concat("parts", F.array(F.lit("verdict:block"))))
                              .otherwise(F.col("parts")).alias("items")).filter(F.size("items") > 0)
-    sets = FPGrowth(minSupport=support, minConfidence=confidence).fit(marked).freqItemsets
-    sets = materialize(sets.filter(F.size("items") <= PARTS + 1))
+    share = max(support, LEAST_URLS / max(1, marked.count()))
+    sets = FPGrowth(minSupport=min(1.0, share), minConfidence=confidence).fit(marked).freqItemsets
+    sets = materialize(sets.filter((F.size("items") <= PARTS + 1) & (F.col("freq") >= LEAST_URLS)))
     blocked = F.array_contains("items", "verdict:block")
     key = lambda items: F.sort_array(items)
     both = sets.filter(blocked).select(key(F.array_remove("items", "verdict:block")).alias("combination"),

@@ -56,10 +56,11 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0)
     payload = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.filter("page_id IS NOT NULL").select("page_id", "url", payload.alias("html"),
                                                        F.sha1(payload.cast("binary")).alias("sha1"))
-    firsts = (pages.filter(F.octet_length("html") >= least_revisit_bytes).groupBy("sha1")
-              .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
-    typed = pages.join(firsts, "sha1", "left").withColumn(
-        "refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first")))
+    # Equal pages meet by their keys alone; each payload then goes to its own page's task.
+    keys = pages.filter(F.octet_length("html") >= least_revisit_bytes).select("page_id", "sha1")
+    firsts = keys.groupBy("sha1").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    revisits = keys.distinct().join(firsts, "sha1").filter("refers_to <> page_id")
+    typed = pages.join(revisits, ["page_id", "sha1"], "left")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = fs.FileSystem.from_uri(folder)

@@ -22,8 +22,8 @@ def without_repeats(docs: dict, min_words: int) -> dict:
 
 
 def check(spark, docs: dict, min_words: int) -> dict:
-    rows = [(d, t, "other", 7) for d, t in docs.items()]
-    df = spark.createDataFrame(rows, "doc_id long, text string, first string, n int")
+    rows = [(d, t, "other", 7, 8, 9) for d, t in docs.items()]
+    df = spark.createDataFrame(rows, "doc_id long, text string, first string, n int, _doc int, lines_deleted int")
     found = {r.doc_id: r for r in delete_repeated_lines(df, min_words).collect()}
     assert {d: r.text for d, r in found.items()} == without_repeats(docs, min_words)
     assert all(r.first == "other" for r in found.values())
