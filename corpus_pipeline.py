@@ -19,7 +19,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     model = toxicity.fit_toxicity(docs, labels.filter(~toxicity.held_out()))
-    return toxicity.score_toxicity(docs, model).filter("score < 0.5").drop("score")
+    scored = toxicity.score_toxicity(docs, model, out="_toxicity")
+    return scored.filter("_toxicity < 0.5").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
