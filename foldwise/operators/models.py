@@ -242,7 +242,7 @@ def with_vector_features(df: DataFrame, col: str = "vector") -> DataFrame:
 
 # ---------------------------------------------------------- bigram language model
 
-START, UNKNOWN = "<s>", "<unk>"
+START = "<s>"
 
 
 def fold_bigram_lm(docs: DataFrame, k: int = 5) -> DataFrame:
@@ -250,50 +250,27 @@ def fold_bigram_lm(docs: DataFrame, k: int = 5) -> DataFrame:
 
     ``docs``: doc_id, fold, tokens.  Returns fold, n_tokens, cross_entropy,
     perplexity.
+
+    Pairs of neighbouring tokens are counted once, by fold of the document; all else follows from
+    these counts. A held-out token that the training text lacks needs no stand-in: no training pair
+    has it, so it counts zero either way.
     """
-    seq = docs.select("doc_id", "fold", F.concat(F.array(F.lit(START)), F.col("tokens")).alias("seq"))
-    # Token counts by fold of the document (for the training vocabulary).
-    tok = docs.select("fold", F.explode("tokens").alias("token"))
-    tok_stats = tok.groupBy("token").agg(
-        F.count(F.lit(1)).alias("_t"),
-        *[F.sum((F.col("fold") == f).cast("long")).alias(f"_c{f}") for f in range(k)])
-    tok_stats = tok_stats.select("token", "_t", F.array(*[F.col(f"_c{f}") for f in range(k)]).alias("_by"))
-    vocab_size = (tok_stats.select("_t", "_by", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("fold"))
-                  .filter(F.col("_t") - F.element_at("_by", F.col("fold") + 1) > 0)
-                  .groupBy("fold").agg((F.count(F.lit(1)) + 1).alias("_vsize")))
-    # Training pair counts by fold.
-    idx = F.sequence(F.lit(1), F.size("seq") - 1)
-    pair_struct = F.transform(idx, lambda i: F.struct(F.col("seq")[i - 1].alias("v"), F.col("seq")[i].alias("w")))
-    pairs = seq.select("doc_id", "fold", F.explode(F.when(F.size("seq") >= 2, pair_struct)).alias("p")) \
-        .select("doc_id", "fold", "p.v", "p.w")
-    by_fold = [F.sum((F.col("fold") == f).cast("long")).alias(f"_c{f}") for f in range(k)]
-    pair_stats = pairs.groupBy("v", "w").agg(F.count(F.lit(1)).alias("_t"), *by_fold)
-    pair_stats = pair_stats.select("v", "w", "_t", F.array(*[F.col(f"_c{f}") for f in range(k)]).alias("_by"))
-    first_stats = pairs.groupBy("v").agg(F.count(F.lit(1)).alias("_t"), *by_fold)
-    first_stats = first_stats.select("v", "_t", F.array(*[F.col(f"_c{f}") for f in range(k)]).alias("_by"))
-    # Validation tokens mapped to <unk> when unseen in their fold's training text.
-    val_tok = seq.select("doc_id", "fold", F.posexplode("seq").alias("pos", "token"))
-    mapped = (val_tok.join(tok_stats, "token", "left")
-              .withColumn("_train", F.col("_t") - F.element_at("_by", F.col("fold") + 1))
-              .withColumn("mtok", F.when((F.col("pos") == 0) | (F.col("_train") > 0), F.col("token"))
-                          .otherwise(F.lit(UNKNOWN))))
-    grouped = mapped.groupBy("doc_id", "fold").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "mtok"))).alias("_items"))
-    mseq = grouped.select("doc_id", "fold", F.transform("_items", lambda s: s["mtok"]).alias("seq"))
-    midx = F.sequence(F.lit(1), F.size("seq") - 1)
-    vpairs = mseq.select("fold", F.explode(F.when(F.size("seq") >= 2, F.transform(
-        midx, lambda i: F.struct(F.col("seq")[i - 1].alias("v"), F.col("seq")[i].alias("w"))))).alias("p")) \
-        .select("fold", "p.v", "p.w")
-    ps = pair_stats.withColumnsRenamed({"_t": "_pt", "_by": "_pby"})
-    fs = first_stats.withColumnsRenamed({"_t": "_ft", "_by": "_fby"})
-    scored = (vpairs.join(ps, ["v", "w"], "left").join(fs, "v", "left")
-              .join(F.broadcast(vocab_size), "fold"))
-    c_vw = F.coalesce(F.col("_pt") - F.element_at("_pby", F.col("fold") + 1), F.lit(0))
-    c_v = F.coalesce(F.col("_ft") - F.element_at("_fby", F.col("fold") + 1), F.lit(0))
-    loss = -F.ln((c_vw + 1).cast("double") / (c_v + F.col("_vsize")).cast("double"))
-    out = scored.groupBy("fold").agg(F.count(F.lit(1)).alias("n_tokens"), F.avg(loss).alias("cross_entropy"))
-    return out.select(F.col("fold").cast("int"), "n_tokens", "cross_entropy",
-                      F.exp("cross_entropy").alias("perplexity"))
+    before = F.slice(F.concat(F.array(F.lit(START)), F.col("tokens")), F.lit(1), F.size("tokens"))
+    pairs = docs.select("fold", F.explode(F.arrays_zip(before.alias("v"), F.col("tokens").alias("w"))).alias("p"))
+    in_fold = [F.count(F.when(F.col("fold") == f, 1)) for f in range(k)]
+    counts = materialize(pairs.groupBy("p.v", "p.w").agg(F.array(*in_fold).alias("_pair")))
+    total = lambda by_fold: F.aggregate(by_fold, F.lit(0).cast("long"), lambda a, n: a + n)
+    of_word = lambda word, out: counts.groupBy(word).agg(F.array(*[F.sum(F.col("_pair")[f]) for f in range(k)]).alias(out))
+    # Every token is the second one of a pair. One more word stands for unseen ones.
+    known = of_word("w", "_word").withColumn("_all", total(F.col("_word")))
+    sizes = known.agg(F.array(*[F.count(F.when(F.col("_all") > F.col("_word")[f], 1)) + 1 for f in range(k)])).first()[0]
+    joined = counts.join(of_word("v", "_first"), "v").withColumns({"_pairs": total(F.col("_pair")), "_firsts": total(F.col("_first"))})
+    held = joined.select("_pairs", "_firsts", F.posexplode(F.arrays_zip(
+        F.col("_pair").alias("n"), F.col("_first").alias("first"), F.array(*map(F.lit, sizes)).alias("size"))).alias("fold", "own"))
+    loss = -F.ln((F.col("_pairs") - F.col("own.n") + 1) / (F.col("_firsts") - F.col("own.first") + F.col("own.size")))
+    out = held.filter("own.n > 0").groupBy("fold").agg(
+        F.sum("own.n").alias("n_tokens"), (F.sum(loss * F.col("own.n")) / F.sum("own.n")).alias("cross_entropy"))
+    return out.select("fold", "n_tokens", "cross_entropy", F.exp("cross_entropy").alias("perplexity"))
 
 
 # ---------------------------------------------------------- batched scoring

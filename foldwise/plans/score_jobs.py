@@ -196,6 +196,48 @@ SELECT model, fold, count(*) AS n, sum(CASE WHEN category = label THEN 1 ELSE 0
 FROM val_labelled GROUP BY model, fold
 """
 
+_CLASS_COUNTS_SQL = """
+  SELECT {keys}, c, count(*) AS n, count(*) FILTER (label = c) AS support,
+         coalesce(count(*) FILTER (category = c AND label = c) / nullif(count(*) FILTER (category = c), 0), 0) AS precision,
+         coalesce(count(*) FILTER (category = c AND label = c) / nullif(count(*) FILTER (label = c), 0), 0) AS recall
+  FROM val_labelled, (VALUES (0), (1)) classes(c) GROUP BY {keys}, c
+"""
+_F1_SQL = "CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END"
+
+LEVEL_ONE_CV_REPORT_SQL = common.VALID_SCORES_SQL_CTE + f"""
+, counts AS ({_CLASS_COUNTS_SQL.format(keys="model")}), scored AS (SELECT *, {_F1_SQL} AS f1 FROM counts)
+, overall AS (
+  SELECT model, avg(CASE WHEN category = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+         avg(CASE WHEN probability IN (0, 1) THEN CASE WHEN probability = label THEN 0.0 ELSE 100.0 END
+             ELSE {_LOG_LOSS_SQL} END) AS log_loss
+  FROM val_labelled GROUP BY model
+)
+SELECT model, a.n, accuracy, log_loss, a.precision AS precision_0, a.recall AS recall_0, a.f1 AS f1_0,
+       b.precision AS precision_1, b.recall AS recall_1, b.f1 AS f1_1, (a.f1 + b.f1) / 2 AS macro_f1
+FROM overall JOIN scored a USING (model) JOIN scored b USING (model) WHERE a.c = 0 AND b.c = 1
+"""
+
+CLASSIFICATION_REPORT_BY_FOLD_SQL = common.VALID_SCORES_SQL_CTE + f"""
+, counts AS ({_CLASS_COUNTS_SQL.format(keys="model, fold")}), scored AS (SELECT *, {_F1_SQL} AS f1 FROM counts)
+SELECT model, fold, CAST(c AS VARCHAR) AS class_name, precision, recall, f1, support FROM scored
+UNION ALL
+SELECT model, fold, 'macro avg', avg(precision), avg(recall), avg(f1), max(n) FROM scored GROUP BY model, fold
+UNION ALL
+SELECT model, fold, 'weighted avg', sum(precision * support) / max(n), sum(recall * support) / max(n),
+       sum(f1 * support) / max(n), max(n) FROM scored GROUP BY model, fold
+"""
+
+BLEND_CV_REPORT_SQL = common.VALID_SCORES_SQL_CTE + f"""
+, blends AS (
+  SELECT 'mean' AS blend, fold, label, (ulmfit + gpt + bert) / 3 AS probability FROM level2
+  UNION ALL SELECT 'weighted', fold, label, (2 * bert + 3 * ulmfit + 2 * gpt) / 7 FROM level2
+)
+SELECT blend, fold, count(*) AS n, avg(CASE WHEN (probability > 0.5) = (label = 1) THEN 1.0 ELSE 0.0 END) AS accuracy,
+       avg(CASE WHEN probability IN (0, 1) THEN CASE WHEN probability = label THEN 0.0 ELSE 100.0 END
+           ELSE {_LOG_LOSS_SQL} END) AS log_loss
+FROM blends GROUP BY GROUPING SETS ((blend, fold), (blend))
+"""
+
 LOGITS_TO_PROBABILITY_SQL = """
 SELECT model, fold, split, doc_id, 1.0 / (1.0 + exp(-logits[len(logits)])) AS p_sigmoid,
        CASE WHEN len(logits) = 2 THEN 1.0 / (1.0 + exp(logits[1] - logits[2])) END AS p_softmax
@@ -230,6 +272,13 @@ SELECT model, fold, count(*) AS n, sum(CASE WHEN p = label THEN 1 ELSE 0 END) AS
 FROM pred GROUP BY model, fold
 """
 
+LOSS_FROM_LOGITS_SQL = _VAL_LOGITS_SQL + """
+SELECT model, fold, count(*) AS n, avg(CASE
+         WHEN len(logits) = 1 THEN greatest(logits[1], 0) - logits[1] * label + ln(1 + exp(-abs(logits[1])))
+         ELSE ln(exp(logits[1]) + exp(logits[2])) - logits[label + 1] END) AS loss
+FROM rows GROUP BY model, fold
+"""
+
 MEAN_BLEND_SUBMISSION_SQL = common.VALID_SCORES_SQL_CTE + """
 SELECT doc_id AS Id, CASE WHEN (ulmfit + gpt + bert) / 3.0 > 0.5 THEN 1 ELSE 0 END AS Category
 FROM test_features

@@ -164,19 +164,22 @@ def mask_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ulmfit_lm_blocks(spark: SparkSession, root: str) -> DataFrame:
-    """Per fold: token ids in that fold's vocabulary, cut into 70-id blocks with targets."""
+    """Per fold: token ids in that fold's vocabulary, cut into 70-id blocks with targets.
+
+    Tokens meet the vocabularies of all folds in one join.
+    """
     folds = materialize(common.folds(spark, root))
-    lab_toks = materialize(labelled_tokens(spark, root))
-    f = folds.select("doc_id", F.col("fold").alias("_own"), "pos")
-    toks = lab_toks.select("doc_id", F.col("pos").alias("tpos"), "token").join(f, "doc_id")
-    per_fold = toks.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(4)))).withColumn(
-        "part", F.when(F.col("_own") == F.col("fold"), "valid").otherwise("train"))
-    voc = vocab.build_vocabulary(lab_toks, folds, min_count=LM_MIN_COUNT).select("fold", "token", "token_id")
-    ided = per_fold.join(voc, ["fold", "token"], "left").withColumn(
-        "token_id", F.coalesce("token_id", F.lit(-1)).cast("int"))
-    stream = ided.select("fold", "part", "doc_id", F.col("pos").alias("dpos"), F.col("tpos").alias("pos"), "token_id")
-    blocks = features.language_model_blocks(stream, order="dpos", group=["fold", "part"], block=LM_BLOCK)
-    return blocks.select(F.col("fold").cast("int"), "part", "block_no", "input_ids", "target_ids")
+    toks = materialize(labelled_tokens(spark, root))
+    ids = vocab.build_vocabulary(toks, folds, min_count=LM_MIN_COUNT).groupBy("token").agg(
+        F.map_from_entries(F.collect_list(F.struct("fold", "token_id"))).alias("_ids"))
+    docs = toks.join(ids, "token", "left").groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("pos", F.array(*[
+            F.coalesce(F.col("_ids")[f], F.lit(-1)) for f in range(5)]).alias("ids")))).alias("_tokens"))
+    placed = docs.join(folds.select("doc_id", F.col("fold").alias("_own"), F.col("pos").alias("dpos")), "doc_id")
+    per_fold = materialize(placed.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(4)))).select(
+        "fold", F.when(F.col("_own") == F.col("fold"), "valid").otherwise("train").alias("part"), "doc_id", "dpos",
+        F.transform("_tokens", lambda t: t["ids"][F.col("fold")]).alias("ids")))
+    return features.language_model_blocks(per_fold, order="dpos", group=["fold", "part"], block=LM_BLOCK)
 
 
 def token_arrays(spark: SparkSession, root: str) -> DataFrame:

@@ -6,8 +6,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from foldwise.operators.models import cross_fit_words
-from foldwise.plans import common, model_jobs
+from foldwise.operators.models import cross_fit_words, fold_bigram_lm
+from foldwise.plans import common, model_jobs, token_jobs
 
 
 def test_word_classifier_equals_a_direct_fit(spark):
@@ -60,3 +60,44 @@ def test_masked_loss_keeps_documents_without_logits(spark, sf001):
     out = model_jobs.masked_sequence_loss(spark, sf001)
     assert out.count() == common.document_keys(spark, sf001).filter("split = 'train'").count()
     assert out.filter("loss IS NULL AND clf_loss IS NOT NULL").count() == 0
+
+
+def test_bigram_model_equals_a_direct_count(spark):
+    texts = [(1, 0, "a good film . a good plot ."), (2, 0, "unseen words here"), (3, 1, "a bad film ."), (4, 1, ""),
+             (5, 2, "good good good"), (6, 2, "a")]
+    rows = [(d, f, t.split()) for d, f, t in texts] + [(7, 1, None)]
+    df = spark.createDataFrame(rows, "doc_id long, fold int, tokens array<string>")
+    found = {r.fold: r for r in fold_bigram_lm(df, k=3).collect()}
+    assert found.keys() == {0, 1, 2}
+    for fold, row in found.items():
+        pairs_of = lambda own: [p for _, f, t in rows if t and (f == fold) == own for p in zip(["<s>", *t], t)]
+        train, words = Counter(pairs_of(False)), {w for _, w in pairs_of(False)}
+        first, size = Counter(v for v, _ in pairs_of(False)), len(words) + 1
+        known = lambda w: w if w in words or w == "<s>" else "<unk>"
+        losses = [-math.log((train[known(v), known(w)] + 1) / (first[known(v)] + size)) for v, w in pairs_of(True)]
+        assert row.n_tokens == len(losses)
+        assert abs(row.cross_entropy - np.mean(losses)) < 1e-9 and abs(row.perplexity - math.exp(np.mean(losses))) < 1e-6
+
+
+def test_masked_loss_equals_a_direct_sum(spark, sf001):
+    folds = {r.doc_id: r.fold for r in common.folds(spark, sf001).collect()}
+    targets = {r.doc_id: [t for t, m in zip(r.target_ids, r.target_mask) if m]
+               for r in token_jobs.next_token_targets(spark, sf001).filter("split = 'train'").collect()}
+    by_fold = [Counter(t for d, ts in targets.items() if folds[d] == f for t in ts) for f in range(5)]
+    total = sum(by_fold, Counter())
+    logits = {}
+    for r in common.distinct_val_logits(spark, sf001).filter("model = 'gpt'").collect():
+        logits.setdefault(r.doc_id, []).append((r.logits, r.label))
+    found = {r.doc_id: r for r in model_jobs.masked_sequence_loss(spark, sf001).collect()}
+    assert found.keys() == {d for d, ts in targets.items() if ts}
+    for doc, row in found.items():
+        own = by_fold[folds[doc]]
+        size = sum(total.values()) - sum(own.values()) + len(total)
+        text_loss = np.mean([-math.log((total[t] - own[t] + 1) / size) for t in targets[doc]])
+        assert row.n_targets == len(targets[doc]) and abs(row.lm_loss - text_loss) < 1e-9
+        if len(logits.get(doc, [])) == 1:
+            (z, label), = logits[doc]
+            class_loss = math.log(math.exp(z[0]) + math.exp(z[1])) - z[label]
+            assert abs(row.clf_loss - class_loss) < 1e-6 and abs(row.loss - class_loss - 0.5 * text_loss) < 1e-6
+        else:
+            assert row.clf_loss is None and row.loss is None

@@ -272,3 +272,22 @@ def test_nb_report_matches_brute_force(spark, sf001):
             ll = sum(loss(d[2], probs[(scorer, d[0])]) for d in rows) / len(rows)
             r = got[(scorer, f)]
             assert r["n"] == len(rows) and abs(r["accuracy"] - acc) < 1e-12 and abs(r["log_loss"] - ll) < 1e-6
+
+
+def test_corpus_counts_match_brute_force(spark, sf001):
+    docs = {}
+    for r in pretraining_jobs.bert_sentence_corpus(spark, sf001).collect():
+        docs.setdefault(r["fold"], []).append(r["doc_id"])
+    want = {f: (len(ids), len(set(ids)), len(ids) - len(set(ids)), (len(ids) - len(set(ids))) // 12) for f, ids in docs.items()}
+    assert {r[0]: tuple(r[1:]) for r in pretraining_jobs.corpus_counts(spark, sf001).collect()} == want
+
+
+def test_classifier_examples_match_documents(spark, sf001):
+    labels = {(r["split"], r["doc_id"]): r["label"] for r in corpus_jobs.load_review_corpus(spark, sf001).collect()}
+    texts = {(r["split"], r["doc_id"]): r["text"] for r in corpus_jobs.clean_corpus(spark, sf001).collect()}
+    rows = corpus_jobs.classifier_examples(spark, sf001).collect()
+    assert len(rows) == len(labels)
+    for r in rows:
+        key = (r["split"], r["doc_id"])
+        assert (r["text_a"], r["text_b"]) == (texts[key], None)
+        assert r["label"] == (labels[key] if r["split"] == "train" else -1)
