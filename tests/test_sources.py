@@ -6,7 +6,7 @@ import os
 
 from foldwise.sources import files
 from foldwise.sources.tables import RUN_LOG
-from foldwise.streaming.ingest import DocumentStore, start_corpus_stream
+from foldwise.streaming.ingest import add_files, start_corpus_stream, stored_documents, stored_rejects
 
 
 def write(path, text, mode="w"):
@@ -68,19 +68,18 @@ def _files(spark, rows):
     return spark.createDataFrame(rows, "path string, text string, url string, modified timestamp")
 
 
-def test_document_store_merge_is_idempotent(spark, scratch):
+def test_adding_files_is_idempotent(spark, scratch):
     t = [dt.datetime(2025, 1, d) for d in range(1, 6)]
     first = _files(spark, [("train/pos/1_7.txt", "a", None, t[0]), ("test/3.txt", "b", None, t[0]),
                            ("oops.txt", "z", None, t[0])])
     second = _files(spark, [("train/pos/1_7.txt", "a2", None, t[2]), ("train/pos/1_7.txt", "old", None, t[1]),
                             ("test/4.txt", None, None, t[2])])
-    store = DocumentStore(spark, f"{scratch}/store")
-    assert store.merge(first, 0)
-    assert store.merge(second, 1)
-    assert not store.merge(second, 1)
-    docs = {(r["split"], r["doc_id"]): r["text"] for r in store.documents().collect()}
+    store = f"{scratch}/store"
+    for batch in (first, second, second):
+        add_files(batch, store)
+    docs = {(r["split"], r["doc_id"]): r["text"] for r in stored_documents(spark, store).collect()}
     assert docs == {("train", 12501): "a2", ("test", 3): "b"}
-    reasons = sorted(r["reason"] for r in store.quarantine().collect())
+    reasons = sorted(r["reason"] for r in stored_rejects(spark, store).collect())
     assert reasons == ["bad_path", "unreadable"]
 
 
@@ -94,7 +93,6 @@ def test_stream_restart(spark, scratch):
         f"{landing}/b")
     q = start_corpus_stream(spark, f"{landing}/*", store_root, ckpt)
     q.awaitTermination()
-    docs = {(r["split"], r["doc_id"]): r["text"] for r in DocumentStore(spark, store_root).documents().collect()}
+    docs = {(r["split"], r["doc_id"]): r["text"] for r in stored_documents(spark, store_root).collect()}
     assert docs == {("train", 1): "y", ("test", 9): "t"}
-    commits = spark.read.json(f"{store_root}/_commits")
-    assert commits.count() == commits.select("batch_id").distinct().count() >= 2
+    assert spark.read.parquet(store_root).count() == 3  # the restarted stream didn't read the first file again
