@@ -21,11 +21,15 @@ def _as_col(part) -> Column:
     return F.lit(str(part))
 
 
-def unit_hash(*parts) -> Column:
-    """Uniform draw in [0, 1) from the concatenation of ``parts``.
+def hash_number(*parts) -> Column:
+    """Uniform whole number below 2^32 from the concatenation of ``parts``.
 
     Strings are literal text; Columns are cast to their decimal string.
     """
     text = F.concat(*[_as_col(p) for p in parts])
-    head = F.substring(F.md5(text), 1, 8)
-    return F.conv(head, 16, 10).cast("double") / F.lit(TWO_POW_32)
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+
+
+def unit_hash(*parts) -> Column:
+    """Uniform draw in [0, 1) from the concatenation of ``parts`` (see ``hash_number``)."""
+    return hash_number(*parts).cast("double") / F.lit(TWO_POW_32)

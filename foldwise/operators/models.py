@@ -47,6 +47,15 @@ def nb_cross_fit(docs: DataFrame, folds: DataFrame, k: int = 5, scorers=tuple(NB
     label for every labelled document (documents without tokens included).
     Returns scorer, doc_id, fold, label, probability per document and scorer.
     """
+    margins = nb_margins(docs, folds, k, scorers)
+    return margins.select("scorer", "doc_id", "fold", "label", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))).alias("probability"))
+
+
+def nb_margins(docs: DataFrame, folds: DataFrame, k: int = 5, scorers=tuple(NB_SCORERS)) -> DataFrame:
+    """As ``nb_cross_fit``, with the score of class 1 minus that of class 0 as ``margin``.
+
+    It is null where the other folds lack one of the classes.
+    """
     feats = nb_features(F.col("tokens"))
 
     def tag(name: str) -> Column:
@@ -87,10 +96,10 @@ def nb_cross_fit(docs: DataFrame, folds: DataFrame, k: int = 5, scorers=tuple(NB
     sums = scored.groupBy("scorer", "doc_id").agg(F.sum("s0").alias("S0"), F.sum("s1").alias("S1"))
     scorer_arr = F.array(*[F.lit(s) for s in scorers])
     every = folds.select("doc_id", "fold", "label", F.explode(scorer_arr).alias("scorer"))
-    return _nb_probability(every.join(sums, ["scorer", "doc_id"], "left"), priors, k)
+    return _with_priors(every.join(sums, ["scorer", "doc_id"], "left"), priors)
 
 
-def _nb_probability(rows: DataFrame, priors: DataFrame, k: int) -> DataFrame:
+def _with_priors(rows: DataFrame, priors: DataFrame) -> DataFrame:
     # Training documents of fold f per class: all documents of the class
     # minus those of fold f (a k-row table, broadcast).
     everything = Window.partitionBy()
@@ -98,11 +107,10 @@ def _nb_probability(rows: DataFrame, priors: DataFrame, k: int) -> DataFrame:
         "fold", (F.sum("d0").over(everything) - F.col("d0")).alias("n0"),
         (F.sum("d1").over(everything) - F.col("d1")).alias("n1"))
     out = rows.join(F.broadcast(train), "fold")
-    n = F.col("n0") + F.col("n1")
+    n = F.nullif(F.col("n0") + F.col("n1"), F.lit(0))
     sc0 = F.ln(F.col("n0") / n) + F.coalesce(F.col("S0"), F.lit(0.0))
     sc1 = F.ln(F.col("n1") / n) + F.coalesce(F.col("S1"), F.lit(0.0))
-    return out.select("scorer", "doc_id", "fold", "label",
-                      (F.lit(1.0) / (F.lit(1.0) + F.exp(sc0 - sc1))).alias("probability"))
+    return out.select("scorer", "doc_id", "fold", "label", (sc1 - sc0).alias("margin"))
 
 
 def cross_fit_words(docs: DataFrame, model_name: str, k: int = 5) -> DataFrame:

@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 from foldwise.functions import text as tx
 
 
-def clean_corpus(docs: DataFrame, col: str = "text", keys=("split", "doc_id")) -> DataFrame:
+def decode_references(texts: DataFrame) -> DataFrame:
+    """Decode the HTML character references in column ``text``; only rows with '&' cross into Python."""
+    needs = F.coalesce(F.col("text").contains("&"), F.lit(False))
+    decoded = texts.filter(needs).withColumn("text", tx.html_unescape(F.col("text")))
+    return decoded.unionByName(texts.filter(~needs))
+
+
+def clean_corpus(docs: DataFrame, col: str = "text", keys=("split", "doc_id"), unescape_first: bool = False) -> DataFrame:
     """Undo the corpus markup of every document (see ``text.clean_markup``).
 
-    Only texts that still contain '&' after the literal rules can hold a
-    character reference, so only those rows cross into Python for decoding.
+    The markup rules run before character references are decoded. With ``unescape_first`` the references of
+    the stored text are decoded before them too, so that the rules no longer cut references apart.
     """
-    staged = docs.select(*keys, tx.replace_markup(F.col(col)).alias("_pre"))
-    needs = F.coalesce(F.col("_pre").contains("&"), F.lit(False))
-    decoded = staged.filter(needs).select(*keys, tx.html_unescape(F.col("_pre")).alias("_dec"))
-    plain = staged.filter(~needs).select(*keys, F.col("_pre").alias("_dec"))
-    both = decoded.unionByName(plain)
-    return both.select(*keys, tx.collapse_spaces(F.col("_dec")).alias("text"))
+    texts = docs.select(*keys, F.col(col).alias("text"))
+    if unescape_first:
+        texts = decode_references(texts)
+    replaced = texts.withColumn("text", tx.replace_markup(F.col("text")))
+    return decode_references(replaced).withColumn("text", tx.collapse_spaces(F.col("text")))
 
 
 def standardize_text(docs: DataFrame, col: str = "text", keys=("split", "doc_id")) -> DataFrame:

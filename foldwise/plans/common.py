@@ -43,9 +43,9 @@ def folds(spark: SparkSession, root: str) -> DataFrame:
     return ordering.assign_folds(lab).select("doc_id", "pos", "fold", "label")
 
 
-def cleaned(spark: SparkSession, root: str) -> DataFrame:
+def cleaned(spark: SparkSession, root: str, unescape_first: bool = False) -> DataFrame:
     """split, doc_id, text with the corpus markup undone."""
-    return text.clean_corpus(documents(spark, root))
+    return text.clean_corpus(documents(spark, root), unescape_first=unescape_first)
 
 
 def cleaned_with_folds(spark: SparkSession, root: str) -> DataFrame:

@@ -6,11 +6,13 @@ the job's result as a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions import text as tx
 from foldwise.operators import corpus, features, ordering, text
 from foldwise.plans import common
+from foldwise.session import materialize
 
 
 def load_review_corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -44,9 +46,31 @@ def number_rows(spark: SparkSession, root: str) -> DataFrame:
     return ordering.number_rows(docs, ["doc_id"], within=["split"], out="row_no")
 
 
-def clean_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with the corpus markup rules applied."""
-    return common.cleaned(spark, root)
+def clean_corpus(spark: SparkSession, root: str, unescape_first: bool = False) -> DataFrame:
+    """Every document with the corpus markup rules applied, after decoding its references if asked to."""
+    return common.cleaned(spark, root, unescape_first)
+
+
+def compare_cleaning_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens whose number in some document depends on when character references are decoded.
+
+    Only texts with '&' can differ, so only those are cleaned twice. The others add to the totals.
+    """
+    docs = materialize(common.documents(spark, root).select("split", "doc_id", "text"))
+    stored, escaped = F.col("text"), F.col("text").contains("&")
+
+    def counted(clean: str, late: int, early: int) -> Column:
+        return F.transform(tx.tokens(F.col(clean)), lambda t: F.struct(
+            t.alias("token"), F.lit(late).alias("late"), F.lit(early).alias("early")))
+
+    twice = docs.filter(escaped).select("split", "doc_id", tx.clean_markup(stored).alias("after"),
+                                        tx.clean_markup(tx.html_unescape(stored)).alias("before"))
+    tokens = twice.select("split", "doc_id", F.inline(F.concat(counted("after", 1, 0), counted("before", 0, 1))))
+    per_doc = tokens.groupBy("split", "doc_id", "token").agg(F.sum("late").alias("late"), F.sum("early").alias("early"))
+    others = text.token_table(text.clean_corpus(docs.filter(~escaped))).groupBy("token").agg(F.count(F.lit(1)).alias("late"))
+    rows = per_doc.drop("split", "doc_id").unionByName(others.withColumn("early", F.col("late")))
+    return rows.groupBy("token").agg(F.sum("late").alias("n_late"), F.sum("early").alias("n_early"),
+                                     F.count(F.when(F.col("late") != F.col("early"), 1)).alias("n_docs")).filter("n_docs > 0")
 
 
 def classifier_examples(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.operators import metrics
-from foldwise.session import work_dir
+from foldwise.operators import history, metrics
+from foldwise.session import materialize, work_dir
 from foldwise.sources import files
 from foldwise.sources.tables import read_table
 
@@ -31,6 +31,18 @@ def ingest_metric_log(spark: SparkSession, root: str) -> DataFrame:
     return metrics.evaluation_records(log)
 
 
+def stale_training_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Per training run: when it began, its labelled documents then, and how many differ, came or went since."""
+    log = read_table(spark, root, "run_log").filter(F.abs("time") < float("inf"))
+    began = F.timestamp_micros(F.floor(F.min("time") * F.lit(1000000.0)).cast("long"))
+    runs = log.groupBy("run_id", "model", "fold").agg(began.alias("began"))
+    changes = materialize(history.corpus_changes(read_table(spark, root, "review_files")))
+    today = changes.agg((F.coalesce(F.sum("n_docs"), F.lit(0))).alias("n_today"))
+    rows = history.totals_at(runs, changes, "began").crossJoin(F.broadcast(today))  # one row
+    return rows.select("run_id", "model", F.col("fold").cast("int"), "began", "n_docs", "n_changed",
+                       (F.col("n_today") - F.col("n_docs") + F.col("n_removed")).alias("n_added"), "n_removed")
+
+
 def write_metrics_tables(spark: SparkSession, root: str, out_dir: str) -> tuple[str, str]:
     """Append evaluation rows to a metrics table and write one settings row per run."""
     log = read_table(spark, root, "run_log")
@@ -94,6 +106,31 @@ SELECT run_id, model, fold, CAST(row_number() OVER (PARTITION BY model, fold ORD
 FROM scaled JOIN updates USING (run_id) LEFT JOIN numbers USING (run_id)
 """
 
+STALE_TRAINING_RUNS_SQL = r"""
+WITH runs AS (
+  SELECT run_id, model, fold, make_timestamp(CAST(floor(min(time) * 1000000.0) AS BIGINT)) AS began
+  FROM run_log WHERE isfinite(time) GROUP BY ALL
+), moments AS (SELECT DISTINCT began AS moment FROM runs UNION SELECT TIMESTAMP '9999-01-01'),
+versions AS (
+  SELECT path, text, CAST(modified AS TIMESTAMP) AS modified, TRY_CAST(regexp_extract(path, '([0-9]+)_([0-9]+)', 1) AS BIGINT)
+         + CASE WHEN path LIKE 'train/pos/%' THEN 12500 ELSE 0 END AS doc_id
+  FROM review_files
+  WHERE text IS NOT NULL AND regexp_matches(path, '^train/(pos|neg)/[0-9]+_[0-9]+\.txt$')
+    AND TRY_CAST(regexp_extract(path, '([0-9]+)_([0-9]+)', 2) AS INTEGER) BETWEEN 1 AND 10
+), latest AS (
+  SELECT moment, path, doc_id, text FROM moments JOIN versions ON modified <= moment WHERE doc_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY moment, path ORDER BY modified DESC, text DESC) = 1
+), corpus AS (SELECT * FROM latest QUALIFY count(*) OVER (PARTITION BY moment, doc_id) = 1),
+today AS (SELECT * FROM corpus WHERE moment = TIMESTAMP '9999-01-01'),
+compared AS (
+  SELECT c.moment, count(*) AS n_docs, count(*) FILTER (t.text <> c.text) AS n_changed, count(*) FILTER (t.doc_id IS NULL) AS n_removed
+  FROM corpus c LEFT JOIN today t ON t.doc_id = c.doc_id GROUP BY c.moment
+)
+SELECT run_id, model, CAST(fold AS INTEGER) AS fold, began, coalesce(n_docs, 0) AS n_docs, coalesce(n_changed, 0) AS n_changed,
+       (SELECT count(*) FROM today) - coalesce(n_docs - n_removed, 0) AS n_added, coalesce(n_removed, 0) AS n_removed
+FROM runs LEFT JOIN compared ON moment = began
+"""
+
 INGEST_METRIC_LOG_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM run_log WHERE record_no >= 1),
 latest AS (SELECT * FROM ev QUALIFY row_number() OVER (PARTITION BY run_id, record_no ORDER BY time DESC) = 1)

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions import text as tx
+from foldwise.functions.hashing import hash_number
 from foldwise.operators import models
+from foldwise.operators.metrics import area_under_curve
+from foldwise.operators.ordering import SHUFFLE_SEED
 from foldwise.operators.text import clean_corpus
 from foldwise.plans import common
 from foldwise.session import materialize
@@ -75,6 +78,22 @@ def fold_bigram_lm(spark: SparkSession, root: str) -> DataFrame:
     return models.fold_bigram_lm(_labelled_tokens(spark, root))
 
 
+def train_test_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Per fold, how well word counts tell unlabelled reviews (class 1) from labelled ones.
+
+    Near 0.5 the two read alike, and cross-validated accuracy can be trusted for the unlabelled ones.
+    """
+    fold = (hash_number(f"{SHUFFLE_SEED}:shift:", F.col("split"), ":", F.col("doc_id")) % 5).cast("int")
+    docs = materialize(common.cleaned(spark, root).select(
+        F.concat_ws(":", "split", "doc_id").alias("doc_id"), fold.alias("fold"),
+        (F.col("split") == "test").cast("int").alias("label"), tx.tokens(F.col("text")).alias("tokens")))
+    folds = docs.select("doc_id", "fold", "label")
+    margins = models.nb_margins(docs, folds, scorers=("words",)).withColumnRenamed("margin", "score")
+    sizes = folds.groupBy("fold").agg(F.count(F.when(F.col("label") == 0, 1)).alias("n_labelled"),
+                                      F.count(F.when(F.col("label") == 1, 1)).alias("n_unlabelled"))
+    return sizes.join(area_under_curve(margins, "fold"), "fold", "left").select("fold", "n_labelled", "n_unlabelled", "auc")
+
+
 def _linear_piece_model(weights, bias: float):
     """Model factory: logits = bias + sum of per-piece weights over unmasked slots."""
     def make_predict_fn():

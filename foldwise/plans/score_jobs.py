@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.mathfn import argmax_class, threshold_class
-from foldwise.operators import metrics, scores
+from foldwise.operators import calibration, metrics, scores
 from foldwise.plans import common
 
 
@@ -111,6 +111,20 @@ def blend_cv_report(spark: SparkSession, root: str) -> DataFrame:
     return agg.filter("_g = 0").select("blend", F.col("fold").cast("int"), "n", "accuracy", "log_loss")
 
 
+def calibrate_scorers(spark: SparkSession, root: str) -> DataFrame:
+    """Test probabilities corrected so that 0.8 means eight positive reviews in ten, and their mean."""
+    rows = calibration.calibrate(common.test_features(spark, root), common.out_of_fold(spark, root))
+    return scores.blend(rows).select("doc_id", *scores.MODELS, "blend")
+
+
+def compare_scorers(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of scorers and blends: how their accuracy differs, and how likely luck explains it."""
+    rows = common.level_two(spark, root)
+    rows = scores.blend(rows).withColumnRenamed("blend", "mean")
+    rows = scores.blend(rows, scores.BLEND_WEIGHTS).withColumnRenamed("blend", "weighted")
+    return calibration.compare_accuracy(rows, [*scores.MODELS, "mean", "weighted"])
+
+
 def mean_blend_submission(spark: SparkSession, root: str) -> DataFrame:
     """Submission rows: the plain mean of the three scorers' test probabilities."""
     return scores.submission(scores.blend(common.test_features(spark, root)))
@@ -360,3 +374,24 @@ SELECT model, doc_id, count(*) AS n_folds, CAST(sum(category) AS BIGINT) AS n_po
        CAST(greatest(sum(category), count(*) - sum(category)) AS DOUBLE) / count(*) AS agreement
 FROM valid WHERE split = 'test' GROUP BY model, doc_id
 """
+
+COMPARE_SCORERS_SQL = common.VALID_SCORES_SQL_CTE + """
+, contenders AS (
+  SELECT doc_id, label, unnest([1, 2, 3, 4, 5]) AS place, unnest(['ulmfit', 'gpt', 'bert', 'mean', 'weighted']) AS name,
+         unnest([ulmfit, gpt, bert, (ulmfit + gpt + bert) / 3, (2 * bert + 3 * ulmfit + 2 * gpt) / 7]) AS p
+  FROM level2
+), judged AS (SELECT doc_id, place, name, (p > 0.5) = (label = 1) AS ok FROM contenders),
+pairs AS (
+  SELECT a.name AS first, b.name AS second, count(*) AS n_docs, count(*) FILTER (a.ok AND NOT b.ok) AS only_first,
+         count(*) FILTER (b.ok AND NOT a.ok) AS only_second
+  FROM judged a JOIN judged b ON a.doc_id = b.doc_id AND a.place < b.place GROUP BY a.name, b.name
+), tails AS (
+  SELECT *, only_first + only_second AS m,
+         list_sum([exp(lgamma(m + 1) - lgamma(i + 1) - lgamma(m - i + 1) - m * ln(2))
+                   for i in range(0, least(only_first, only_second) + 1)]) AS tail
+  FROM pairs
+)
+SELECT first, second, n_docs, only_first, only_second, (only_second - only_first) / n_docs AS gain,
+       CASE WHEN only_first = only_second THEN 1.0 WHEN 2 * tail < 1e-9 THEN 0.0 ELSE least(1.0, 2 * tail) END AS p_value
+FROM tails
+"""
