@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from foldwise.functions import text as tx
 from foldwise.functions.hashing import hash_number
-from foldwise.operators import models
+from foldwise.operators import models, scores
 from foldwise.operators.metrics import area_under_curve
 from foldwise.operators.ordering import SHUFFLE_SEED
 from foldwise.operators.text import clean_corpus
 from foldwise.plans import common
-from foldwise.session import materialize
+from foldwise.session import materialize, work_dir
 from foldwise.sources.tables import read_table
 
 
@@ -46,6 +46,24 @@ def save_review_scorer(spark: SparkSession, root: str, path: str) -> None:
     models.save_word_scorer(materialize(_training_tokens(spark, root)), path)
 
 
+def save_imitation(spark: SparkSession, root: str, path: str) -> None:
+    """Train the word scorer to imitate the external scorers' blend, and store it in the new folder ``path``.
+
+    It learns from the unlabelled reviews that all scorers judged; no label or labelled text takes part.
+    """
+    blend = scores.blend(common.test_features(spark, root)).select("doc_id", F.col("blend").alias("label"))
+    clean = common.cleaned(spark, root).filter("split = 'test'").join(blend, "doc_id")
+    models.save_word_scorer(materialize(clean.select("doc_id", "label", tx.tokens(F.col("text")).alias("tokens"))), path)
+
+
+def distill_ensemble(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled reviews scored from their words alone, by a stored scorer that imitates the external ones."""
+    path = work_dir(spark, "imitation")
+    save_imitation(spark, root, path)
+    scored = models.score_texts(common.labelled(spark, root).select("doc_id", "text"), path)
+    return scored.select("doc_id", "probability", (F.col("probability") > 0.5).cast("int").alias("category"))
+
+
 def cross_fit_text_classifier(spark: SparkSession, root: str, model_name: str = "counts_nb") -> DataFrame:
     """Long probability table of a word-count naive Bayes classifier fit per fold."""
     docs = common.cleaned_with_folds(spark, root).select(
@@ -129,7 +147,6 @@ def score_saved_model(spark: SparkSession, root: str, make_predict=None) -> Data
     table is fit on fold 0's training documents, saved, and used as the model.
     """
     from foldwise.plans import token_jobs
-    from foldwise.session import work_dir
     feats = materialize(token_jobs.bert_classifier_features(spark, root))
     if make_predict is None:
         vocab_size = int(token_jobs.wordpiece_vocab(spark, root).agg(F.max("token_id")).first()[0]) + 1

@@ -6,13 +6,14 @@ import re
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 import regex
 from pyspark.sql import functions as F
 
 from compare import assert_same, data_dir, duckdb_rows
 from foldwise.functions.text import MARKUP_REPLACEMENTS
-from foldwise.operators import calibration, history
+from foldwise.operators import calibration, neighbours
 from foldwise.operators.metrics import area_under_curve
 from foldwise.plans import common, corpus_jobs, log_jobs, model_jobs, review_jobs, score_jobs
 
@@ -192,3 +193,56 @@ def test_train_test_shift(spark, sf001):
         own = [(round(math.log(n[1] / n[0]) + sum(c * odds.get(w, 0) for w, c in words.items()), 6), label) for g, label, words in rows if g == f]
         want.append((f, sum(y == 0 for _, y in own), sum(y == 1 for _, y in own), share_won(own)))
     assert_same(model_jobs.train_test_shift(spark, sf001).collect(), want)
+
+
+def test_distill_ensemble(spark, sf001):
+    label = {r.doc_id: r.label for r in common.labelled(spark, sf001).collect()}
+    text = {r.doc_id: r.text for r in common.labelled(spark, sf001).collect()}
+    found = model_jobs.distill_ensemble(spark, sf001).collect()
+    assert sorted(r.doc_id for r in found) == sorted(label)
+    assert all(0 <= r.probability <= 1 and r.category == (r.probability > 0.5) for r in found)
+    assert sum(r.category == label[r.doc_id] for r in found) >= 0.9 * len(found)
+    assert len({(text[r.doc_id], r.probability) for r in found}) == len(set(text.values()))
+
+
+def test_nearest_points(spark, monkeypatch):
+    """Many equal vectors, small blocks and few points; up to six cells are searched whole, so all is exact."""
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 7)
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 4, (40, 3)).astype(float)
+    table = lambda rows: spark.createDataFrame([(i, [float(x) for x in v]) for i, v in rows], "id long, vector array<float>")
+    points = [(i, base[i % 40] if i % 3 else base[0]) for i in range(300)]
+    queries = [(i, rng.integers(0, 4, 3)) for i in range(50)]
+    for some in (points, points[:3], []):
+        want = [(q, i, place, d) for q, v in queries
+                for place, (d, i) in enumerate(sorted((float(np.linalg.norm(p - v)), i) for i, p in some)[:5], 1)]
+        found = neighbours.nearest(table(queries), table(some)).select("query", "near", "place", "distance").collect()
+        assert_same(found, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_nearest_labelled_reviews(spark, scale):
+    """At least nine of ten true neighbours are found; distances, labels and the number of rows are right."""
+    root = data_dir(scale)
+    label = {(r.split, r.doc_id): r.label for r in common.document_keys(spark, root).collect()}
+    vectors = {}
+    for r in spark.read.parquet(f"{root}/review_vectors.parquet").collect():
+        if r.vector is not None and len(r.vector) == 16 and np.isfinite(r.vector).all() and (r.split, r.doc_id) in label:
+            vectors.setdefault((r.split, r.doc_id), set()).add(tuple(r.vector))
+    single = {key: np.array(*v) for key, v in vectors.items() if len(v) == 1}
+    ids = np.array([d for s, d in single if s == "train"])
+    values = np.stack([v for (s, _), v in single.items() if s == "train"])
+    found = {}
+    for r in review_jobs.nearest_labelled_reviews(spark, root).collect():
+        found.setdefault(r.doc_id, []).append(r)
+        assert r.label == label["train", r.neighbour_id]
+        assert r.distance == pytest.approx(np.linalg.norm(single["test", r.doc_id] - single["train", r.neighbour_id]))
+    queries = [d for s, d in single if s == "test"]
+    assert sorted(found) == sorted(queries)
+    hits = 0
+    for q in queries:
+        rows = sorted(found[q], key=lambda r: r.place)
+        assert [r.place for r in rows] == [1, 2, 3, 4, 5] and rows == sorted(rows, key=lambda r: (r.distance, r.neighbour_id))
+        away = ((values - single["test", q]) ** 2).sum(axis=1)
+        hits += len({r.neighbour_id for r in rows} & set(ids[np.lexsort((ids, away))[:5]].tolist()))
+    assert hits >= 0.95 * 5 * len(queries)
