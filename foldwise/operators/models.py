@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from foldwise.functions import text as tx
 from foldwise.functions.mathfn import clipped_log_loss, sigmoid
 from foldwise.operators.text import clean_corpus
-from foldwise.session import materialize
+from foldwise.session import materialize, store
 
 NB_SCORERS = ["words", "pairs", "prefixes"]
 PREFIX_CHARS = 4
+# Features whose weights every task may get.
+MOST_COMMON = 200_000
 
 
 def _pairs(tokens: Column) -> Column:
@@ -63,42 +65,55 @@ def nb_margins(docs: DataFrame, folds: DataFrame, k: int = 5, scorers=tuple(NB_S
 
     rows = (docs.select("doc_id", "fold", "label", F.explode(F.concat(*[tag(s) for s in scorers])).alias("_sf"))
             .select("doc_id", "fold", "label", "_sf.scorer", "_sf.feature"))
-    counts = rows.groupBy("scorer", "doc_id", "fold", "label", "feature").agg(
-        F.count(F.lit(1)).alias("cnt"))
-    # Per feature: total per class and the per-(class, fold) share.
-    cells = {f"c{c}_{f}": F.sum(F.when((F.col("label") == c) & (F.col("fold") == f), F.col("cnt"))
-                                .otherwise(F.lit(0))) for c in (0, 1) for f in range(k)}
-    stats = counts.groupBy("scorer", "feature").agg(
-        *[v.alias(n) for n, v in cells.items()],
-        *[F.sum(F.when(F.col("label") == c, F.col("cnt")).otherwise(F.lit(0))).alias(f"t{c}") for c in (0, 1)])
-    fold_arr = {c: F.array(*[F.col(f"c{c}_{f}") for f in range(k)]) for c in (0, 1)}
-    stats = stats.select("scorer", "feature", "t0", "t1",
-                         fold_arr[0].alias("f0"), fold_arr[1].alias("f1"))
-    # Training totals per fold: N_c and the number of distinct features V.
-    by_fold = stats.select("scorer", "t0", "t1", "f0", "f1",
-                           F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("fold"))
-    tr0 = F.col("t0") - F.element_at("f0", F.col("fold") + 1)
-    tr1 = F.col("t1") - F.element_at("f1", F.col("fold") + 1)
-    totals = by_fold.groupBy("scorer", "fold").agg(
-        F.sum(tr0).alias("N0"), F.sum(tr1).alias("N1"),
-        F.sum(((tr0 + tr1) > 0).cast("long")).alias("V"))
-    priors = folds.groupBy("fold").agg(*[F.sum((F.col("label") == c).cast("long")).alias(f"d{c}")
-                                         for c in (0, 1)])
-    # Score every document feature with its own fold's training counts.
-    joined = counts.join(stats, ["scorer", "feature"])
-    own0 = F.col("t0") - F.element_at("f0", F.col("fold") + 1)
-    own1 = F.col("t1") - F.element_at("f1", F.col("fold") + 1)
-    seen = (own0 + own1) > 0
-    scored = joined.join(F.broadcast(totals), ["scorer", "fold"]).withColumns({
-        "s0": F.when(seen, F.col("cnt") * F.ln((own0 + 1) / (F.col("N0") + F.col("V")))).otherwise(F.lit(0.0)),
-        "s1": F.when(seen, F.col("cnt") * F.ln((own1 + 1) / (F.col("N1") + F.col("V")))).otherwise(F.lit(0.0)),
-    })
-    sums = scored.groupBy("scorer", "doc_id").agg(F.sum("s0").alias("S0"), F.sum("s1").alias("S1"))
+    # Per feature: occurrences by class and fold of the document. The training count of fold f is the rest.
+    in_cell = lambda c, f: F.count(F.when((F.col("label") == c) & (F.col("fold") == f), 1))
+    stats = store(rows.groupBy("scorer", "feature").agg(
+        *[F.array(*[in_cell(c, f) for f in range(k)]).alias(f"f{c}") for c in (0, 1)]))
+    total = lambda c: F.aggregate(f"f{c}", F.lit(0).cast("long"), lambda a, n: a + n)
+    own = lambda c, f: F.col(f"t{c}") - F.col(f"f{c}")[f]
+    seen = lambda f: own(0, f) + own(1, f) > 0
+    stats = stats.withColumns({"t0": total(0), "t1": total(1)})
+    # Training totals per fold: N_c plus the number of distinct features V.
+    sizes = stats.groupBy("scorer").agg(*[F.array(*[F.sum(own(c, f)) + F.count(F.when(seen(f), 1)) for f in range(k)]).alias(f"N{c}")
+                                          for c in (0, 1)])
+    share = lambda c, f: (own(c, f) + 1) / F.col(f"N{c}")[f]
+    odds = F.array(*[F.when(seen(f), F.ln(share(1, f)) - F.ln(share(0, f))).otherwise(0.0) for f in range(k)])
+    weights = stats.join(F.broadcast(sizes), "scorer").select(
+        "scorer", "feature", (F.col("t0") + F.col("t1")).alias("n"), odds.alias("odds"))
+    sums = sum_weights(rows, weights, ["scorer", "feature"], ["scorer", "doc_id"], {"S": F.col("odds")[F.col("fold")]})
     scorer_arr = F.array(*[F.lit(s) for s in scorers])
     every = folds.select("doc_id", "fold", "label", F.explode(scorer_arr).alias("scorer"))
+    priors = folds.groupBy("fold").agg(*[F.sum((F.col("label") == c).cast("long")).alias(f"d{c}") for c in (0, 1)])
     return _with_priors(every.join(sums, ["scorer", "doc_id"], "left"), priors)
 
 
+def sum_weights(rows: DataFrame, weights: DataFrame, on: list[str], by: list[str], sums: dict[str, Column]) -> DataFrame:
+    """Sum ``sums`` over the features of each document (``by``); features without a weight are left out.
+
+    ``rows`` has one row per occurrence of a feature (``on``), ``weights`` one per feature, with its number of
+    occurrences ``n``. Most occurrences are those of common features. Every task gets the weights of these
+    and adds them up where the document is, so that only the occurrences of rare ones are moved.
+    """
+    bits = F.length(F.bin("n"))
+    least, held, rare = None, 0, False
+    for r in weights.groupBy(bits.alias("bits")).count().orderBy(F.desc("bits")).collect():  # at most 64 rows
+        held += r["count"]
+        if held > MOST_COMMON:
+            rare = True
+            break
+        least = 2 ** (r["bits"] - 1)
+    add = lambda joined: joined.groupBy(*by).agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+    if least is None:
+        return add(rows.join(weights, on))
+    common = weights.filter(F.col("n") >= least)
+    out = add(rows.join(F.broadcast(common), on))
+    if rare:
+        others = rows.join(F.broadcast(common.select(*on)), on, "left_anti")
+        out = out.unionByName(add(others.join(weights.filter(F.col("n") < least), on)))
+        out = out.groupBy(*by).agg(*[F.sum(name).alias(name) for name in sums])
+    return out
+
+
 def _with_priors(rows: DataFrame, priors: DataFrame) -> DataFrame:
     # Training documents of fold f per class: all documents of the class
     # minus those of fold f (a k-row table, broadcast).
@@ -108,9 +123,8 @@ def _with_priors(rows: DataFrame, priors: DataFrame) -> DataFrame:
         (F.sum("d1").over(everything) - F.col("d1")).alias("n1"))
     out = rows.join(F.broadcast(train), "fold")
     n = F.nullif(F.col("n0") + F.col("n1"), F.lit(0))
-    sc0 = F.ln(F.col("n0") / n) + F.coalesce(F.col("S0"), F.lit(0.0))
-    sc1 = F.ln(F.col("n1") / n) + F.coalesce(F.col("S1"), F.lit(0.0))
-    return out.select("scorer", "doc_id", "fold", "label", (sc1 - sc0).alias("margin"))
+    prior = F.ln(F.col("n1") / n) - F.ln(F.col("n0") / n)
+    return out.select("scorer", "doc_id", "fold", "label", (prior + F.coalesce("S", F.lit(0.0))).alias("margin"))
 
 
 def cross_fit_words(docs: DataFrame, model_name: str, k: int = 5) -> DataFrame:

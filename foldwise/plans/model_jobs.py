@@ -13,7 +13,7 @@ from foldwise.operators.metrics import area_under_curve
 from foldwise.operators.ordering import SHUFFLE_SEED
 from foldwise.operators.text import clean_corpus
 from foldwise.plans import common
-from foldwise.session import materialize, work_dir
+from foldwise.session import materialize, store, work_dir
 from foldwise.sources.tables import read_table
 
 
@@ -24,7 +24,7 @@ def _labelled_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def nb_cross_fit_report(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold accuracy and log loss of three count scorers and their mean blend."""
-    docs = materialize(_labelled_tokens(spark, root))
+    docs = store(_labelled_tokens(spark, root))
     folds = docs.select("doc_id", "fold", "label")
     probs = materialize(models.nb_cross_fit(docs, folds))
     return models.fold_report(models.with_blend(probs))
@@ -102,7 +102,7 @@ def train_test_shift(spark: SparkSession, root: str) -> DataFrame:
     Near 0.5 the two read alike, and cross-validated accuracy can be trusted for the unlabelled ones.
     """
     fold = (hash_number(f"{SHUFFLE_SEED}:shift:", F.col("split"), ":", F.col("doc_id")) % 5).cast("int")
-    docs = materialize(common.cleaned(spark, root).select(
+    docs = store(common.cleaned(spark, root).select(
         F.concat_ws(":", "split", "doc_id").alias("doc_id"), fold.alias("fold"),
         (F.col("split") == "test").cast("int").alias("label"), tx.tokens(F.col("text")).alias("tokens")))
     folds = docs.select("doc_id", "fold", "label")

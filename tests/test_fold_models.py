@@ -101,3 +101,15 @@ def test_masked_loss_equals_a_direct_sum(spark, sf001):
             assert abs(row.clf_loss - class_loss) < 1e-6 and abs(row.loss - class_loss - 0.5 * text_loss) < 1e-6
         else:
             assert row.clf_loss is None and row.loss is None
+
+
+def test_weights_of_common_and_rare_features_add_up(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    from foldwise.operators import models
+    # Words made up for the test: "a" is common, the others are rare, and "z" has no weight.
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "c"), (2, "z"), (3, "a"), (3, "a")], "doc int, word string")
+    weights = spark.createDataFrame([("a", 4, 1.0), ("b", 1, 10.0), ("c", 1, 100.0)], "word string, n long, w double")
+    for most in (0, 1, 2, 3):  # none, one, one and all of the words go to every task
+        monkeypatch.setattr(models, "MOST_COMMON", most)
+        sums = models.sum_weights(rows, weights, ["word"], ["doc"], {"s": F.col("w")})
+        assert {r.doc: r.s for r in sums.collect()} == {1: 12.0, 2: 100.0, 3: 2.0}
