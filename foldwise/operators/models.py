@@ -134,22 +134,21 @@ def cross_fit_words(docs: DataFrame, model_name: str, k: int = 5) -> DataFrame:
     all words of the other folds; it scores fold f and every test document. Words it has not
     counted are left out of its sums.
     """
-    docs = materialize(docs)
+    docs = store(docs)
     key = ["split", "doc_id"]
-    counts = materialize(docs.select(*key, "fold", "label", F.explode("tokens").alias("word"))
-                         .groupBy(*key, "fold", "label", "word").agg(F.count(F.lit(1)).alias("n")))
+    rows = docs.select(*key, "fold", "label", F.explode("tokens").alias("word"))
     train = (F.col("split") == "train") & F.col("fold").isNotNull()
-    cell = lambda c, f: F.sum(F.when((F.col("label") == c) & (F.col("fold") != f), F.col("n")).otherwise(0)).alias(f"n{c}_{f}")
-    words = materialize(counts.filter(train).groupBy("word").agg(*[cell(c, f) for c in (0, 1) for f in range(k)]))
+    cell = lambda c, f: F.count(F.when((F.col("label") == c) & (F.col("fold") != f), 1)).alias(f"n{c}_{f}")
+    words = store(rows.filter(train).groupBy("word").agg(F.count(F.lit(1)).alias("n"), *[cell(c, f) for c in (0, 1) for f in range(k)]))
     known = lambda f: F.col(f"n0_{f}") + F.col(f"n1_{f}") > 0
     total = words.agg(*[F.coalesce(F.sum(f"n{c}_{f}"), F.lit(0)).alias(f"n{c}_{f}") for c in (0, 1) for f in range(k)],
                       *[F.count(F.when(known(f), 1)).alias(f"words_{f}") for f in range(k)]).first()
     size = docs.filter(train).agg(*[F.count(F.when((F.col("label") == c) & (F.col("fold") != f), 1)).alias(f"d{c}_{f}")
                                     for c in (0, 1) for f in range(k)]).first()
     share = lambda c, f: (F.col(f"n{c}_{f}") + 1) / F.lit(float(total[f"n{c}_{f}"] + total[f"words_{f}"]))
-    odds = words.select("word", *[F.when(known(f), F.ln(share(1, f) / share(0, f))).otherwise(0.0).alias(f"odds_{f}")
+    odds = words.select("word", "n", *[F.when(known(f), F.ln(share(1, f) / share(0, f))).otherwise(0.0).alias(f"odds_{f}")
                                   for f in range(k)])
-    sums = counts.join(odds, "word").groupBy(*key).agg(*[F.sum(F.col("n") * F.col(f"odds_{f}")).alias(f"sum_{f}") for f in range(k)])
+    sums = sum_weights(rows.select(*key, "word"), odds, ["word"], key, {f"sum_{f}": F.col(f"odds_{f}") for f in range(k)})
     # The class shares are smoothed too, so that a fold without one class has finite odds.
     prior = lambda f: math.log((size[f"d1_{f}"] + 1) / (size[f"d0_{f}"] + 1))
     fits = F.array(*[F.struct(F.lit(f).alias("fold"), (F.coalesce(f"sum_{f}", F.lit(0.0)) + prior(f)).alias("z")) for f in range(k)])
