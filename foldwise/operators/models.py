@@ -162,15 +162,16 @@ def cross_fit_words(docs: DataFrame, model_name: str, k: int = 5) -> DataFrame:
 def word_odds(docs: DataFrame) -> DataFrame:
     """How strongly each word marks a class: token, n_docs, n_positive, n_negative, log_odds.
 
-    ``docs`` has doc_id, label and tokens. Counts include repeats within a document; the odds are those of
+    ``docs`` has label and tokens, one row per document. Counts include repeats within a document; the odds are those of
     class 1 against class 0 with one added to every count. A label may also be a probability of class 1;
     then the document counts for both classes by its shares.
     """
-    per_doc = docs.select("doc_id", "label", F.explode("tokens").alias("token")).groupBy("doc_id", "label", "token").agg(
-        F.count(F.lit(1)).alias("n"))
-    words = materialize(per_doc.groupBy("token").agg(
-        F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("n") * F.col("label")).alias("n_positive"),
-        F.sum(F.col("n") * (1 - F.col("label"))).alias("n_negative")))
+    # Every token once for its place in the text and once for the document, so that no document is moved.
+    tag = lambda tokens, whole: F.transform(tokens, lambda t: F.struct(t.alias("token"), F.lit(whole).alias("whole")))
+    each = docs.select("label", F.explode(F.concat(tag(F.col("tokens"), False), tag(F.array_distinct("tokens"), True))).alias("t"))
+    words = store(each.groupBy("t.token").agg(
+        F.count(F.when(F.col("t.whole"), 1)).alias("n_docs"), F.sum(F.when(~F.col("t.whole"), F.col("label"))).alias("n_positive"),
+        F.sum(F.when(~F.col("t.whole"), 1 - F.col("label"))).alias("n_negative")))
     total = words.agg(F.sum("n_positive"), F.sum("n_negative"), F.count(F.lit(1))).first()
     share = lambda name, n: F.ln((F.col(name) + 1) / F.lit(float((n or 0) + total[2] or 1)))
     return words.withColumn("log_odds", share("n_positive", total[0]) - share("n_negative", total[1]))
@@ -178,7 +179,7 @@ def word_odds(docs: DataFrame) -> DataFrame:
 
 def save_word_scorer(docs: DataFrame, path: str) -> None:
     """Fit multinomial naive Bayes on ``docs`` (doc_id, label, tokens) and store it in the new folder ``path``."""
-    word_odds(docs).select("token", "log_odds").write.parquet(f"{path}/words")
+    word_odds(docs).select("token", F.col("n_docs").alias("n"), "log_odds").write.parquet(f"{path}/words")
     n = docs.agg(F.sum(F.col("label").cast("double")).alias("positive"), F.count(F.lit(1)).cast("double").alias("all"))
     n.select((F.ln("positive") - F.ln(F.col("all") - F.col("positive"))).alias("log_odds")).write.parquet(f"{path}/prior")
 
