@@ -193,11 +193,12 @@ def score_texts(rows: DataFrame, scorer: str) -> DataFrame:
     spark, key = rows.sparkSession, "text_sha256"
     words, prior = (spark.read.parquet(f"{scorer}/{part}") for part in ("words", "prior"))
     start = prior.first()[0] or 0.0  # one class alone has no odds
-    rows = materialize(rows.withColumn(key, F.sha2("text", 256)))
+    if "n" not in words.columns:  # scorers saved without the words' frequencies
+        words = words.withColumn("n", F.lit(1).cast("long"))
+    rows = store(rows.withColumn(key, F.sha2("text", 256)))
     texts = rows.select(key, "text").dropDuplicates([key])
-    tokens = clean_corpus(texts, keys=[key]).select(key, F.explode(tx.tokens(F.col("text"))).alias("token"))
-    sums = tokens.groupBy(key, "token").agg(F.count(F.lit(1)).alias("n")).join(words, "token").groupBy(key).agg(
-        F.sum(F.col("n") * F.col("log_odds")).alias("z"))
+    tokens = store(clean_corpus(texts, keys=[key]).select(key, tx.tokens(F.col("text")).alias("tokens")))
+    sums = sum_weights(tokens.select(key, F.explode("tokens").alias("token")), words, ["token"], [key], {"z": F.col("log_odds")})
     return rows.join(sums, key, "left").withColumn(
         "probability", sigmoid(F.coalesce("z", F.lit(0.0)) + F.lit(start))).drop(key, "z")
 

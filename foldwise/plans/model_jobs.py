@@ -43,7 +43,7 @@ def sentiment_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def save_review_scorer(spark: SparkSession, root: str, path: str) -> None:
     """Train the word scorer on all labelled reviews and store it in the new folder ``path``."""
-    models.save_word_scorer(materialize(_training_tokens(spark, root)), path)
+    models.save_word_scorer(store(_training_tokens(spark, root)), path)
 
 
 def save_imitation(spark: SparkSession, root: str, path: str) -> None:
@@ -53,7 +53,7 @@ def save_imitation(spark: SparkSession, root: str, path: str) -> None:
     """
     blend = scores.blend(common.test_features(spark, root)).select("doc_id", F.col("blend").alias("label"))
     clean = common.cleaned(spark, root).filter("split = 'test'").join(blend, "doc_id")
-    models.save_word_scorer(materialize(clean.select("doc_id", "label", tx.tokens(F.col("text")).alias("tokens"))), path)
+    models.save_word_scorer(store(clean.select("doc_id", "label", tx.tokens(F.col("text")).alias("tokens"))), path)
 
 
 def distill_ensemble(spark: SparkSession, root: str) -> DataFrame:
