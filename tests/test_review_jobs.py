@@ -1,6 +1,7 @@
 """Repeated texts, sequence lengths and word weights against brute-force computations."""
 
 import random
+import time
 from itertools import combinations
 
 import duckdb
@@ -51,6 +52,15 @@ def test_duplicate_text_clusters(spark, sf001):
     assert want and {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in found} == want
 
 
+def test_long_text_is_split_once(spark):
+    """Splitting this text takes milliseconds; doing it again for each of its phrases takes minutes."""
+    text = " ".join(f"word{i}" for i in range(40_000))
+    begun = time.monotonic()
+    found = spark.createDataFrame([(text,)], "text string").select(F.size(review_jobs.phrases(tokens(F.col("text")))).alias("n")).first().n
+    assert found == 39_996
+    assert time.monotonic() - begun < 30
+
+
 def test_sequence_length_report(spark, sf001):
     found = {(r.tokenizer, r.max_len): r for r in token_jobs.sequence_length_report(spark, sf001).collect()}
     assert len(found) == 6
