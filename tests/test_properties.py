@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.operators import ordering
+from foldwise.operators import ordering, vocab
 from foldwise.plans import common, corpus_jobs, model_jobs, pretraining_jobs, token_jobs
 
 
@@ -195,6 +195,17 @@ def test_encode_tokens_match_brute_force(spark, sf001):
     assert len(got) == common.document_keys(spark, sf001).count()
 
 
+def test_encoding_moves_only_rare_tokens(spark, monkeypatch):
+    """Ids, order and unknown tokens are right whether or not every task gets the whole vocabulary."""
+    lists = spark.createDataFrame([("train", 1, ["b", "a", "x", "c", "a"]), ("test", 1, []), ("test", 2, None), ("test", 3, ["c", "d"])],
+                                  "split string, doc_id long, tokens array<string>")
+    words = spark.createDataFrame([("a", 0, 9), ("b", 1, 7), ("c", 2, 7), ("d", 3, 2)], "token string, token_id int, count long")
+    want = {("train", 1): ([1, 0, -1, 2, 0], 1), ("test", 1): ([], 0), ("test", 2): ([], 0), ("test", 3): ([2, 3], 0)}
+    for most in (200_000, 2):
+        monkeypatch.setattr(vocab, "MOST_COMMON", most)
+        assert {(r.split, r.doc_id): (r.ids, r.n_unknown) for r in vocab.encode_tokens(lists, words).collect()} == want
+
+
 def test_mask_draws_match_brute_force(spark, sf001):
     n_vocab = token_jobs.wordpiece_vocab(spark, sf001).count()
     pieces = {(r["split"], r["doc_id"]): r["piece_ids"] for r in token_jobs.wordpiece_encode(spark, sf001).collect()}
