@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.operators import ordering, vocab
+from foldwise.operators import features, ordering, vocab
 from foldwise.plans import common, corpus_jobs, model_jobs, pretraining_jobs, token_jobs
 
 
@@ -206,6 +206,20 @@ def test_encoding_moves_only_rare_tokens(spark, monkeypatch):
         assert {(r.split, r.doc_id): (r.ids, r.n_unknown) for r in vocab.encode_tokens(lists, words).collect()} == want
 
 
+def test_blocks_within_and_across_documents(spark):
+    sizes = [0, 9, 1, 2, 4, 3, 12, 1, 8]
+    docs = [("a", d, d, list(range(100 * d, 100 * d + n))) for d, n in enumerate(sizes)] + [("b", 1, 5, [7, 8, 9, 10])]
+    df = spark.createDataFrame(docs, "part string, doc_id long, place long, ids array<int>")
+    starts = features.stream_offsets(df.withColumn("n", F.size("ids")), "place", ["part"])
+    got = {(r.part, r.block_no): (r.input_ids, r.target_ids)
+           for r in features.language_model_blocks(df.join(starts, ["part", "doc_id"]), ["part"], block=4).collect()}
+    want = {}
+    for part in ("a", "b"):
+        stream = [i for p, _, _, ids in docs if p == part for i in ids]
+        want |= {(part, b // 4): (stream[b:b + 4], stream[b + 1:b + 5]) for b in range(0, len(stream), 4)}
+    assert got == want
+
+
 def test_mask_draws_match_brute_force(spark, sf001):
     n_vocab = token_jobs.wordpiece_vocab(spark, sf001).count()
     pieces = {(r["split"], r["doc_id"]): r["piece_ids"] for r in token_jobs.wordpiece_encode(spark, sf001).collect()}
