@@ -220,6 +220,23 @@ def test_nearest_points(spark, monkeypatch):
         assert_same(found, want)
 
 
+def test_nearest_points_in_clumps(spark):
+    """Where neighbours share a cell, points are copied to few cells; the neighbours are found all the same."""
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(60, 8)) * 100
+    values = (centres[np.arange(4000) % 60] + rng.normal(size=(4000, 8)) / 100).astype(np.float32).astype(float)
+    table = lambda ids: spark.createDataFrame([(i, values[i].tolist()) for i in ids], "id long, vector array<float>")
+    points, queries = range(0, 3600), range(3600, 4000)
+    pivots = values[:60]
+    assert neighbours._reach(table(points), table(queries), pivots, 5) == 1
+    found = {}
+    for r in neighbours.nearest(table(queries), table(points)).collect():
+        found.setdefault(r.query, set()).add(r.near)
+    want = {q: set(np.argsort(((values[:3600] - values[q]) ** 2).sum(axis=1))[:5].tolist()) for q in queries}
+    assert all(len(found[q]) == 5 for q in queries)
+    assert sum(len(found[q] & want[q]) for q in queries) >= 0.95 * 5 * len(queries)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_nearest_labelled_reviews(spark, scale):
     """At least nine of ten true neighbours are found; distances, labels and the number of rows are right."""
