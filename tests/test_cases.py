@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -291,3 +292,16 @@ def test_numbering_spreads_ties(spark):
     assert [r.row_no for r in found] == [*range(15_000)] * 2 and {r["all"] for r in found} == {15_000}
     parts = numbered.filter("n = 0").groupBy(F.spark_partition_id()).count()
     assert parts.agg(F.max("count")).first()[0] < 5_000
+
+
+def test_slices_are_handed_on():
+    """Results leave in small parts, and no part is made before it is asked for."""
+    made = []
+
+    def upper(some):
+        made.append(len(some))
+        return pa.array([t and t.upper() for t in some.to_pylist()], pa.string())
+
+    parts = tx.map_slices(iter([pa.array(["a", None, "b", "c", "d"]), pa.array([], pa.string()), pa.array(["e"])]), upper, rows=2)
+    assert next(parts).to_pylist() == ["A", None] and made == [2]
+    assert [p.to_pylist() for p in parts] == [["B", "C"], ["D"], ["E"]]
