@@ -46,6 +46,12 @@ def test_load_documents_versions_and_collisions(spark):
     assert reasons == ["bad_path", "duplicate_id", "duplicate_id", "unreadable"]
 
 
+def test_loading_moves_texts_once(spark):
+    files = spark.createDataFrame([("test/1.txt", "a", None, None)], "path string, text string, url string, modified timestamp")
+    plan = corpus.load_documents(files)[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_clean_markup_rules(spark):
     out = one_col(spark, ["a &amp; b", "it&#39;s", "&lt;b&gt;", "x<br /><br />y", "1 @.@ 5", "<unk>",
                           "a  \\ b", "tab\there  two"], tx.clean_markup)
