@@ -173,20 +173,21 @@ def masked_sequence_loss(spark: SparkSession, root: str, lm_coef: float = 0.5) -
     from foldwise.operators.metrics import logit_rows
     from foldwise.plans import token_jobs
     feats = token_jobs.gpt_classifier_features(spark, root).filter(F.col("split") == "train")
-    tgt = next_token_targets(feats).select("doc_id", "fold", "target_ids", "target_mask")
-    toks = tgt.select("doc_id", "fold", F.explode(F.arrays_zip(F.col("target_ids").alias("t"),
-                                                               F.col("target_mask").alias("m"))).alias("p")) \
-        .filter(F.col("p.m") == 1).select("doc_id", "fold", F.col("p.t").alias("t"))
+    # Encoding is the long part and two passes need the targets, so those that count are kept.
+    counted = F.array_compact(F.zip_with("target_ids", "target_mask", lambda t, m: F.when(m == 1, t)))
+    docs = store(next_token_targets(feats).select("doc_id", "fold", counted.alias("targets")))
+    toks = docs.select("doc_id", "fold", F.explode("targets").alias("t"))
     per = toks.groupBy("t").agg(F.count(F.lit(1)).alias("_all"),
                                 *[F.sum((F.col("fold") == f).cast("long")).alias(f"_f{f}") for f in range(5)])
-    per = per.select("t", "_all", F.array(*[F.col(f"_f{f}") for f in range(5)]).alias("_by"))
+    per = materialize(per.select("t", "_all", F.array(*[F.col(f"_f{f}") for f in range(5)]).alias("_by")))
     sizes = per.select(F.sum("_all").alias("_n_all"), F.count(F.lit(1)).alias("_v"),
                        *[F.sum(F.element_at("_by", f + 1)).alias(f"_n{f}") for f in range(5)]).first()
     n_fold = F.element_at(F.array(*[F.lit(int(sizes[f"_n{f}"])) for f in range(5)]), F.col("fold") + 1)
     train_n = F.lit(int(sizes["_n_all"])) - n_fold
     c = F.col("_all") - F.element_at("_by", F.col("fold") + 1)
     loss = -F.ln((c + 1).cast("double") / (train_n + F.lit(int(sizes["_v"]))).cast("double"))
-    lm = toks.join(per, "t").withColumn("_l", loss).groupBy("doc_id", "fold").agg(
+    # The ids are those of a fixed tokenizer table, so every task can have their counts.
+    lm = toks.join(F.broadcast(per), "t").withColumn("_l", loss).groupBy("doc_id", "fold").agg(
         F.avg("_l").alias("lm_loss"), F.count(F.lit(1)).alias("n_targets"))
     clf = logit_rows(common.distinct_val_logits(spark, root).filter(F.col("model") == "gpt"))
     clf = clf.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n"), F.first("loss").alias("clf_loss")) \

@@ -62,6 +62,19 @@ def test_masked_loss_keeps_documents_without_logits(spark, sf001):
     assert out.filter("loss IS NULL AND clf_loss IS NOT NULL").count() == 0
 
 
+def test_masked_loss_encodes_each_text_once(spark, sf001, monkeypatch):
+    encoded, inputs = spark.sparkContext.accumulator(0), token_jobs.gpt_classifier_features
+
+    @F.udf("array<int>")
+    def counted(ids):
+        encoded.add(1)
+        return ids
+
+    monkeypatch.setattr(token_jobs, "gpt_classifier_features", lambda *a: inputs(*a).withColumn("input_ids", counted("input_ids")))
+    n = model_jobs.masked_sequence_loss(spark, sf001).count()
+    assert encoded.value == n
+
+
 def test_bigram_model_equals_a_direct_count(spark):
     texts = [(1, 0, "a good film . a good plot ."), (2, 0, "unseen words here"), (3, 1, "a bad film ."), (4, 1, ""),
              (5, 2, "good good good"), (6, 2, "a")]
